@@ -1,0 +1,68 @@
+"""Each job against its reference SQL, on the small tables and the odd tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from compare import assert_same_rows, duck
+from wattleaf import jobs
+from wattleaf.plans import energy_sql, readings_sql, water_sql
+
+CASES = {
+    "quarantine_bad_readings": (jobs.quarantine_bad_readings, readings_sql.QUARANTINE_READINGS_SQL),
+    "ingest_meter_readings": (jobs.ingest_meter_readings, readings_sql.CLEAN_READINGS_SQL),
+    "latest_reading": (jobs.latest_reading, readings_sql.LATEST_READING_SQL),
+    "readings_duplicate_report": (jobs.readings_duplicate_report, readings_sql.DUPLICATE_REPORT_SQL),
+    "orphan_readings": (jobs.orphan_readings, readings_sql.ORPHAN_READINGS_SQL),
+    "late_arrival_report": (jobs.late_arrival_report, readings_sql.LATE_ARRIVAL_REPORT_SQL),
+    "reading_gap_report": (jobs.reading_gap_report, readings_sql.READING_GAP_REPORT_SQL),
+    "hourly_consumption": (jobs.hourly_consumption, readings_sql.HOURLY_CONSUMPTION_SQL),
+    "peak_demand_day": (jobs.peak_demand_day, readings_sql.PEAK_DEMAND_DAY_SQL),
+    "estimated_share_month": (jobs.estimated_share_month, readings_sql.ESTIMATED_SHARE_MONTH_SQL),
+    "weekday_weekend_profile": (jobs.weekday_weekend_profile, readings_sql.WEEKDAY_WEEKEND_PROFILE_SQL),
+    "load_factor_month": (jobs.load_factor_month, readings_sql.LOAD_FACTOR_MONTH_SQL),
+    "build_energy_day_mart": (jobs.build_energy_day_mart, energy_sql.ENERGY_DAY_MART_SQL),
+    "build_energy_month_mart": (jobs.build_energy_month_mart, energy_sql.ENERGY_MONTH_MART_SQL),
+    "energy_vs_target_day": (jobs.energy_vs_target_day, energy_sql.ENERGY_VS_TARGET_DAY_SQL),
+    "energy_vs_target_month": (jobs.energy_vs_target_month, energy_sql.ENERGY_VS_TARGET_MONTH_SQL),
+    "site_total_day": (jobs.site_total_day, energy_sql.SITE_TOTAL_DAY_SQL),
+    "overview_month_header": (jobs.overview_month_header, energy_sql.OVERVIEW_MONTH_HEADER_SQL),
+    "overview_cumulative_day": (jobs.overview_cumulative_day, energy_sql.OVERVIEW_CUMULATIVE_DAY_SQL),
+    "electric_day_expense": (jobs.electric_day_expense, energy_sql.ELECTRIC_DAY_EXPENSE_SQL),
+    "electric_ytd": (jobs.electric_ytd, energy_sql.ELECTRIC_YTD_SQL),
+    "report_month_rollup": (jobs.report_month_rollup, energy_sql.REPORT_MONTH_ROLLUP_SQL),
+    "cumulative_electric": (jobs.cumulative_electric, energy_sql.CUMULATIVE_ELECTRIC_SQL),
+    "target_attainment_month": (jobs.target_attainment_month, energy_sql.TARGET_ATTAINMENT_MONTH_SQL),
+    "meter_month_coverage": (jobs.meter_month_coverage, energy_sql.METER_MONTH_COVERAGE_SQL),
+    "year_over_year_month": (jobs.year_over_year_month, energy_sql.YEAR_OVER_YEAR_MONTH_SQL),
+    "rolling_7day_consumption": (jobs.rolling_7day_consumption, energy_sql.ROLLING_7DAY_CONSUMPTION_SQL),
+    "offpeak_share_month": (jobs.offpeak_share_month, energy_sql.OFFPEAK_SHARE_MONTH_SQL),
+    "meter_rank_within_site": (jobs.meter_rank_within_site, energy_sql.METER_RANK_WITHIN_SITE_SQL),
+    "top_consumers_month": (jobs.top_consumers_month, energy_sql.TOP_CONSUMERS_MONTH_SQL),
+    "anomaly_days_zscore": (jobs.anomaly_days_zscore, energy_sql.ANOMALY_DAYS_ZSCORE_SQL),
+    "meter_trend_fit": (jobs.meter_trend_fit, energy_sql.METER_TREND_FIT_SQL),
+    "carry_forward_targets": (jobs.carry_forward_targets, energy_sql.CARRY_FORWARD_TARGETS_SQL),
+    "build_water_day_mart": (jobs.build_water_day_mart, water_sql.WATER_DAY_MART_SQL),
+    "build_water_month_mart": (jobs.build_water_month_mart, water_sql.WATER_MONTH_MART_SQL),
+    "water_day_error": (jobs.water_day_error, water_sql.WATER_DAY_ERROR_SQL),
+    "water_day_running": (jobs.water_day_running, water_sql.WATER_DAY_RUNNING_SQL),
+    "water_day_running_month_reset": (jobs.water_day_running_month_reset,
+                                      water_sql.WATER_DAY_RUNNING_MONTH_RESET_SQL),
+    "running_chronological": (jobs.running_chronological, water_sql.RUNNING_CHRONOLOGICAL_SQL),
+    "water_month_max": (jobs.water_month_max, water_sql.WATER_MONTH_MAX_SQL),
+    "water_month_running": (jobs.water_month_running, water_sql.WATER_MONTH_RUNNING_SQL),
+    "water_month_ytd": (jobs.water_month_ytd, water_sql.WATER_MONTH_YTD_SQL),
+    "cumulative_water": (jobs.cumulative_water, water_sql.CUMULATIVE_WATER_SQL),
+    "tier_expense": (jobs.tier_expense, water_sql.TIER_EXPENSE_SQL),
+    "tier_expense_chained": (jobs.tier_expense_chained, water_sql.TIER_EXPENSE_CHAINED_SQL),
+    "overview_water_expense": (jobs.overview_water_expense, water_sql.OVERVIEW_WATER_EXPENSE_SQL),
+    "site_monthly_bill": (jobs.site_monthly_bill, water_sql.SITE_MONTHLY_BILL_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_job_matches_reference_sql(spark, request, name, folder):
+    base = request.getfixturevalue(folder)
+    job, sql = CASES[name]
+    assert_same_rows(job(spark, base), duck(base), sql)
