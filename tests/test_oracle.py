@@ -6,7 +6,7 @@ import pytest
 
 from compare import assert_same_rows, duck
 from wattleaf import jobs
-from wattleaf.plans import energy_sql, readings_sql, water_sql
+from wattleaf.plans import devices_sql, energy_sql, readings_sql, targets_sql, water_sql
 
 CASES = {
     "quarantine_bad_readings": (jobs.quarantine_bad_readings, readings_sql.QUARANTINE_READINGS_SQL),
@@ -57,6 +57,19 @@ CASES = {
     "tier_expense_chained": (jobs.tier_expense_chained, water_sql.TIER_EXPENSE_CHAINED_SQL),
     "overview_water_expense": (jobs.overview_water_expense, water_sql.OVERVIEW_WATER_EXPENSE_SQL),
     "site_monthly_bill": (jobs.site_monthly_bill, water_sql.SITE_MONTHLY_BILL_SQL),
+    "target_series_water": (jobs.target_series_water, targets_sql.TARGET_SERIES_WATER_SQL),
+    "load_water_targets": (jobs.load_water_targets, targets_sql.LOAD_WATER_TARGETS_SQL),
+    "delete_targets": (jobs.delete_targets, targets_sql.DELETE_TARGETS_SQL),
+    "delete_preview_by_prefix": (jobs.delete_preview_by_prefix, targets_sql.DELETE_PREVIEW_SQL),
+    "planning_targets": (jobs.planning_targets, targets_sql.PLANNING_TARGETS_SQL),
+    "planning_water_targets": (jobs.planning_water_targets, targets_sql.PLANNING_WATER_TARGETS_SQL),
+    "dedupe_targets": (jobs.dedupe_targets, targets_sql.DEDUPE_TARGETS_SQL),
+    "target_split_check": (jobs.target_split_check, targets_sql.TARGET_SPLIT_CHECK_SQL),
+    "target_day_conflicts": (jobs.target_day_conflicts, targets_sql.TARGET_DAY_CONFLICTS_SQL),
+    "device_notifications_feed": (jobs.device_notifications_feed, devices_sql.NOTIFICATION_FEED_SQL),
+    "device_alarm_summary": (jobs.device_alarm_summary, devices_sql.ALARM_SUMMARY_SQL),
+    "device_outage_sessions": (jobs.device_outage_sessions, devices_sql.OUTAGE_SESSIONS_SQL),
+    "alarm_consumption_context": (jobs.alarm_consumption_context, devices_sql.ALARM_CONSUMPTION_CONTEXT_SQL),
 }
 
 

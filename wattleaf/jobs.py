@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wattleaf.functions.calendar import parse_request_date
-from wattleaf.plans import energy, readings, water
+from wattleaf.plans import devices, energy, fleet, readings, reports, targets, water
 from wattleaf.session import run_dir
 from wattleaf.sources.sinks import write_parquet
 from wattleaf.sources.tables import Tables
@@ -266,3 +266,145 @@ def overview_water_expense(spark: SparkSession, base: str, year: int = DEFAULT_Y
 
 def site_monthly_bill(spark: SparkSession, base: str) -> DataFrame:
     return water.site_monthly_bill(month_mart(spark, base), water_month(spark, base), Tables(spark, base).meters)
+
+
+# ---------------------------------------------------------------- targets
+
+def parse_target_requests(spark: SparkSession, base: str, zone: str = "UTC") -> DataFrame:
+    t = Tables(spark, base)
+    return targets.parse_target_requests(t.target_requests, t.meters, zone)
+
+
+def load_electric_targets(spark: SparkSession, base: str, zone: str = "UTC") -> DataFrame:
+    """Load every target request into a target table of this run; return the appended rows."""
+    t = Tables(spark, base)
+    folder = run_dir(spark, "load_electric_targets")
+    return targets.load_electric_targets(t.target_requests, t.meters, f"{folder}/electric_targets",
+                                         f"{folder}/load_log", f"{folder}/rejects", f"{folder}/ledger", zone)
+
+
+def target_series_water(spark: SparkSession, base: str) -> DataFrame:
+    return targets.target_series_water(Tables(spark, base).water_target_requests)
+
+
+def load_water_targets(spark: SparkSession, base: str) -> DataFrame:
+    """Load every water target request into a target table of this run; return the appended rows."""
+    t = Tables(spark, base)
+    folder = run_dir(spark, "load_water_targets")
+    return targets.load_water_targets(t.water_target_requests, t.meters, f"{folder}/water_targets",
+                                      f"{folder}/load_log", f"{folder}/rejects", f"{folder}/ledger")
+
+
+def delete_targets(spark: SparkSession, base: str) -> DataFrame:
+    """Target rows left after applying every valid delete request."""
+    t = Tables(spark, base)
+    return targets.targets_after_deletes(t.electric_targets, t.water_targets, t.target_deletes, t.meters)
+
+
+def delete_preview_by_prefix(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return targets.delete_preview(t.electric_targets, t.water_targets, t.target_deletes, t.meters)
+
+
+def planning_targets(spark: SparkSession, base: str) -> DataFrame:
+    return targets.planning_targets(Tables(spark, base).electric_targets)
+
+
+def planning_water_targets(spark: SparkSession, base: str) -> DataFrame:
+    return targets.planning_water_targets(Tables(spark, base).water_targets)
+
+
+def dedupe_targets(spark: SparkSession, base: str) -> DataFrame:
+    return targets.dedupe_targets(Tables(spark, base).electric_targets)
+
+
+def target_split_check(spark: SparkSession, base: str) -> DataFrame:
+    return targets.target_split_check(Tables(spark, base).electric_targets)
+
+
+def target_day_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    return targets.target_day_conflicts(Tables(spark, base).electric_targets)
+
+
+# ---------------------------------------------------------------- devices
+
+def device_notifications_feed(spark: SparkSession, base: str) -> DataFrame:
+    """The notification list; a table that cannot be read gives an empty list."""
+    from wattleaf.plans.devices import NOTIFICATION_COLUMNS
+    from wattleaf.sources.tables import DEVICE_NOTIFICATIONS
+    try:
+        t = Tables(spark, base).device_notifications
+        t.schema  # resolves the path now, so a missing table is caught here
+        return devices.notification_feed(t)
+    except Exception:
+        empty = spark.createDataFrame([], DEVICE_NOTIFICATIONS).select(*NOTIFICATION_COLUMNS)
+        return devices.notification_feed(empty)
+
+
+def device_alarm_summary(spark: SparkSession, base: str) -> DataFrame:
+    return devices.alarm_summary(Tables(spark, base).device_notifications)
+
+
+def device_outage_sessions(spark: SparkSession, base: str, gap_minutes: float = 30.0) -> DataFrame:
+    return devices.outage_sessions(Tables(spark, base).device_notifications, gap_minutes)
+
+
+def alarm_consumption_context(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return devices.alarm_consumption_context(t.device_notifications, t.meters, day_mart(spark, base))
+
+
+# ---------------------------------------------------------------- fleet
+
+def approx_reporting_meters_day(spark: SparkSession, base: str) -> DataFrame:
+    return fleet.approx_reporting_meters_day(Tables(spark, base).meter_readings)
+
+
+def approx_heavy_meters(spark: SparkSession, base: str, share: float = 0.05) -> DataFrame:
+    return fleet.heavy_meters(Tables(spark, base).meter_readings, share)
+
+
+def load_profile_clusters(spark: SparkSession, base: str, k: int = 4) -> DataFrame:
+    return fleet.load_profile_clusters(readings.hourly_consumption(clean(spark, base)), k)
+
+
+def daily_consumption_forecast(spark: SparkSession, base: str) -> DataFrame:
+    return fleet.daily_consumption_forecast(day_mart(spark, base))
+
+
+# ---------------------------------------------------------------- dashboard jobs
+
+def overview_report(spark: SparkSession, base: str, year: int = DEFAULT_YEAR,
+                    month: int = DEFAULT_MONTH) -> DataFrame:
+    wd = water_day(spark, base)
+    return reports.as_sections(reports.overview_report(day_mart(spark, base), wd, water.water_month_mart(wd),
+                                                       year, month))
+
+
+def electric_dashboard(spark: SparkSession, base: str, grain: str = "day") -> DataFrame:
+    t = Tables(spark, base)
+    dm = day_mart(spark, base)
+    return reports.as_sections(reports.electric_dashboard(dm, energy.energy_month_mart(dm), t.meters,
+                                                          t.meter_readings, grain))
+
+
+def consumption_report(spark: SparkSession, base: str, grain: str = "month") -> DataFrame:
+    t = Tables(spark, base)
+    return reports.as_sections(reports.consumption_report(day_mart(spark, base), t.meters, t.meter_readings, grain))
+
+
+def water_dashboard(spark: SparkSession, base: str, grain: str = "month") -> DataFrame:
+    wd = water_day(spark, base)
+    return reports.as_sections(reports.water_dashboard(wd, water.water_month_mart(wd), grain))
+
+
+def export_report_json(spark: SparkSession, base: str) -> DataFrame:
+    """Write the month consumption report as JSON lines; return the written lines."""
+    t = Tables(spark, base)
+    results = reports.consumption_report(day_mart(spark, base), t.meters, t.meter_readings, "month")
+    paths = reports.export_json(results, run_dir(spark, "export_report_json"))
+    from functools import reduce
+    from pyspark.sql import functions as F
+    parts = [spark.read.text(p).select(F.lit(name).alias("section"), F.col("value").alias("line"))
+             for name, p in paths.items()]
+    return reduce(DataFrame.unionByName, parts)

@@ -25,6 +25,8 @@ RECOMMENDED_CONF = {
     # Spark broadcasts a join side only when its measured size is below this.
     "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Listing a day-partitioned table uses at most this many tasks, not one per folder.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     "spark.ui.enabled": "false",
 }
 
