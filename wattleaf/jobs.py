@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wattleaf.functions.calendar import parse_request_date
-from wattleaf.plans import devices, energy, fleet, readings, reports, targets, water
+from wattleaf.plans import devices, energy, fleet, maintenance, readings, reports, targets, water
 from wattleaf.session import run_dir
 from wattleaf.sources.sinks import write_parquet
 from wattleaf.sources.tables import Tables
@@ -112,6 +112,14 @@ def load_factor_month(spark: SparkSession, base: str) -> DataFrame:
     return readings.load_factor_month(hourly, Tables(spark, base).meters)
 
 
+def upsert_meter_readings(spark: SparkSession, base: str, months_per_batch: int = 3) -> DataFrame:
+    """Merge the readings quarter by quarter of arrival into a clean table of this run."""
+    t = Tables(spark, base)
+    bounds = maintenance.monthly_bounds(t.meter_readings, months_per_batch)
+    return maintenance.upsert_meter_readings(t.meter_readings, t.meters, run_dir(spark, "upsert_meter_readings"),
+                                             bounds)
+
+
 # ---------------------------------------------------------------- electric
 
 def build_energy_day_mart(spark: SparkSession, base: str) -> DataFrame:
@@ -124,6 +132,14 @@ def build_energy_month_mart(spark: SparkSession, base: str) -> DataFrame:
     return _written(spark, month_mart(spark, base), "energy_month_mart")
 
 
+def incremental_mart_refresh(spark: SparkSession, base: str, months_per_batch: int = 3) -> DataFrame:
+    """Keep a day mart of this run current as readings arrive quarter by quarter."""
+    t = Tables(spark, base)
+    bounds = maintenance.monthly_bounds(t.meter_readings, months_per_batch)
+    return maintenance.incremental_mart_refresh(t.meter_readings, t.meters, t.electric_targets,
+                                                run_dir(spark, "incremental_mart_refresh"), bounds)
+
+
 def energy_vs_target_day(spark: SparkSession, base: str) -> DataFrame:
     return energy.energy_vs_target_day(day_mart(spark, base))
 

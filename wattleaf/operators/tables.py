@@ -50,3 +50,30 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str,
     if not fs.rename(staged_path, target):
         raise OSError(f"could not move the staged table into {path}")
     return backup
+
+
+def swap_partitions(spark: SparkSession, staged_root: str, table_root: str, partitions: list[str],
+                    backup_root: str) -> None:
+    """Move completed partition folders from a staged table into a live table.
+
+    ``partitions`` are relative folder names such as ``year=2024/month=2``.
+    Each live folder is first moved under ``backup_root`` and the staged one
+    moved into its place, so readers see either the old or the new files of a
+    partition, never a half-written folder. A staged partition without files
+    (all its rows gone) just moves the old folder aside.
+    """
+    fs, _ = _fs(spark, table_root)
+    jvm = spark.sparkContext._jvm
+    Path = jvm.org.apache.hadoop.fs.Path
+    for part in partitions:
+        live = Path(f"{table_root.rstrip('/')}/{part}")
+        staged = Path(f"{staged_root.rstrip('/')}/{part}")
+        if fs.exists(live):
+            backup = Path(f"{backup_root.rstrip('/')}/{part}")
+            fs.mkdirs(backup.getParent())
+            if not fs.rename(live, backup):
+                raise OSError(f"could not move {part} aside")
+        if fs.exists(staged):
+            fs.mkdirs(live.getParent())
+            if not fs.rename(staged, live):
+                raise OSError(f"could not move staged {part} into place")
