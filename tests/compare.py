@@ -59,12 +59,12 @@ def _key(row):
     for v in row:
         if v is None:
             out.append((0, ""))
-        elif isinstance(v, float):
-            out.append((1, f"{v:.6g}"))
         elif isinstance(v, bool):
-            out.append((2, str(v)))
-        elif isinstance(v, (int,)):
-            out.append((1, f"{float(v):.6g}"))
+            out.append((2, int(v)))
+        elif isinstance(v, float):
+            out.append((1, round(v, 6)))
+        elif isinstance(v, int):
+            out.append((1, v))
         else:
             out.append((3, str(v)))
     return out
