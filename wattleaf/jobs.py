@@ -31,9 +31,18 @@ def clean(spark: SparkSession, base: str) -> DataFrame:
     return readings.clean_readings(t.meter_readings, t.meters)
 
 
+def valid(spark: SparkSession, base: str) -> DataFrame:
+    """Current reading versions passing the row-level rules; jobs add the registry check after aggregating."""
+    return readings.valid_versions(Tables(spark, base).meter_readings)
+
+
+def hourly(spark: SparkSession, base: str) -> DataFrame:
+    return readings.registered(readings.hourly_consumption(valid(spark, base)), Tables(spark, base).meters)
+
+
 def day_mart(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    return energy.energy_day_mart(clean(spark, base), t.meters, t.electric_targets)
+    return energy.energy_day_mart(valid(spark, base), t.meters, t.electric_targets)
 
 
 def month_mart(spark: SparkSession, base: str) -> DataFrame:
@@ -42,7 +51,7 @@ def month_mart(spark: SparkSession, base: str) -> DataFrame:
 
 def water_day(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    return water.water_day_mart(clean(spark, base), t.meters, t.water_targets)
+    return water.water_day_mart(valid(spark, base), t.meters, t.water_targets)
 
 
 def water_month(spark: SparkSession, base: str) -> DataFrame:
@@ -88,32 +97,32 @@ def late_arrival_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def reading_gap_report(spark: SparkSession, base: str, threshold_hours: float = 6.0) -> DataFrame:
-    return readings.reading_gap_report(clean(spark, base), threshold_hours)
+    gaps = readings.reading_gap_report(valid(spark, base), threshold_hours)
+    return readings.registered(gaps, Tables(spark, base).meters)
 
 
 def hourly_consumption(spark: SparkSession, base: str) -> DataFrame:
-    return readings.hourly_consumption(clean(spark, base))
+    return hourly(spark, base)
 
 
 def peak_demand_day(spark: SparkSession, base: str) -> DataFrame:
-    return readings.peak_demand_day(clean(spark, base))
+    return readings.registered(readings.peak_demand_day(valid(spark, base)), Tables(spark, base).meters)
 
 
 def estimated_share_month(spark: SparkSession, base: str) -> DataFrame:
-    return readings.estimated_share_month(clean(spark, base))
+    return readings.registered(readings.estimated_share_month(valid(spark, base)), Tables(spark, base).meters)
 
 
 def weekday_weekend_profile(spark: SparkSession, base: str) -> DataFrame:
-    return readings.weekday_weekend_profile(readings.hourly_consumption(clean(spark, base)))
+    return readings.weekday_weekend_profile(hourly(spark, base))
 
 
 def load_factor_month(spark: SparkSession, base: str) -> DataFrame:
-    hourly = readings.hourly_consumption(clean(spark, base))
-    return readings.load_factor_month(hourly, Tables(spark, base).meters)
+    return readings.load_factor_month(readings.hourly_consumption(valid(spark, base)), Tables(spark, base).meters)
 
 
-def upsert_meter_readings(spark: SparkSession, base: str, months_per_batch: int = 3) -> DataFrame:
-    """Merge the readings quarter by quarter of arrival into a clean table of this run."""
+def upsert_meter_readings(spark: SparkSession, base: str, months_per_batch: int = 6) -> DataFrame:
+    """Merge the readings half-year by half-year of arrival into a clean table of this run."""
     t = Tables(spark, base)
     bounds = maintenance.monthly_bounds(t.meter_readings, months_per_batch)
     return maintenance.upsert_meter_readings(t.meter_readings, t.meters, run_dir(spark, "upsert_meter_readings"),
@@ -132,8 +141,8 @@ def build_energy_month_mart(spark: SparkSession, base: str) -> DataFrame:
     return _written(spark, month_mart(spark, base), "energy_month_mart")
 
 
-def incremental_mart_refresh(spark: SparkSession, base: str, months_per_batch: int = 3) -> DataFrame:
-    """Keep a day mart of this run current as readings arrive quarter by quarter."""
+def incremental_mart_refresh(spark: SparkSession, base: str, months_per_batch: int = 6) -> DataFrame:
+    """Keep a day mart of this run current as readings arrive half-year by half-year."""
     t = Tables(spark, base)
     bounds = maintenance.monthly_bounds(t.meter_readings, months_per_batch)
     return maintenance.incremental_mart_refresh(t.meter_readings, t.meters, t.electric_targets,
@@ -381,7 +390,7 @@ def approx_heavy_meters(spark: SparkSession, base: str, share: float = 0.05) ->
 
 
 def load_profile_clusters(spark: SparkSession, base: str, k: int = 4) -> DataFrame:
-    return fleet.load_profile_clusters(readings.hourly_consumption(clean(spark, base)), k)
+    return fleet.load_profile_clusters(hourly(spark, base), k)
 
 
 def daily_consumption_forecast(spark: SparkSession, base: str) -> DataFrame:

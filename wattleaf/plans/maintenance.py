@@ -28,15 +28,24 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wattleaf.functions.calendar import month_int, utc_day, year_int
-from wattleaf.operators.tables import path_exists, swap_partitions
+from wattleaf.operators.tables import path_exists, read_partitions, swap_partitions
 from wattleaf.plans.energy import DAY_MART_COLUMNS, energy_day_mart
 from wattleaf.plans.readings import READING_COLUMNS, _with_reason, clean_readings, current_versions
 from wattleaf.functions.codes import norm_upper
+from wattleaf.sources.sinks import write_parquet
 from wattleaf.sources.tables import METER_READINGS
 
 ID_BLOCK = 1 << 22
 _MIN = -(1 << 63)
 
+_READING_DDL = "reading_id long, meter_id long, ts timestamp, units double, status string, received_at timestamp"
+CLEAN_DDL = _READING_DDL + ", year int, month int"
+QUARANTINE_DDL = _READING_DDL + ", reason string, year int, month int"
+MART_DDL = ("meter_id long, day date, onpeak double, offpeak double, total double, onpeak_target double, "
+            "offpeak_target double, total_target double, on_expense double, off_expense double, ex_day double, "
+            "cumu_onpeak double, cumu_offpeak double, cumu_total double, cumu_target double, "
+            "cumu_expense double, year int, month int")
+
 
 # ---------------------------------------------------------------- version log
 
@@ -74,10 +83,9 @@ def batch_rows(readings: DataFrame, lo: int, hi: int) -> DataFrame:
 
 
 def write_batch(rows: DataFrame, root: str, hi: int, block: int = ID_BLOCK) -> None:
-    (rows.withColumn("id_block", F.floor(F.col("reading_id") / F.lit(block)).cast("long"))
-     .withColumn("batch_hi", F.lit(hi).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("id_block", "batch_hi").parquet(f"{root}/log"))
+    write_parquet(rows.withColumn("id_block", F.floor(F.col("reading_id") / F.lit(block)).cast("long"))
+                  .withColumn("batch_hi", F.lit(hi).cast("long")),
+                  f"{root}/log", partition_by=["id_block", "batch_hi"], dynamic=True)
 
 
 def commit(spark: SparkSession, root: str, hi: int) -> None:
@@ -104,39 +112,48 @@ def versions_of(batch: DataFrame, spark: SparkSession, root: str, earlier: list[
 
 # ---------------------------------------------------------------- clean table upsert
 
-def _day_partitions(days: list[dt.date]) -> list[str]:
-    return [f"day={d.isoformat()}" for d in days]
+def _month_partitions(months: list[tuple[int, int]]) -> list[str]:
+    return [f"year={y}/month={m}" for y, m in months]
 
 
 def merge_batch_into_clean(spark: SparkSession, batch: DataFrame, meters: DataFrame, root: str,
                            earlier: list[int]) -> None:
-    """Recompute the clean and quarantine rows of every day the batch touches and swap them in."""
+    """Recompute the clean and quarantine rows of every month the batch touches and swap them in.
+
+    Both tables are partitioned by UTC year and month of ts (quarantined rows
+    without ts go to year 0, month 0) and sorted by meter and ts inside, so a
+    batch rewrites the few months it touches while Parquet statistics still
+    let readers skip to a day.
+    """
     versions = versions_of(batch, spark, root, earlier).persist()
+    judged = None
     try:
-        touched = [r[0] for r in versions.where(F.col("ts").isNotNull())
-                   .select(utc_day("ts").alias("d")).distinct().collect()]
-        judged = _with_reason(current_versions(versions), meters).withColumn("day", utc_day("ts"))
+        ym = [F.coalesce(year_int(utc_day("ts")), F.lit(0)).alias("year"),
+              F.coalesce(month_int(utc_day("ts")), F.lit(0)).alias("month")]
+        months = sorted({(r[0], r[1]) for r in versions.select(*ym).distinct().collect()})
+        judged = _with_reason(current_versions(versions), meters).select("*", *ym).persist()
         ids = versions.select("reading_id").distinct()
         token = uuid.uuid4().hex
         staging, backup = f"{root}/_staging/{token}", f"{root}/_replaced/{token}"
-        for table, keep in (("clean", F.col("reason").isNull()), ("quarantine", F.col("reason").isNotNull())):
+        parts = _month_partitions(months)
+        for table, keep, ddl in (("clean", F.col("reason").isNull(), CLEAN_DDL),
+                                 ("quarantine", F.col("reason").isNotNull(), QUARANTINE_DDL)):
             fresh = judged.where(keep)
             if table == "clean":
                 fresh = fresh.select("reading_id", "meter_id", "ts", "units", norm_upper("status").alias("status"),
-                                     "received_at", "day")
+                                     "received_at", "year", "month")
             else:
-                fresh = fresh.select(*READING_COLUMNS, "reason", F.coalesce(
-                    F.col("day"), F.lit("1970-01-01").cast("date")).alias("day"))
-            days = touched + ([dt.date(1970, 1, 1)] if table == "quarantine" else [])
+                fresh = fresh.select(*READING_COLUMNS, "reason", "year", "month")
             live = f"{root}/{table}"
-            if path_exists(spark, live) and days:
-                old = (spark.read.parquet(live).where(F.col("day").isin(days))
-                       .join(ids, "reading_id", "left_anti").select(*fresh.columns))
-                fresh = fresh.unionByName(old)
-            fresh.write.mode("overwrite").partitionBy("day").parquet(f"{staging}/{table}")
-            swap_partitions(spark, f"{staging}/{table}", live, _day_partitions(days), f"{backup}/{table}")
+            old = (read_partitions(spark, live, parts, ddl)
+                   .join(ids, "reading_id", "left_anti").select(*fresh.columns))
+            merged = fresh.unionByName(old).sortWithinPartitions("year", "month", "meter_id", "ts")
+            write_parquet(merged, f"{staging}/{table}", partition_by=["year", "month"])
+            swap_partitions(spark, f"{staging}/{table}", live, parts, f"{backup}/{table}")
     finally:
         versions.unpersist()
+        if judged is not None:
+            judged.unpersist()
 
 
 def upsert_meter_readings(readings: DataFrame, meters: DataFrame, root: str,
@@ -159,9 +176,9 @@ def upsert_meter_readings(readings: DataFrame, meters: DataFrame, root: str,
             break
         rows = batch_rows(readings, lo, hi)
         write_batch(rows, root, hi)
-        merge_batch_into_clean(spark, rows, meters, root, committed(spark, root))
+        merge_batch_into_clean(spark, rows, meters, root, done)
         commit(spark, root, hi)
-        lo, merged = hi, merged + 1
+        done, lo, merged = done + [hi], hi, merged + 1
     return read_clean(spark, root)
 
 
@@ -173,10 +190,6 @@ def read_clean(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- incremental day mart
 
-def _month_partitions(months: list[tuple[int, int]]) -> list[str]:
-    return [f"year={y}/month={m}" for y, m in months]
-
-
 def refresh_day_mart(spark: SparkSession, batch: DataFrame, new_targets: DataFrame | None, meters: DataFrame,
                      targets: DataFrame, root: str, earlier: list[int]) -> None:
     """Recompute the day-mart meter-months touched by a batch (and by new targets) and swap them in."""
@@ -203,14 +216,13 @@ def refresh_day_mart(spark: SparkSession, batch: DataFrame, new_targets: DataFra
             "year", "month")
         fresh = energy_day_mart(clean, meters, tgt)
         live = f"{root}/mart"
-        if path_exists(spark, live):
-            old = (spark.read.parquet(live)
-                   .where((F.col("year") * 100 + F.col("month")).isin([y * 100 + m for y, m in months]))
-                   .join(touched, ["meter_id", "year", "month"], "left_anti").select(*DAY_MART_COLUMNS))
-            fresh = fresh.unionByName(old)
+        parts = _month_partitions(months)
+        old = (read_partitions(spark, live, parts, MART_DDL)
+               .join(touched, ["meter_id", "year", "month"], "left_anti").select(*DAY_MART_COLUMNS))
+        fresh = fresh.unionByName(old)
         token = uuid.uuid4().hex
         staging = f"{root}/_staging/{token}/mart"
-        fresh.write.mode("overwrite").partitionBy("year", "month").parquet(staging)
+        write_parquet(fresh, staging, partition_by=["year", "month"])
         swap_partitions(spark, staging, live, _month_partitions(months), f"{root}/_replaced/{token}/mart")
         touched.unpersist()
     finally:
@@ -238,10 +250,10 @@ def incremental_mart_refresh(readings: DataFrame, meters: DataFrame, targets: Da
             break
         rows = batch_rows(readings, lo, hi)
         write_batch(rows, root, hi)
-        new_targets = targets if (targets_arrive_with_first_batch and not done and merged == 0) else None
-        refresh_day_mart(spark, rows, new_targets, meters, targets, root, committed(spark, root))
+        new_targets = targets if (targets_arrive_with_first_batch and not done) else None
+        refresh_day_mart(spark, rows, new_targets, meters, targets, root, done)
         commit(spark, root, hi)
-        lo, merged = hi, merged + 1
+        done, lo, merged = done + [hi], hi, merged + 1
     return read_mart(spark, root)
 
 

@@ -53,6 +53,25 @@ def _with_reason(current: DataFrame, meters: DataFrame) -> DataFrame:
     return judged.withColumn("reason", reason)
 
 
+def valid_versions(readings: DataFrame) -> DataFrame:
+    """Current versions passing every rule except the registry check, status normalised.
+
+    Jobs that aggregate per meter apply the registry check after aggregating
+    (``registered``): it then joins one row per meter and day instead of one
+    row per reading.
+    """
+    current = current_versions(readings)
+    ok = (F.col("ts").isNotNull() & F.col("units").isNotNull() & (F.col("units") >= 0)
+          & ~F.coalesce(norm_upper("status") == F.lit("ERR"), F.lit(False)))
+    return current.where(ok).select("reading_id", "meter_id", "ts", "units",
+                                    norm_upper("status").alias("status"), "received_at")
+
+
+def registered(df: DataFrame, meters: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose meter_id is in the registry."""
+    return df.join(meters.select("meter_id"), "meter_id", "left_semi")
+
+
 def clean_readings(readings: DataFrame, meters: DataFrame) -> DataFrame:
     """Clean current versions, status trimmed and upper-cased."""
     judged = _with_reason(current_versions(readings), meters)

@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 from wattleaf.functions.calendar import utc_day
 from wattleaf.functions.codes import norm_lower
 from wattleaf.operators.latest import latest_by
-from wattleaf.operators.tables import path_exists, swap_partitions
+from wattleaf.operators.tables import path_exists, read_partitions, swap_partitions
 from wattleaf.plans import maintenance
 from wattleaf.plans.readings import READING_COLUMNS, clean_readings
+from wattleaf.sources.sinks import write_parquet
 from wattleaf.streaming.common import epoch_upsert, read_upserted, run_to_end, table_stream
 
 _HOUR = 3_600_000_000
+LOG_DDL = ("reading_id long, meter_id long, ts timestamp, units double, status string, received_at timestamp, "
+           "day date, epoch long")
 
 
 def readings_daily(spark: SparkSession, source: str, meters: DataFrame, out_root: str,
@@ -47,16 +50,16 @@ def readings_daily(spark: SparkSession, source: str, meters: DataFrame, out_root
             days = [r[0] for r in rows.select("day").distinct().collect()]
             if not days:
                 return
-            (rows.withColumn("epoch", F.lit(epoch_id).cast("long")).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("day", "epoch").parquet(log))
-            logged = spark.read.parquet(log).where(F.col("day").isin(days)).select(*READING_COLUMNS)
+            write_parquet(rows.withColumn("epoch", F.lit(epoch_id).cast("long")), log,
+                          partition_by=["day", "epoch"], dynamic=True)
+            parts = [f"day={d.isoformat()}" for d in days]
+            logged = read_partitions(spark, log, parts, LOG_DDL).select(*READING_COLUMNS)
             daily = (clean_readings(logged, meters).groupBy("meter_id", utc_day("ts").alias("day"))
                      .agg(F.sum("units").alias("units"), F.count(F.lit(1)).alias("readings")))
             token = uuid.uuid4().hex
             staged = f"{out_root}/_staging/{token}"
-            daily.write.mode("overwrite").partitionBy("day").parquet(staged)
-            swap_partitions(spark, staged, out, [f"day={d.isoformat()}" for d in days],
-                            f"{out_root}/_replaced/{token}")
+            write_parquet(daily, staged, partition_by=["day"])
+            swap_partitions(spark, staged, out, parts, f"{out_root}/_replaced/{token}")
         finally:
             rows.unpersist()
 
