@@ -197,10 +197,15 @@ def meter_month_coverage(day_mart: DataFrame) -> DataFrame:
 
 
 def year_over_year_month(month_mart: DataFrame) -> DataFrame:
-    """Each month's total against the same meter's total of that month a year earlier."""
+    """Each month's total against the same meter's total of that month a year earlier.
+
+    A ``lag`` over (meter, calendar month) ordered by year reads the mart
+    once; the previous row counts only when it is exactly one year earlier.
+    """
     cur = month_mart.where(F.col("total").isNotNull()).select("meter_id", "year", "month", "total")
-    prev = cur.select("meter_id", (F.col("year") + 1).alias("year"), "month", F.col("total").alias("prev_total"))
-    out = cur.join(prev, ["meter_id", "year", "month"], "left")
+    w = Window.partitionBy("meter_id", "month").orderBy("year")
+    prev = F.when(F.lag("year").over(w) == F.col("year") - 1, F.lag("total").over(w))
+    out = cur.withColumn("prev_total", prev)
     return out.withColumn("change_pct", F.when(
         F.col("prev_total").isNotNull() & (F.col("prev_total") != 0),
         (F.col("total") - F.col("prev_total")) / F.col("prev_total") * F.lit(100.0)))

@@ -10,7 +10,7 @@ ERR. Every reading report starts from these two definitions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattleaf.functions.calendar import days_in_month, month_int, utc_day, utc_hour, year_int
@@ -35,13 +35,32 @@ def validation_rules() -> list[tuple[str, Column]]:
     ]
 
 
-def current_versions(readings: DataFrame) -> DataFrame:
-    """One row per reading_id: the version with the latest received_at.
+def _version_pick(readings: DataFrame, newest: bool) -> DataFrame:
+    """One row per reading_id: the newest (or first) received version.
 
-    An aggregate, not a window: it combines map-side, so repeated uploads
-    shrink before the shuffle on reading_id.
+    ``reading_id`` is nearly unique and never hot, so this is a window: one
+    shuffle by reading_id and one sort on the reduce side; the kept row is the
+    one with no next (or no previous) row. A rank filter would make Spark add
+    a map-side sort as well, and an aggregate of the whole row plans as a
+    sort-based aggregate on both sides; with nothing to combine, both only
+    cost. Rows tied on received_at are copies, so the remaining order only
+    makes the pick deterministic.
     """
-    return latest_by(readings.select(*READING_COLUMNS), ["reading_id"], ["received_at"], READING_COLUMNS)
+    w = Window.partitionBy("reading_id").orderBy(F.col("received_at").asc(), F.col("ts").asc_nulls_first(),
+                                                 F.col("units").asc_nulls_first(), F.col("status").asc_nulls_first())
+    edge = F.lead(F.lit(1)).over(w) if newest else F.lag(F.lit(1)).over(w)
+    return (readings.select(*READING_COLUMNS).withColumn("_edge", edge)
+            .where(F.col("_edge").isNull()).drop("_edge"))
+
+
+def current_versions(readings: DataFrame) -> DataFrame:
+    """One row per reading_id: the version with the latest received_at."""
+    return _version_pick(readings, newest=True)
+
+
+def first_versions(readings: DataFrame) -> DataFrame:
+    """One row per reading_id: the version received first."""
+    return _version_pick(readings, newest=False)
 
 
 def _with_reason(current: DataFrame, meters: DataFrame) -> DataFrame:
@@ -143,8 +162,7 @@ def orphan_readings(readings: DataFrame, meters: DataFrame) -> DataFrame:
 
 def late_arrival_report(readings: DataFrame, late_after_seconds: int = 86_400) -> DataFrame:
     """Per meter and UTC month of ts: first-received versions, late ones, largest delay."""
-    first = latest_by(readings.select(*READING_COLUMNS), ["reading_id"], ["received_at"],
-                      READING_COLUMNS, smallest=True).where(F.col("ts").isNotNull())
+    first = first_versions(readings).where(F.col("ts").isNotNull())
     delay = F.unix_micros("received_at") - F.unix_micros("ts")
     day = utc_day("ts")
     return (first.withColumn("_delay", delay)
