@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, on the small tables and the odd tables."""
+"""Each job against plain SQL stating its result, on the small tables and the odd tables."""
 
 from __future__ import annotations
 
@@ -75,7 +75,7 @@ CASES = {
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("folder", ["small", "odd"])
-def test_job_matches_reference_sql(spark, request, name, folder):
+def test_job_matches_sql(spark, request, name, folder):
     base = request.getfixturevalue(folder)
     job, sql = CASES[name]
     assert_same_rows(job(spark, base), duck(base), sql)

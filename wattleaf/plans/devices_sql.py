@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the device notification jobs, over the
+"""Plain SQL (DuckDB dialect) stating the results for the device notification jobs, over the
 raw tables registered as views. Tests compare each with the Spark job."""
 
 from wattleaf.plans.energy_sql import ENERGY_DAY_MART_CTE

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the reading jobs, over the raw tables
+"""Plain SQL (DuckDB dialect) stating the results for the reading jobs, over the raw tables
 registered as views under their table names. Tests run each statement and
 compare it with the Spark job's rows. Calendar values are taken in UTC."""
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the target jobs, over the raw tables
+"""Plain SQL (DuckDB dialect) stating the results for the target jobs, over the raw tables
 registered as views. Tests compare each with the Spark job."""
 
 # Strict trimmed YYYY-MM-DD text to a date, null otherwise.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the water marts and series, over the raw
+"""Plain SQL (DuckDB dialect) stating the results for the water marts and series, over the raw
 tables registered as views. Tests compare each with the Spark job."""
 
 from wattleaf.plans.readings_sql import CLEAN_READINGS_CTE
