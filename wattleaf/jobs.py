@@ -161,6 +161,10 @@ def site_total_day(spark: SparkSession, base: str) -> DataFrame:
     return energy.site_total_day(day_mart(spark, base), Tables(spark, base).meters)
 
 
+def meter_total_rollup(spark: SparkSession, base: str) -> DataFrame:
+    return energy.meter_total_rollup(day_mart(spark, base), Tables(spark, base).meters)
+
+
 def overview_month_header(spark: SparkSession, base: str, request_date: str = DEFAULT_REQUEST_DATE) -> DataFrame:
     year, month = parse_request_date(request_date)
     return energy.overview_month_header(day_mart(spark, base), year, month)

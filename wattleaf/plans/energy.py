@@ -117,6 +117,23 @@ def site_total_day(day_mart: DataFrame, meters: DataFrame) -> DataFrame:
                       "meters", "onpeak", "offpeak", "total", "total_target")
 
 
+def meter_total_rollup(day_mart: DataFrame, meters: DataFrame) -> DataFrame:
+    """Per day: one row per site and one overall row over all electric meters.
+
+    One aggregation with grouping sets (site and day; day alone), so both
+    levels come from a single pass over the mart. ``level`` is 'site' or
+    'overall'; the overall row has a null site_id.
+    """
+    rows = day_mart.join(meters.select("meter_id", "site_id"), "meter_id", "inner")
+    agg = rows.groupingSets([["day", "site_id"], ["day"]], "day", "site_id").agg(
+        F.grouping_id().alias("_g"), F.count(F.lit(1)).alias("meters"),
+        *[F.sum(c).alias(c) for c in ["onpeak", "offpeak", "total", "total_target"]])
+    level = F.when(F.col("_g") == 0, F.lit("site")).otherwise(F.lit("overall"))
+    return agg.select("day", year_int("day").alias("year"), month_int("day").alias("month"), level.alias("level"),
+                      F.when(F.col("_g") == 0, F.col("site_id")).alias("site_id"), "meters", "onpeak", "offpeak",
+                      "total", "total_target")
+
+
 def month_filter(df: DataFrame, year: int, month: int) -> DataFrame:
     return df.where((F.col("year") == F.lit(int(year))) & (F.col("month") == F.lit(int(month))))
 

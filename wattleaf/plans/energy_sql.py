@@ -67,6 +67,15 @@ from energy_day_mart d join meters r on d.meter_id = r.meter_id
 group by r.site_id, d.day
 """
 
+METER_TOTAL_ROLLUP_SQL = "with " + ENERGY_DAY_MART_CTE + """
+select d.day, cast(year(d.day) as integer) as year, cast(month(d.day) as integer) as month,
+  case when grouping(r.site_id) = 0 then 'site' else 'overall' end as level, r.site_id,
+  count(*) as meters, sum(onpeak) as onpeak, sum(offpeak) as offpeak, sum(total) as total,
+  sum(total_target) as total_target
+from energy_day_mart d join meters r on d.meter_id = r.meter_id
+group by grouping sets ((d.day, r.site_id), (d.day))
+"""
+
 OVERVIEW_MONTH_HEADER_SQL = "with " + ENERGY_DAY_MART_CTE + """,
 per_day as (
   select year, month, day, sum(total) as t,
