@@ -1,9 +1,10 @@
 """Reusable multi-step operators built from DataFrame primitives."""
 
 from wattleaf.operators.latest import latest_by
+from wattleaf.operators.ranking import rank_desc
 from wattleaf.operators.running import global_running_sum, running_sum
 from wattleaf.operators.sequences import consecutive_gaps, gap_sessions
 from wattleaf.operators.tables import path_exists, replace_table
 
 __all__ = ["consecutive_gaps", "gap_sessions", "global_running_sum", "latest_by",
-           "path_exists", "replace_table", "running_sum"]
+           "path_exists", "rank_desc", "replace_table", "running_sum"]

@@ -1,0 +1,63 @@
+"""Rank within groups without sorting a whole group in one task.
+
+``rank() over (partition by group order by value desc)`` puts every row of a
+group into one task. Here the rows are range-partitioned on (group, value
+descending), so a large group is spread over consecutive partitions. Each
+row's rank is its rank inside its partition plus the number of rows of its
+group in earlier partitions (all of them have larger or equal values), minus
+the rows of earlier partitions that tie with it: ties can only straddle a
+partition boundary at the largest value of a partition. The per-partition
+summary has one row per (partition, group) and is small.
+
+The range-partitioned rows are checkpointed to the shared checkpoint folder:
+partition ids must be the same in every branch that reads them, and a
+reliable checkpoint keeps them fixed even if an executor is lost.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from wattleaf.session import shared_dir
+
+
+def rank_desc(df: DataFrame, groups: Sequence[str], value: str, partitions: int | None = None,
+              name: str = "rank") -> DataFrame:
+    """Add ``name``: 1 + the number of rows of the same group with a strictly greater ``value``.
+
+    Rows with a null ``value`` should be removed first.
+    """
+    groups = list(groups)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shared_dir(df.sparkSession)
+    spread = df.repartitionByRange(n, *[F.col(g) for g in groups], F.col(value).desc()).withColumn(
+        "_pid", F.spark_partition_id())
+    spread = spread.checkpoint(eager=True)
+    local = Window.partitionBy("_pid", *groups).orderBy(F.col(value).desc())
+    spread = spread.withColumn("_local", F.rank().over(local))
+
+    summary = spread.groupBy("_pid", *groups).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(value).alias("_min"), F.max(value).alias("_max"))
+    at_min = (spread.join(summary.select("_pid", *groups, "_min"), ["_pid", *groups])
+              .where(F.col(value) == F.col("_min")).groupBy("_pid", *groups).agg(F.count(F.lit(1)).alias("_n_min")))
+    summary = summary.join(at_min, ["_pid", *groups], "left")
+    before = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.withColumn("_earlier", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+
+    # Rows of earlier partitions equal to this partition's largest value.
+    earlier = summary.select(*[F.col(g).alias(f"_e_{g}") for g in groups], F.col("_pid").alias("_e_pid"),
+                             F.col("_min").alias("_e_min"), F.col("_n_min").alias("_e_n_min"))
+    cond = [summary[g] == earlier[f"_e_{g}"] for g in groups]
+    cond += [earlier["_e_pid"] < summary["_pid"], earlier["_e_min"] == summary["_max"]]
+    ties = (summary.join(earlier, cond, "inner").groupBy("_pid", *groups)
+            .agg(F.sum("_e_n_min").alias("_tied")))
+    summary = summary.join(ties, ["_pid", *groups], "left").select(
+        "_pid", *groups, "_max", "_earlier", F.coalesce("_tied", F.lit(0)).alias("_tied"))
+
+    ranked = spread.join(summary, ["_pid", *groups])
+    offset = F.col("_earlier") - F.when(F.col(value) == F.col("_max"), F.col("_tied")).otherwise(F.lit(0))
+    return ranked.withColumn(name, (F.col("_local") + offset).cast("int")).drop(
+        "_pid", "_local", "_max", "_earlier", "_tied")
