@@ -139,11 +139,18 @@ def target_breach(spark: SparkSession, source: str, meters: DataFrame, targets:
     """Alert once per meter and month on the first day month-to-date use exceeds target.
 
     Each micro-batch refreshes the touched meter-months of a day mart kept
-    under ``out_root`` (the incremental refresh of ``maintenance``), then
-    appends alerts for meter-months without one. Alerts are written per
-    micro-batch, so a replayed batch rewrites its own alerts only.
+    under ``out_root`` (the incremental refresh of ``maintenance``), then:
+
+    - appends to ``alerts`` the meter-months that breach for the first time
+      (each alert is emitted once and never withdrawn);
+    - upserts into ``alert_state`` the current first breach day and its
+      month-to-date values for every breaching meter-month, so late readings
+      that move or raise the breach update the alert instead of being lost.
+
+    Both tables are written per micro-batch, so a replayed batch rewrites only
+    its own rows. Returns the alert state.
     """
-    alerts = f"{out_root}/alerts"
+    alerts, state = f"{out_root}/alerts", f"{out_root}/alert_state"
     stream = table_stream(spark, source, "meter_readings", files_per_batch)
 
     def per_batch(batch: DataFrame, epoch_id: int) -> None:
@@ -159,14 +166,23 @@ def target_breach(spark: SparkSession, source: str, meters: DataFrame, targets:
                                 & (F.col("cumu_total") > F.col("cumu_target")))
             first = latest_by(breach.select("meter_id", "year", "month", F.col("day").alias("first_day"),
                                             "cumu_total", "cumu_target"),
-                              ["meter_id", "year", "month"], ["first_day"], ALERT_COLUMNS, smallest=True)
+                              ["meter_id", "year", "month"], ["first_day"], ALERT_COLUMNS, smallest=True).persist()
+            fresh = first
             if path_exists(spark, alerts):
                 raised = (spark.read.schema(f"{ALERT_SCHEMA}, epoch long").parquet(alerts)
                           .where(F.col("epoch") < epoch_id).select("meter_id", "year", "month"))
-                first = first.join(raised, ["meter_id", "year", "month"], "left_anti")
-            epoch_upsert(alerts)(first, epoch_id)
+                fresh = first.join(raised, ["meter_id", "year", "month"], "left_anti")
+            epoch_upsert(alerts)(fresh, epoch_id)
+            epoch_upsert(state)(first, epoch_id)
+            first.unpersist()
         finally:
             rows.unpersist()
 
     run_to_end(stream.writeStream.foreachBatch(per_batch), f"{out_root}/_checkpoint")
-    return read_upserted(spark, alerts, ["meter_id", "year", "month"], ALERT_COLUMNS, ALERT_SCHEMA, first=True)
+    return read_upserted(spark, state, ["meter_id", "year", "month"], ALERT_COLUMNS, ALERT_SCHEMA)
+
+
+def raised_alerts(spark: SparkSession, out_root: str) -> DataFrame:
+    """The alert emission log of ``target_breach``: each alert as first raised."""
+    return read_upserted(spark, f"{out_root}/alerts", ["meter_id", "year", "month"], ALERT_COLUMNS,
+                         ALERT_SCHEMA, first=True)
