@@ -6,9 +6,10 @@ import pytest
 
 from compare import assert_same_rows, duck
 from wattleaf import jobs
-from wattleaf.plans import devices_sql, energy_sql, readings_sql, targets_sql, water_sql
+from wattleaf.plans import devices_sql, energy_sql, readings_sql, registry_sql, targets_sql, water_sql
 
 CASES = {
+    "meter_registry_clean": (jobs.meter_registry_clean, registry_sql.METER_REGISTRY_CLEAN_SQL),
     "quarantine_bad_readings": (jobs.quarantine_bad_readings, readings_sql.QUARANTINE_READINGS_SQL),
     "ingest_meter_readings": (jobs.ingest_meter_readings, readings_sql.CLEAN_READINGS_SQL),
     "latest_reading": (jobs.latest_reading, readings_sql.LATEST_READING_SQL),

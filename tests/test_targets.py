@@ -150,3 +150,11 @@ def test_dedupe_and_split_check(spark):
     assert flagged == [2, 3]
     conflicts = targets.target_day_conflicts(df).collect()
     assert [(r.meter_id, r.versions, r.min_total, r.max_total) for r in conflicts] == [(1, 3, 24.0, 48.0)]
+
+
+def test_registry_clean_laws(spark, meters):
+    from wattleaf.plans.registry import meter_registry_clean
+    out = meter_registry_clean(meters).collect()
+    assert len(out) == meters.count()
+    assert all(r.board == r.board.upper() and " " not in r.board and "-" not in r.board for r in out)
+    assert {r.meter_id: r.board for r in out}[3] == "DB4" and {r.meter_id: r.kind for r in out}[3] == "Electric"

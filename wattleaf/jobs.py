@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wattleaf.functions.calendar import parse_request_date
-from wattleaf.plans import devices, energy, fleet, maintenance, readings, reports, targets, water
+from wattleaf.plans import devices, energy, fleet, maintenance, readings, registry, reports, targets, water
 from wattleaf.session import run_dir
 from wattleaf.sources.sinks import write_parquet
 from wattleaf.sources.tables import Tables
@@ -64,6 +64,12 @@ def _written(spark: SparkSession, df: DataFrame, job: str, partition_by: list[st
     return spark.read.parquet(path).select(*df.columns)
 
 
+# ---------------------------------------------------------------- registry
+
+def meter_registry_clean(spark: SparkSession, base: str) -> DataFrame:
+    return registry.meter_registry_clean(Tables(spark, base).meters)
+
+
 # ---------------------------------------------------------------- readings
 
 def ingest_meter_readings(spark: SparkSession, base: str) -> DataFrame:
