@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from wattleaf.functions import (TIERS_CHAINED, board, day_first_date, parse_request_date, percent_error,
                                 strict_iso_date, tier_price, utc_day, utc_hour, utc_text)

@@ -98,6 +98,10 @@ def orphan_readings(spark: SparkSession, base: str) -> DataFrame:
     return readings.orphan_readings(t.meter_readings, t.meters)
 
 
+def meter_status_summary(spark: SparkSession, base: str) -> DataFrame:
+    return readings.meter_status_summary(Tables(spark, base).meter_readings)
+
+
 def late_arrival_report(spark: SparkSession, base: str) -> DataFrame:
     return readings.late_arrival_report(Tables(spark, base).meter_readings)
 
@@ -299,6 +303,10 @@ def overview_water_expense(spark: SparkSession, base: str, year: int = DEFAULT_Y
     return water.overview_water_expense(water_month(spark, base), year, month)
 
 
+def site_water_total_day(spark: SparkSession, base: str) -> DataFrame:
+    return water.site_water_total_day(water_day(spark, base), Tables(spark, base).meters)
+
+
 def site_monthly_bill(spark: SparkSession, base: str) -> DataFrame:
     return water.site_monthly_bill(month_mart(spark, base), water_month(spark, base), Tables(spark, base).meters)
 

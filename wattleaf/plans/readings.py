@@ -242,3 +242,20 @@ def feed_window_counts(readings: DataFrame) -> DataFrame:
         F.count(F.when(F.col("units") < 0, 1)).alias("negative_units"),
         F.count(F.when(late, 1)).alias("late"))
 
+
+
+def meter_status_summary(readings: DataFrame) -> DataFrame:
+    """Per meter and UTC month of ts: current versions by status, before validation.
+
+    Status is compared trimmed and upper-cased; anything other than OK, EST
+    and ERR (null, '?', misspellings) counts as ``other``. Feed-quality view.
+    """
+    rows = current_versions(readings).where(F.col("ts").isNotNull())
+    status = norm_upper("status")
+    day = utc_day("ts")
+    return rows.groupBy("meter_id", year_int(day).alias("year"), month_int(day).alias("month")).agg(
+        F.count(F.lit(1)).alias("current"),
+        F.count(F.when(status == "OK", 1)).alias("ok"),
+        F.count(F.when(status == "EST", 1)).alias("est"),
+        F.count(F.when(status == "ERR", 1)).alias("err"),
+        F.count(F.when(~F.coalesce(status.isin("OK", "EST", "ERR"), F.lit(False)), 1)).alias("other"))

@@ -120,3 +120,13 @@ from hourly
 where meter_id in (select meter_id from meters where lower(trim(kind)) = 'electric')
 group by all
 """
+
+METER_STATUS_SUMMARY_SQL = "with " + CURRENT_VERSIONS_CTE + """
+select meter_id, cast(year(timezone('UTC', ts)) as integer) as year,
+  cast(month(timezone('UTC', ts)) as integer) as month, count(*) as current,
+  count(*) filter (where upper(trim(status)) = 'OK') as ok,
+  count(*) filter (where upper(trim(status)) = 'EST') as est,
+  count(*) filter (where upper(trim(status)) = 'ERR') as err,
+  count(*) filter (where status is null or upper(trim(status)) not in ('OK', 'EST', 'ERR')) as other
+from current_versions where ts is not null group by all
+"""

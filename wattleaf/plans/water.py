@@ -118,6 +118,16 @@ def overview_water_expense(month_mart: DataFrame, year: int, month: int) -> Data
                        "actual_expense", F.max("actual_expense").over(w).alias("expense"))
 
 
+def site_water_total_day(day_mart: DataFrame, meters: DataFrame) -> DataFrame:
+    """All water meters of a site summed per day: the site-level water series."""
+    rows = day_mart.join(meters.select("meter_id", "site_id"), "meter_id", "inner")
+    agg = rows.groupBy("site_id", "day").agg(
+        F.count(F.lit(1)).alias("meters"),
+        *[F.sum(c).alias(c) for c in ["actual_unit", "target", "daytime", "nighttime"]])
+    return agg.select("site_id", "day", year_int("day").alias("year"), month_int("day").alias("month"),
+                      "meters", "actual_unit", "target", "daytime", "nighttime")
+
+
 def site_monthly_bill(energy_month: DataFrame, water_month: DataFrame, meters: DataFrame) -> DataFrame:
     """Electricity plus water bill per site and month."""
     sites = meters.select("meter_id", "site_id")

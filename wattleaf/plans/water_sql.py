@@ -138,6 +138,14 @@ select meter_id, year, month, actual_unit, target, daytime, nighttime, actual_ex
 from water_month_mart where year = 2024 and month = 2
 """
 
+SITE_WATER_TOTAL_DAY_SQL = "with " + WATER_DAY_MART_CTE + """
+select r.site_id, d.day, cast(year(d.day) as integer) as year, cast(month(d.day) as integer) as month,
+  count(*) as meters, sum(actual_unit) as actual_unit, sum(target) as target, sum(daytime) as daytime,
+  sum(nighttime) as nighttime
+from water_day_mart d join meters r on d.meter_id = r.meter_id
+group by r.site_id, d.day
+"""
+
 SITE_MONTHLY_BILL_SQL = "with " + WATER_MONTH_MART_CTE + """,
 emeters2 as (select meter_id from meters where lower(trim(kind)) = 'electric'),
 """ + """e_day as (
