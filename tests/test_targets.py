@@ -158,3 +158,21 @@ def test_registry_clean_laws(spark, meters):
     assert len(out) == meters.count()
     assert all(r.board == r.board.upper() and " " not in r.board and "-" not in r.board for r in out)
     assert {r.meter_id: r.board for r in out}[3] == "DB4" and {r.meter_id: r.kind for r in out}[3] == "Electric"
+
+
+def test_prefix_range_form_equals_like_and_is_pushed(spark, medium):
+    from wattleaf.functions.calendar import utc_text
+    from wattleaf.sources.tables import read_table
+    electric = read_table(spark, medium, "electric_targets")
+    for prefix in ("2023", "2023-02", "2023-02-28", "2024-02-29", "2023-1", "2023-02-2", "2023-__-01", "", "2023-02-30"):
+        fast = targets.targets_matching(electric, prefix)
+        like = electric.where(utc_text("ts").like(prefix + "%"))
+        assert sorted(map(tuple, fast.collect())) == sorted(map(tuple, like.collect())), prefix
+    plan = targets.targets_matching(electric, "2023-02")._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(ts" in plan and "LessThan(ts" in plan
+
+
+def test_target_time_shift_is_a_parameter(spark, meters):
+    reqs = _requests(spark, [(1, json.dumps([{"5/1/2024-DB2": "24"}]))])
+    row = targets.parse_target_requests(reqs, meters, shift_hours=0).collect()[0]
+    assert row.ts == dt.datetime(2024, 1, 5)

@@ -8,6 +8,7 @@ on the session time zone and stay inside whole-stage code generation.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -94,3 +95,39 @@ def parse_request_date(value: str | _dt.date | _dt.datetime) -> tuple[int, int]:
     if moment.tzinfo is not None:
         moment = moment.astimezone(_dt.timezone.utc)
     return moment.year, moment.month
+
+
+def _period(prefix: str) -> tuple[_dt.datetime, _dt.datetime] | None:
+    """[start, end) in UTC of a whole-period prefix 'YYYY', 'YYYY-MM' or 'YYYY-MM-DD'; None otherwise."""
+    m = re.fullmatch(r"([0-9]{4})(?:-([0-9]{2})(?:-([0-9]{2}))?)?", prefix)
+    if not m:
+        return None
+    y, mo, d = int(m.group(1)), m.group(2), m.group(3)
+    try:
+        if d is not None:
+            start = _dt.datetime(y, int(mo), int(d), tzinfo=_dt.timezone.utc)
+            return start, start + _dt.timedelta(days=1)
+        if mo is not None:
+            start = _dt.datetime(y, int(mo), 1, tzinfo=_dt.timezone.utc)
+            end = _dt.datetime(y + (int(mo) == 12), int(mo) % 12 + 1, 1, tzinfo=_dt.timezone.utc)
+            return start, end
+        return (_dt.datetime(y, 1, 1, tzinfo=_dt.timezone.utc), _dt.datetime(y + 1, 1, 1, tzinfo=_dt.timezone.utc))
+    except ValueError:
+        return None
+
+
+def text_prefix_predicate(ts: Column | str, prefix: str) -> Column:
+    """``ts`` written as UTC 'yyyy-MM-dd HH:mm:ss' is LIKE ``prefix`` followed by '%'.
+
+    A whole year, month or day ('2024', '2024-01', '2024-01-05') becomes the
+    equivalent half-open range on ``ts``, which Spark pushes into the Parquet
+    scan; any other prefix ('2024-01-0', '_' wildcards, an hour) is matched
+    with LIKE on the text. A null ``ts`` never matches.
+    """
+    period = _period(prefix)
+    t = _col(ts)
+    if period is not None:
+        start, end = period
+        return (t >= F.lit(start)) & (t < F.lit(end))
+    pattern = prefix.replace("\\", "\\\\") + "%"
+    return F.coalesce(utc_text(t).like(pattern), F.lit(False))
