@@ -90,3 +90,26 @@ def test_rank_desc_matches_window_rank_with_hot_group_and_ties(spark):
     w = Window.partitionBy("site", "month").orderBy(F.col("total").desc())
     want = df.withColumn("rank", F.rank().over(w)).select("row", "rank")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_counter_increments_match_brute_force(spark):
+    from wattleaf.operators import counter_increments
+    rng = random.Random(17)
+    start = dt.datetime(2024, 2, 27, 20, tzinfo=UTC)
+    rows = []
+    for meter in (1, 2):
+        value, t = 1000.0, start
+        for _ in range(80):
+            t += dt.timedelta(minutes=rng.randrange(5, 180))
+            value = 3.0 if rng.random() < 0.05 else value + rng.randrange(0, 50)  # made-up readings with resets
+            rows.append((meter, t, value))
+    df = spark.createDataFrame(rows, "meter_id long, ts timestamp, counter double")
+    got = sorted((r.meter_id, r.ts, r.units) for r in counter_increments(df, ["meter_id"], "ts", "counter").collect())
+    want = []
+    for meter in (1, 2):
+        series = sorted((t, v) for m, t, v in rows if m == meter)
+        prev = None
+        for t, v in series:
+            want.append((meter, t.replace(tzinfo=None), None if prev is None else (v - prev if v >= prev else v)))
+            prev = v
+    assert got == sorted(want)

@@ -3,8 +3,8 @@
 from wattleaf.operators.latest import latest_by
 from wattleaf.operators.ranking import rank_desc
 from wattleaf.operators.running import global_running_sum, running_sum
-from wattleaf.operators.sequences import consecutive_gaps, gap_sessions
+from wattleaf.operators.sequences import consecutive_gaps, counter_increments, gap_sessions
 from wattleaf.operators.tables import path_exists, replace_table
 
-__all__ = ["consecutive_gaps", "gap_sessions", "global_running_sum", "latest_by",
+__all__ = ["consecutive_gaps", "counter_increments", "gap_sessions", "global_running_sum", "latest_by",
            "path_exists", "rank_desc", "replace_table", "running_sum"]

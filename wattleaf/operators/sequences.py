@@ -76,3 +76,27 @@ def gap_sessions(df: DataFrame, keys: Sequence[str], ts: str, gap_seconds: float
     rows = rows.withColumn("session_start", F.coalesce(F.max(F.when(starts, F.col(ts))).over(running),
                                                        F.col("_carried")))
     return rows.drop(_B, "_prev", "_inner_start", "_first_starts", "_carried")
+
+
+def counter_increments(df: DataFrame, keys: Sequence[str], ts: str, counter: str,
+                       name: str = "units") -> DataFrame:
+    """Interval units from cumulative counter readings.
+
+    Per key in ``ts`` order, ``name`` = counter - previous counter; when the
+    counter went down (a reset or a replaced meter) the new value itself is
+    the interval's use. The first reading of a key has no interval (null).
+    The previous reading is found inside the (key, UTC day) bucket, or for a
+    bucket's first reading from the last reading of the key's previous day,
+    so no task sorts a key's whole history.
+    """
+    rows = df.where(F.col(ts).isNotNull() & F.col(counter).isNotNull()).withColumn(_B, utc_day(ts))
+    in_day = Window.partitionBy(*keys, _B).orderBy(ts)
+    rows = rows.withColumn("_prev", F.lag(counter).over(in_day))
+    days = rows.groupBy(*keys, _B).agg(F.max_by(counter, ts).alias("_last"))
+    days = days.withColumn("_prev_day", F.lag("_last").over(Window.partitionBy(*keys).orderBy(_B)))
+    rows = rows.join(days.select(*keys, _B, "_prev_day"), [*keys, _B], "inner")
+    prev = F.coalesce(F.col("_prev"), F.col("_prev_day"))
+    step = (F.when(prev.isNull(), F.lit(None))
+            .when(F.col(counter) >= prev, F.col(counter) - prev)
+            .otherwise(F.col(counter)))
+    return rows.withColumn(name, step).drop(_B, "_prev", "_prev_day")
