@@ -131,8 +131,8 @@ def load_factor_month(spark: SparkSession, base: str) -> DataFrame:
     return readings.load_factor_month(readings.hourly_consumption(valid(spark, base)), Tables(spark, base).meters)
 
 
-def upsert_meter_readings(spark: SparkSession, base: str, months_per_batch: int = 6) -> DataFrame:
-    """Merge the readings half-year by half-year of arrival into a clean table of this run."""
+def upsert_meter_readings(spark: SparkSession, base: str, months_per_batch: int = 12) -> DataFrame:
+    """Merge the readings year by year of arrival into a clean table of this run."""
     t = Tables(spark, base)
     bounds = maintenance.monthly_bounds(t.meter_readings, months_per_batch)
     return maintenance.upsert_meter_readings(t.meter_readings, t.meters, run_dir(spark, "upsert_meter_readings"),
@@ -151,8 +151,8 @@ def build_energy_month_mart(spark: SparkSession, base: str) -> DataFrame:
     return _written(spark, month_mart(spark, base), "energy_month_mart")
 
 
-def incremental_mart_refresh(spark: SparkSession, base: str, months_per_batch: int = 6) -> DataFrame:
-    """Keep a day mart of this run current as readings arrive half-year by half-year."""
+def incremental_mart_refresh(spark: SparkSession, base: str, months_per_batch: int = 12) -> DataFrame:
+    """Keep a day mart of this run current as readings arrive year by year."""
     t = Tables(spark, base)
     bounds = maintenance.monthly_bounds(t.meter_readings, months_per_batch)
     return maintenance.incremental_mart_refresh(t.meter_readings, t.meters, t.electric_targets,

@@ -12,10 +12,13 @@ Readings arrive in batches ordered by ``received_at``. Both jobs keep:
   partitions are in place. A restarted run resumes after the last commit; a
   batch that was written but not committed is simply merged again.
 
-Per batch, only the partitions touched by the batch are recomputed (days of
-the clean table, year-months of the mart) from the log, written to a staging
-folder and swapped in partition by partition (see ``swap_partitions``).
-The result after all batches equals the one-shot jobs over the whole input.
+Per batch, only the partitions touched by the batch are recomputed: months of
+the clean and quarantine tables (from the batch and the older versions of its
+readings, found through the id-block partitions of the log), then the touched
+meter-months of the day mart (from those clean months only). Each is written
+to a staging folder and swapped in partition by partition (see
+``swap_partitions``). The result after all batches equals the one-shot jobs
+over the whole input.
 """
 
 from __future__ import annotations
@@ -30,7 +33,7 @@ from pyspark.sql import types as T
 from wattleaf.functions.calendar import month_int, utc_day, year_int
 from wattleaf.operators.tables import path_exists, read_partitions, swap_partitions
 from wattleaf.plans.energy import DAY_MART_COLUMNS, energy_day_mart
-from wattleaf.plans.readings import READING_COLUMNS, _with_reason, clean_readings, current_versions
+from wattleaf.plans.readings import READING_COLUMNS, _with_reason, current_versions
 from wattleaf.functions.codes import norm_upper
 from wattleaf.sources.sinks import write_parquet
 from wattleaf.sources.tables import METER_READINGS
@@ -117,27 +120,35 @@ def _month_partitions(months: list[tuple[int, int]]) -> list[str]:
 
 
 def merge_batch_into_clean(spark: SparkSession, batch: DataFrame, meters: DataFrame, root: str,
-                           earlier: list[int]) -> None:
+                           earlier: list[int], keep_touched: bool = False,
+                           with_quarantine: bool = True) -> DataFrame | None:
     """Recompute the clean and quarantine rows of every month the batch touches and swap them in.
 
     Both tables are partitioned by UTC year and month of ts (quarantined rows
     without ts go to year 0, month 0) and sorted by meter and ts inside, so a
     batch rewrites the few months it touches while Parquet statistics still
-    let readers skip to a day.
+    let readers skip to a day. With ``keep_touched`` it returns the persisted
+    (meter_id, year, month) rows of every version of the batch's readings:
+    the meter-months whose clean readings may have changed. Without
+    ``with_quarantine`` only the clean table is kept.
     """
     versions = versions_of(batch, spark, root, earlier).persist()
     judged = None
     try:
         ym = [F.coalesce(year_int(utc_day("ts")), F.lit(0)).alias("year"),
               F.coalesce(month_int(utc_day("ts")), F.lit(0)).alias("month")]
-        months = sorted({(r[0], r[1]) for r in versions.select(*ym).distinct().collect()})
+        touched = versions.select("meter_id", *ym).distinct().persist() if keep_touched else None
+        months = sorted({(r[0], r[1]) for r in (touched if keep_touched else versions.select(*ym))
+                         .select("year", "month").distinct().collect()})
         judged = _with_reason(current_versions(versions), meters).select("*", *ym).persist()
         ids = versions.select("reading_id").distinct()
         token = uuid.uuid4().hex
         staging, backup = f"{root}/_staging/{token}", f"{root}/_replaced/{token}"
         parts = _month_partitions(months)
-        for table, keep, ddl in (("clean", F.col("reason").isNull(), CLEAN_DDL),
-                                 ("quarantine", F.col("reason").isNotNull(), QUARANTINE_DDL)):
+        tables = [("clean", F.col("reason").isNull(), CLEAN_DDL)]
+        if with_quarantine:
+            tables.append(("quarantine", F.col("reason").isNotNull(), QUARANTINE_DDL))
+        for table, keep, ddl in tables:
             fresh = judged.where(keep)
             if table == "clean":
                 fresh = fresh.select("reading_id", "meter_id", "ts", "units", norm_upper("status").alias("status"),
@@ -150,6 +161,7 @@ def merge_batch_into_clean(spark: SparkSession, batch: DataFrame, meters: DataFr
             merged = fresh.unionByName(old).sortWithinPartitions("year", "month", "meter_id", "ts")
             write_parquet(merged, f"{staging}/{table}", partition_by=["year", "month"])
             swap_partitions(spark, f"{staging}/{table}", live, parts, f"{backup}/{table}")
+        return touched
     finally:
         versions.unpersist()
         if judged is not None:
@@ -192,41 +204,38 @@ def read_clean(spark: SparkSession, root: str) -> DataFrame:
 
 def refresh_day_mart(spark: SparkSession, batch: DataFrame, new_targets: DataFrame | None, meters: DataFrame,
                      targets: DataFrame, root: str, earlier: list[int]) -> None:
-    """Recompute the day-mart meter-months touched by a batch (and by new targets) and swap them in."""
-    versions = versions_of(batch, spark, root, earlier).persist()
+    """Merge a batch into the clean table, then recompute the touched day-mart meter-months.
+
+    The clean table under ``root`` is kept by ``merge_batch_into_clean``
+    (partitioned by month of ts). The meter-months touched by any version of
+    the batch's readings, or by newly stored targets, are recomputed from the
+    clean partitions of those months only and swapped into the mart.
+    """
+    touched = merge_batch_into_clean(spark, batch, meters, root, earlier, keep_touched=True, with_quarantine=False)
     try:
-        touched = versions.where(F.col("ts").isNotNull()).select(
-            "meter_id", year_int(utc_day("ts")).alias("year"), month_int(utc_day("ts")).alias("month"))
-        if new_targets is not None:
-            touched = touched.unionByName(new_targets.select(
-                "meter_id", year_int(utc_day("ts")).alias("year"), month_int(utc_day("ts")).alias("month")))
-        touched = touched.distinct().persist()
-        months = sorted({(r[0], r[1]) for r in touched.select("year", "month").distinct().collect()})
-        if not months:
-            return
-        # Readings of touched meter-months: current versions of every logged reading in them.
-        all_rows = log_rows(spark, root, earlier).select(*READING_COLUMNS).unionByName(batch.select(*READING_COLUMNS))
         month_of = [year_int(utc_day("ts")).alias("year"), month_int(utc_day("ts")).alias("month")]
-        in_touched = all_rows.select("*", *month_of).join(touched, ["meter_id", "year", "month"], "left_semi")
-        candidates = all_rows.join(in_touched.select("reading_id").distinct(), "reading_id", "left_semi")
-        clean = clean_readings(candidates, meters)
-        clean = clean.select("*", *month_of).join(touched, ["meter_id", "year", "month"], "left_semi").drop(
-            "year", "month")
-        tgt = targets.select("*", *month_of).join(touched, ["meter_id", "year", "month"], "left_semi").drop(
-            "year", "month")
-        fresh = energy_day_mart(clean, meters, tgt)
-        live = f"{root}/mart"
-        parts = _month_partitions(months)
-        old = (read_partitions(spark, live, parts, MART_DDL)
-               .join(touched, ["meter_id", "year", "month"], "left_anti").select(*DAY_MART_COLUMNS))
-        fresh = fresh.unionByName(old)
-        token = uuid.uuid4().hex
-        staging = f"{root}/_staging/{token}/mart"
-        write_parquet(fresh, staging, partition_by=["year", "month"])
-        swap_partitions(spark, staging, live, _month_partitions(months), f"{root}/_replaced/{token}/mart")
-        touched.unpersist()
+        keys = touched.where(F.col("year") > 0)
+        if new_targets is not None:
+            keys = keys.unionByName(new_targets.select("meter_id", *month_of)).distinct()
+        keys = keys.persist()
+        months = sorted({(r[0], r[1]) for r in keys.select("year", "month").distinct().collect()})
+        if months:
+            parts = _month_partitions(months)
+            clean = (read_partitions(spark, f"{root}/clean", parts, CLEAN_DDL)
+                     .join(keys, ["meter_id", "year", "month"], "left_semi").select(*READING_COLUMNS))
+            tgt = targets.select("*", *month_of).join(keys, ["meter_id", "year", "month"], "left_semi").drop(
+                "year", "month")
+            fresh = energy_day_mart(clean, meters, tgt)
+            live = f"{root}/mart"
+            old = (read_partitions(spark, live, parts, MART_DDL)
+                   .join(keys, ["meter_id", "year", "month"], "left_anti").select(*DAY_MART_COLUMNS))
+            token = uuid.uuid4().hex
+            staging = f"{root}/_staging/{token}/mart"
+            write_parquet(fresh.unionByName(old), staging, partition_by=["year", "month"])
+            swap_partitions(spark, staging, live, parts, f"{root}/_replaced/{token}/mart")
+        keys.unpersist()
     finally:
-        versions.unpersist()
+        touched.unpersist()
 
 
 def incremental_mart_refresh(readings: DataFrame, meters: DataFrame, targets: DataFrame, root: str,
