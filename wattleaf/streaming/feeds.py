@@ -23,8 +23,7 @@ from wattleaf.sources.sinks import write_parquet
 from wattleaf.streaming.common import epoch_upsert, read_upserted, run_to_end, table_stream
 
 _HOUR = 3_600_000_000
-LOG_DDL = ("reading_id long, meter_id long, ts timestamp, units double, status string, received_at timestamp, "
-           "day date, epoch long")
+LOG_DDL = "reading_id long, meter_id long, ts timestamp, units double, status string, received_at timestamp, day date"
 
 
 def readings_daily(spark: SparkSession, source: str, meters: DataFrame, out_root: str,
@@ -32,11 +31,13 @@ def readings_daily(spark: SparkSession, source: str, meters: DataFrame, out_root
     """Daily units and clean reading counts per meter, from a reading feed.
 
     Rows received more than ``lateness_hours`` after their ``ts`` (or without
-    ``ts``) are ignored. Accepted rows are logged per (day, micro-batch); the
-    days a batch touches are recomputed from the log (newest version per
-    reading, validation rules) and swapped into the output table. A day older
-    than the lateness bound can receive no row, so its log is never read again:
-    the state a batch reads is bounded by the lateness window.
+    ``ts``) are ignored. Accepted rows are appended to a log partitioned by
+    day; the days a batch touches are recomputed from the log (newest version
+    per reading, validation rules) and swapped into the output table. A
+    replayed micro-batch appends identical copies, which the newest-version
+    pick collapses, so replays change nothing. A day older than the lateness
+    bound can receive no row, so its log is never read again: the state a
+    batch reads is bounded by the lateness window.
     """
     log, out = f"{out_root}/log", f"{out_root}/daily"
     bound = F.lit(lateness_hours * _HOUR)
@@ -50,8 +51,7 @@ def readings_daily(spark: SparkSession, source: str, meters: DataFrame, out_root
             days = [r[0] for r in rows.select("day").distinct().collect()]
             if not days:
                 return
-            write_parquet(rows.withColumn("epoch", F.lit(epoch_id).cast("long")), log,
-                          partition_by=["day", "epoch"], dynamic=True)
+            write_parquet(rows, log, partition_by=["day"], mode="append")
             parts = [f"day={d.isoformat()}" for d in days]
             logged = read_partitions(spark, log, parts, LOG_DDL).select(*READING_COLUMNS)
             daily = (clean_readings(logged, meters).groupBy("meter_id", utc_day("ts").alias("day"))
