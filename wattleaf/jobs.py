@@ -27,6 +27,7 @@ DEFAULT_REQUEST_DATE = "2024-02-15"
 # ---------------------------------------------------------------- shared inputs
 
 def clean(spark: SparkSession, base: str) -> DataFrame:
+    """Clean current reading versions (newest version per reading, validated)."""
     t = Tables(spark, base)
     return readings.clean_readings(t.meter_readings, t.meters)
 
@@ -37,24 +38,29 @@ def valid(spark: SparkSession, base: str) -> DataFrame:
 
 
 def hourly(spark: SparkSession, base: str) -> DataFrame:
+    """Clean units and reading counts per registered meter, UTC day and hour."""
     return readings.registered(readings.hourly_consumption(valid(spark, base)), Tables(spark, base).meters)
 
 
 def day_mart(spark: SparkSession, base: str) -> DataFrame:
+    """The electric day mart, computed from the raw tables."""
     t = Tables(spark, base)
     return energy.energy_day_mart(valid(spark, base), t.meters, t.electric_targets)
 
 
 def month_mart(spark: SparkSession, base: str) -> DataFrame:
+    """The electric month mart, computed from the raw tables."""
     return energy.energy_month_mart(day_mart(spark, base))
 
 
 def water_day(spark: SparkSession, base: str) -> DataFrame:
+    """The water day mart, computed from the raw tables."""
     t = Tables(spark, base)
     return water.water_day_mart(valid(spark, base), t.meters, t.water_targets)
 
 
 def water_month(spark: SparkSession, base: str) -> DataFrame:
+    """The water month mart, computed from the raw tables."""
     return water.water_month_mart(water_day(spark, base))
 
 
@@ -67,6 +73,7 @@ def _written(spark: SparkSession, df: DataFrame, job: str, partition_by: list[st
 # ---------------------------------------------------------------- registry
 
 def meter_registry_clean(spark: SparkSession, base: str) -> DataFrame:
+    """The meter registry with comparable board codes."""
     return registry.meter_registry_clean(Tables(spark, base).meters)
 
 
@@ -81,53 +88,65 @@ def ingest_meter_readings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def quarantine_bad_readings(spark: SparkSession, base: str) -> DataFrame:
+    """Current reading versions that fail validation, with the first failed rule."""
     t = Tables(spark, base)
     return readings.quarantine_readings(t.meter_readings, t.meters)
 
 
 def latest_reading(spark: SparkSession, base: str) -> DataFrame:
+    """Each meter's stored reading with the greatest head-end id."""
     return readings.latest_reading(Tables(spark, base).meter_readings)
 
 
 def readings_duplicate_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per meter: raw rows, exact repeats, corrected ids and rows without a timestamp."""
     return readings.duplicate_report(Tables(spark, base).meter_readings)
 
 
 def orphan_readings(spark: SparkSession, base: str) -> DataFrame:
+    """Readings of meters missing from the registry, summarised per meter."""
     t = Tables(spark, base)
     return readings.orphan_readings(t.meter_readings, t.meters)
 
 
 def meter_status_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per meter and month: current reading versions by status, before validation."""
     return readings.meter_status_summary(Tables(spark, base).meter_readings)
 
 
 def late_arrival_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per meter and month: first-received readings, late ones, and the longest delay."""
     return readings.late_arrival_report(Tables(spark, base).meter_readings)
 
 
 def reading_gap_report(spark: SparkSession, base: str, threshold_hours: float = 6.0) -> DataFrame:
+    """Periods longer than a threshold without a clean reading, per meter."""
     gaps = readings.reading_gap_report(valid(spark, base), threshold_hours)
     return readings.registered(gaps, Tables(spark, base).meters)
 
 
 def hourly_consumption(spark: SparkSession, base: str) -> DataFrame:
+    """Clean units and reading counts per meter, day and hour."""
     return hourly(spark, base)
 
 
 def peak_demand_day(spark: SparkSession, base: str) -> DataFrame:
+    """Largest clean reading per meter and day, and its earliest time."""
     return readings.registered(readings.peak_demand_day(valid(spark, base)), Tables(spark, base).meters)
 
 
 def estimated_share_month(spark: SparkSession, base: str) -> DataFrame:
+    """Share of clean readings per meter and month that are estimates."""
     return readings.registered(readings.estimated_share_month(valid(spark, base)), Tables(spark, base).meters)
 
 
 def weekday_weekend_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Mean hourly use per meter on weekdays and on weekends."""
     return readings.weekday_weekend_profile(hourly(spark, base))
 
 
 def load_factor_month(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly load factor per electric meter: average over peak hourly use."""
     return readings.load_factor_month(readings.hourly_consumption(valid(spark, base)), Tables(spark, base).meters)
 
 
@@ -160,88 +179,109 @@ def incremental_mart_refresh(spark: SparkSession, base: str, months_per_batch: i
 
 
 def energy_vs_target_day(spark: SparkSession, base: str) -> DataFrame:
+    """Actual against target per electric meter and day."""
     return energy.energy_vs_target_day(day_mart(spark, base))
 
 
 def energy_vs_target_month(spark: SparkSession, base: str) -> DataFrame:
+    """Actual against target per electric meter and month, with site and board code."""
     return energy.energy_vs_target_month(month_mart(spark, base), Tables(spark, base).meters)
 
 
 def site_total_day(spark: SparkSession, base: str) -> DataFrame:
+    """All electric meters of a site summed per day."""
     return energy.site_total_day(day_mart(spark, base), Tables(spark, base).meters)
 
 
 def meter_total_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """Per day: electric totals per site and over all meters."""
     return energy.meter_total_rollup(day_mart(spark, base), Tables(spark, base).meters)
 
 
 def overview_month_header(spark: SparkSession, base: str, request_date: str = DEFAULT_REQUEST_DATE) -> DataFrame:
+    """Total units and final running expense over all meters for the month of a request date."""
     year, month = parse_request_date(request_date)
     return energy.overview_month_header(day_mart(spark, base), year, month)
 
 
 def overview_cumulative_day(spark: SparkSession, base: str, year: int = DEFAULT_YEAR,
                             month: int = DEFAULT_MONTH) -> DataFrame:
+    """Month-to-date actual and target per electric meter and day of one month."""
     return energy.overview_cumulative_day(day_mart(spark, base), year, month)
 
 
 def electric_day_expense(spark: SparkSession, base: str) -> DataFrame:
+    """Daily electricity expense per meter with month-to-date off-peak expense."""
     return energy.electric_day_expense(day_mart(spark, base))
 
 
 def electric_ytd(spark: SparkSession, base: str) -> DataFrame:
+    """Year-to-date units and expense per electric meter by month."""
     return energy.electric_ytd(month_mart(spark, base))
 
 
 def report_month_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """Month roll-up of the day mart with actual and target expense."""
     return energy.report_month_rollup(day_mart(spark, base))
 
 
 def cumulative_electric(spark: SparkSession, base: str) -> DataFrame:
+    """Cumulative electric actual and target by month number across meters and years."""
     return energy.cumulative_electric(energy_vs_target_month(spark, base))
 
 
 def target_attainment_month(spark: SparkSession, base: str) -> DataFrame:
+    """Share of days per electric meter and month within target."""
     return energy.target_attainment_month(day_mart(spark, base))
 
 
 def meter_month_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Days with readings, targets and both per electric meter and month."""
     return energy.meter_month_coverage(day_mart(spark, base))
 
 
 def year_over_year_month(spark: SparkSession, base: str) -> DataFrame:
+    """Each meter's monthly total against the same month a year earlier."""
     return energy.year_over_year_month(month_mart(spark, base))
 
 
 def rolling_7day_consumption(spark: SparkSession, base: str) -> DataFrame:
+    """Trailing seven-day electric use per meter and day."""
     return energy.rolling_7day_consumption(day_mart(spark, base))
 
 
 def offpeak_share_month(spark: SparkSession, base: str) -> DataFrame:
+    """Off-peak share of each electric meter's monthly use."""
     return energy.offpeak_share_month(month_mart(spark, base))
 
 
 def meter_rank_within_site(spark: SparkSession, base: str) -> DataFrame:
+    """Rank of electric meters within their site by monthly use, with their share."""
     return energy.meter_rank_within_site(month_mart(spark, base), Tables(spark, base).meters)
 
 
 def top_consumers_month(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """The k largest electric consumers of every month (ties at k kept)."""
     return energy.top_consumers_month(month_mart(spark, base), k)
 
 
 def anomaly_days_zscore(spark: SparkSession, base: str) -> DataFrame:
+    """Days whose use departs strongly from the meter's previous four weeks."""
     return energy.anomaly_days_zscore(day_mart(spark, base))
 
 
 def meter_trend_fit(spark: SparkSession, base: str) -> DataFrame:
+    """Least-squares trend of daily electric use per meter."""
     return energy.meter_trend_fit(day_mart(spark, base))
 
 
 def approx_consumption_percentiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate median and 95th percentile of daily use per meter and month."""
     return energy.approx_consumption_percentiles(day_mart(spark, base))
 
 
 def carry_forward_targets(spark: SparkSession, base: str) -> DataFrame:
+    """Daily electric targets with gaps filled from the latest earlier day."""
     t = Tables(spark, base)
     return energy.carry_forward_targets(t.electric_targets, t.meters)
 
@@ -259,61 +299,75 @@ def build_water_month_mart(spark: SparkSession, base: str) -> DataFrame:
 
 
 def water_day_error(spark: SparkSession, base: str) -> DataFrame:
+    """Percentage error of water use against target per meter and day."""
     return water.water_day_error(water_day(spark, base))
 
 
 def water_day_running(spark: SparkSession, base: str) -> DataFrame:
+    """All-history running water totals per meter by calendar month and day (years tie)."""
     return water.water_day_running(water_day(spark, base))
 
 
 def water_day_running_month_reset(spark: SparkSession, base: str) -> DataFrame:
+    """Month-to-date water totals per meter and day."""
     return water.water_day_running_month_reset(water_day(spark, base))
 
 
 def running_chronological(spark: SparkSession, base: str) -> DataFrame:
+    """All-history running water use and target per meter in date order."""
     return water.running_chronological(water_day(spark, base))
 
 
 def water_month_max(spark: SparkSession, base: str) -> DataFrame:
+    """Water month rows with the highest use of that calendar month over all years."""
     return water.water_month_max(water_month(spark, base))
 
 
 def water_month_running(spark: SparkSession, base: str) -> DataFrame:
+    """All-history running water totals per meter in month-major order."""
     return water.water_month_running(water_month(spark, base))
 
 
 def water_month_ytd(spark: SparkSession, base: str) -> DataFrame:
+    """Year-to-date water totals and expense per meter, with the target's block price."""
     return water.water_month_ytd(water_month(spark, base))
 
 
 def cumulative_water(spark: SparkSession, base: str) -> DataFrame:
+    """Cumulative water actual and target by month number across meters and years."""
     return water.cumulative_water(water_month(spark, base))
 
 
 def tier_expense(spark: SparkSession, base: str) -> DataFrame:
+    """Block-tariff price of each water meter's monthly target, as written."""
     return water.tier_expense(water_month(spark, base))
 
 
 def tier_expense_chained(spark: SparkSession, base: str) -> DataFrame:
+    """Block-tariff price of each monthly water target with chained bases."""
     return water.tier_expense(water_month(spark, base), chained=True)
 
 
 def overview_water_expense(spark: SparkSession, base: str, year: int = DEFAULT_YEAR,
                            month: int = DEFAULT_MONTH) -> DataFrame:
+    """Water month rows of one month with that month's expense."""
     return water.overview_water_expense(water_month(spark, base), year, month)
 
 
 def site_water_total_day(spark: SparkSession, base: str) -> DataFrame:
+    """All water meters of a site summed per day."""
     return water.site_water_total_day(water_day(spark, base), Tables(spark, base).meters)
 
 
 def site_monthly_bill(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly electricity plus water bill per site."""
     return water.site_monthly_bill(month_mart(spark, base), water_month(spark, base), Tables(spark, base).meters)
 
 
 # ---------------------------------------------------------------- targets
 
 def parse_target_requests(spark: SparkSession, base: str, zone: str = "UTC") -> DataFrame:
+    """Electric target requests parsed into entries, resolved or with a reject reason."""
     t = Tables(spark, base)
     return targets.parse_target_requests(t.target_requests, t.meters, zone)
 
@@ -327,6 +381,7 @@ def load_electric_targets(spark: SparkSession, base: str, zone: str = "UTC") ->
 
 
 def target_series_water(spark: SparkSession, base: str) -> DataFrame:
+    """Each water target request expanded to its inclusive days."""
     return targets.target_series_water(Tables(spark, base).water_target_requests)
 
 
@@ -345,27 +400,33 @@ def delete_targets(spark: SparkSession, base: str) -> DataFrame:
 
 
 def delete_preview_by_prefix(spark: SparkSession, base: str) -> DataFrame:
+    """Stored targets each delete request would remove, counted per request."""
     t = Tables(spark, base)
     return targets.delete_preview(t.electric_targets, t.water_targets, t.target_deletes, t.meters)
 
 
 def planning_targets(spark: SparkSession, base: str) -> DataFrame:
+    """Electric target calendar with formatted date-time, in time order."""
     return targets.planning_targets(Tables(spark, base).electric_targets)
 
 
 def planning_water_targets(spark: SparkSession, base: str) -> DataFrame:
+    """Water target calendar with formatted date-time, in time order."""
     return targets.planning_water_targets(Tables(spark, base).water_targets)
 
 
 def dedupe_targets(spark: SparkSession, base: str) -> DataFrame:
+    """Stored electric targets without exact repeats."""
     return targets.dedupe_targets(Tables(spark, base).electric_targets)
 
 
 def target_split_check(spark: SparkSession, base: str) -> DataFrame:
+    """Stored electric targets whose parts break the 11:13 split."""
     return targets.target_split_check(Tables(spark, base).electric_targets)
 
 
 def target_day_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """Electric meter-days posted more than once with different figures."""
     return targets.target_day_conflicts(Tables(spark, base).electric_targets)
 
 
@@ -385,14 +446,17 @@ def device_notifications_feed(spark: SparkSession, base: str) -> DataFrame:
 
 
 def device_alarm_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Daily device notification counts per meter and severity, with open ones."""
     return devices.alarm_summary(Tables(spark, base).device_notifications)
 
 
 def device_outage_sessions(spark: SparkSession, base: str, gap_minutes: float = 30.0) -> DataFrame:
+    """Error incidents per meter, separated by quiet gaps."""
     return devices.outage_sessions(Tables(spark, base).device_notifications, gap_minutes)
 
 
 def alarm_consumption_context(spark: SparkSession, base: str) -> DataFrame:
+    """Each error notification of an electric meter with that day's use."""
     t = Tables(spark, base)
     return devices.alarm_consumption_context(t.device_notifications, t.meters, day_mart(spark, base))
 
@@ -400,18 +464,22 @@ def alarm_consumption_context(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- fleet
 
 def approx_reporting_meters_day(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate distinct reporting meters per day, with exact row counts."""
     return fleet.approx_reporting_meters_day(Tables(spark, base).meter_readings)
 
 
 def approx_heavy_meters(spark: SparkSession, base: str, share: float = 0.05) -> DataFrame:
+    """Meters producing an outsized share of a month's readings."""
     return fleet.heavy_meters(Tables(spark, base).meter_readings, share)
 
 
 def load_profile_clusters(spark: SparkSession, base: str, k: int = 4) -> DataFrame:
+    """Meters clustered by their normalised 24-hour load profile."""
     return fleet.load_profile_clusters(hourly(spark, base), k)
 
 
 def daily_consumption_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Next month's daily use per electric meter, proposed as targets."""
     return fleet.daily_consumption_forecast(day_mart(spark, base))
 
 
@@ -419,12 +487,14 @@ def daily_consumption_forecast(spark: SparkSession, base: str) -> DataFrame:
 
 def overview_report(spark: SparkSession, base: str, year: int = DEFAULT_YEAR,
                     month: int = DEFAULT_MONTH) -> DataFrame:
+    """The monthly overview job as JSON rows per section."""
     wd = water_day(spark, base)
     return reports.as_sections(reports.overview_report(day_mart(spark, base), wd, water.water_month_mart(wd),
                                                        year, month))
 
 
 def electric_dashboard(spark: SparkSession, base: str, grain: str = "day") -> DataFrame:
+    """The electricity dashboard job as JSON rows per section."""
     t = Tables(spark, base)
     dm = day_mart(spark, base)
     return reports.as_sections(reports.electric_dashboard(dm, energy.energy_month_mart(dm), t.meters,
@@ -432,11 +502,13 @@ def electric_dashboard(spark: SparkSession, base: str, grain: str = "day") -> Da
 
 
 def consumption_report(spark: SparkSession, base: str, grain: str = "month") -> DataFrame:
+    """The consumption report job as JSON rows per section."""
     t = Tables(spark, base)
     return reports.as_sections(reports.consumption_report(day_mart(spark, base), t.meters, t.meter_readings, grain))
 
 
 def water_dashboard(spark: SparkSession, base: str, grain: str = "month") -> DataFrame:
+    """The water dashboard job as JSON rows per section."""
     wd = water_day(spark, base)
     return reports.as_sections(reports.water_dashboard(wd, water.water_month_mart(wd), grain))
 

@@ -98,6 +98,7 @@ def energy_month_mart(day_mart: DataFrame, tariff: Tariff = DEFAULT_TARIFF) -> D
 
 
 def energy_vs_target_day(day_mart: DataFrame) -> DataFrame:
+    """Actual total and total target per electric meter and day, including one-sided days."""
     return day_mart.select("meter_id", "day", "year", "month", "total", "total_target")
 
 
@@ -136,6 +137,7 @@ def meter_total_rollup(day_mart: DataFrame, meters: DataFrame) -> DataFrame:
 
 
 def month_filter(df: DataFrame, year: int, month: int) -> DataFrame:
+    """Rows of one (year, month)."""
     return df.where((F.col("year") == F.lit(int(year))) & (F.col("month") == F.lit(int(month))))
 
 
@@ -158,6 +160,7 @@ def overview_cumulative_day(day_mart: DataFrame, year: int, month: int) -> DataF
 
 
 def electric_day_expense(day_mart: DataFrame, tariff: Tariff = DEFAULT_TARIFF) -> DataFrame:
+    """Day expense per meter with the month-to-date off-peak expense."""
     return day_mart.select("meter_id", "day", "on_expense", "off_expense", "ex_day",
                            (F.col("cumu_offpeak") * F.lit(tariff.off_peak)).alias("cumu_off_expense"))
 
@@ -198,6 +201,7 @@ def cumulative_electric(vs_month: DataFrame) -> DataFrame:
 
 
 def target_attainment_month(day_mart: DataFrame) -> DataFrame:
+    """Per meter and month: days compared with target, days within it, and their share."""
     both = F.col("total").isNotNull() & F.col("total_target").isNotNull()
     agg = day_mart.groupBy("meter_id", "year", "month").agg(
         F.count(F.when(both, 1)).alias("days_compared"),
@@ -207,6 +211,7 @@ def target_attainment_month(day_mart: DataFrame) -> DataFrame:
 
 
 def meter_month_coverage(day_mart: DataFrame) -> DataFrame:
+    """Per meter and month: days with readings, with targets, with both, and calendar days."""
     has_a, has_t = F.col("total").isNotNull(), F.col("total_target").isNotNull()
     agg = day_mart.groupBy("meter_id", "year", "month").agg(
         F.count(F.when(has_a, 1)).alias("days_actual"), F.count(F.when(has_t, 1)).alias("days_target"),
@@ -230,6 +235,7 @@ def year_over_year_month(month_mart: DataFrame) -> DataFrame:
 
 
 def rolling_7day_consumption(day_mart: DataFrame) -> DataFrame:
+    """Trailing seven calendar days of use per meter and day (days without data add nothing)."""
     rows = day_mart.where(F.col("total").isNotNull()).withColumn("_d", F.unix_date("day"))
     w = Window.partitionBy("meter_id").orderBy("_d").rangeBetween(-6, 0)
     return rows.select("meter_id", "day", F.sum("total").over(w).alias("total_7d"),
@@ -237,6 +243,7 @@ def rolling_7day_consumption(day_mart: DataFrame) -> DataFrame:
 
 
 def offpeak_share_month(month_mart: DataFrame) -> DataFrame:
+    """Share of each meter's monthly use that falls off-peak."""
     den = F.coalesce("onpeak", F.lit(0.0)) + F.coalesce("offpeak", F.lit(0.0))
     share = F.when((F.col("onpeak").isNotNull() | F.col("offpeak").isNotNull()) & (den != 0),
                    F.coalesce("offpeak", F.lit(0.0)) / den)

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from wattleaf.functions.calendar import days_in_month, month_int, utc_day, utc_hour, year_int
 from wattleaf.functions.codes import norm_lower, norm_upper
-from wattleaf.functions.tariff import ONPEAK_FIRST_HOUR, ONPEAK_LAST_HOUR
 from wattleaf.operators.latest import latest_by
 from wattleaf.operators.sequences import consecutive_gaps
 from wattleaf.sources.sinks import write_parquet
@@ -23,7 +22,6 @@ from wattleaf.sources.sinks import write_parquet
 READING_COLUMNS = ["reading_id", "meter_id", "ts", "units", "status", "received_at"]
 
 
-
 def validation_rules() -> list[tuple[str, Column]]:
     """Validation rules in the order they are reported: (reason, failing condition)."""
     return [
@@ -226,10 +224,6 @@ def load_factor_month(hourly: DataFrame, meters: DataFrame) -> DataFrame:
         F.col("peak_hour_units") > 0, (F.col("units") / hours) / F.col("peak_hour_units")))
 
 
-def onpeak_flag(ts: str = "ts", first: int = ONPEAK_FIRST_HOUR, last: int = ONPEAK_LAST_HOUR) -> Column:
-    return utc_hour(ts).between(first, last)
-
-
 def feed_window_counts(readings: DataFrame) -> DataFrame:
     """Per UTC hour of arrival: rows, null ts, null units, negative units, late rows."""
     hour_start = F.timestamp_seconds(F.floor(F.unix_seconds("received_at") / 3600) * 3600)

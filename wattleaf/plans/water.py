@@ -25,6 +25,7 @@ WATER_MONTH_COLUMNS = ["meter_id", "year", "month", "actual_unit", "target", "da
 
 def water_day_mart(clean: DataFrame, meters: DataFrame, water_targets: DataFrame,
                    daytime_hours: tuple[int, int] = (ONPEAK_FIRST_HOUR, ONPEAK_LAST_HOUR)) -> DataFrame:
+    """The water day mart: units, day-time and night-time use, and target per water meter and day."""
     water = meters_of_kind(meters, "water").select("meter_id")
     daytime = utc_hour("ts").between(*daytime_hours)
     actual = (clean.groupBy("meter_id", utc_day("ts").alias("day"))
@@ -40,6 +41,7 @@ def water_day_mart(clean: DataFrame, meters: DataFrame, water_targets: DataFrame
 
 
 def water_month_mart(day_mart: DataFrame, tiers=TIERS_AS_WRITTEN) -> DataFrame:
+    """Month roll-up of the water day mart with the block-tariff price of use and of target."""
     month = day_mart.groupBy("meter_id", "year", "month").agg(
         *[F.sum(c).alias(c) for c in ["actual_unit", "target", "daytime", "nighttime"]])
     return month.select("meter_id", "year", "month", "actual_unit", "target", "daytime", "nighttime",
@@ -48,6 +50,7 @@ def water_month_mart(day_mart: DataFrame, tiers=TIERS_AS_WRITTEN) -> DataFrame:
 
 
 def water_day_error(day_mart: DataFrame) -> DataFrame:
+    """Percentage error of actual water use against target per meter and day."""
     return day_mart.select("meter_id", "day", "actual_unit", "target",
                            percent_error("actual_unit", "target").alias("error"))
 
@@ -62,6 +65,7 @@ def water_day_running(day_mart: DataFrame) -> DataFrame:
 
 
 def water_day_running_month_reset(day_mart: DataFrame) -> DataFrame:
+    """Month-to-date day-time, night-time and total water use per meter and day."""
     rows = running_sum(day_mart, {"cumu_reset_daytime": "daytime", "cumu_reset_nighttime": "nighttime",
                                   "cumu_reset_unit": "actual_unit"},
                        ["meter_id", "year", "month"], ["day"])
@@ -69,6 +73,7 @@ def water_day_running_month_reset(day_mart: DataFrame) -> DataFrame:
 
 
 def running_chronological(day_mart: DataFrame) -> DataFrame:
+    """All-history running water use and target per meter in true date order."""
     rows = running_sum(day_mart, {"cumu_unit": "actual_unit", "cumu_target": "target"}, ["meter_id"], ["day"])
     return rows.select("meter_id", "day", "cumu_unit", "cumu_target")
 
@@ -90,6 +95,7 @@ def water_month_running(month_mart: DataFrame) -> DataFrame:
 
 
 def water_month_ytd(month_mart: DataFrame) -> DataFrame:
+    """Year-to-date water use and expense per meter, with the block-tariff price of the target."""
     rows = running_sum(month_mart, {"unit_ytd": "actual_unit", "daytime_ytd": "daytime",
                                     "nighttime_ytd": "nighttime", "expense_ytd": "actual_expense"},
                        ["meter_id", "year"], ["month"])
@@ -112,6 +118,7 @@ def tier_expense(month_mart: DataFrame, chained: bool = False) -> DataFrame:
 
 
 def overview_water_expense(month_mart: DataFrame, year: int, month: int) -> DataFrame:
+    """Water month rows of one month with that month's expense per meter."""
     rows = month_filter(month_mart, year, month)
     w = Window.partitionBy("meter_id", "year", "month")
     return rows.select("meter_id", "year", "month", "actual_unit", "target", "daytime", "nighttime",
