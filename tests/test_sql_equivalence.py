@@ -28,6 +28,8 @@ CASES = {
     "energy_vs_target_month": (jobs.energy_vs_target_month, energy_sql.ENERGY_VS_TARGET_MONTH_SQL),
     "site_total_day": (jobs.site_total_day, energy_sql.SITE_TOTAL_DAY_SQL),
     "meter_total_rollup": (jobs.meter_total_rollup, energy_sql.METER_TOTAL_ROLLUP_SQL),
+    "target_coverage_gaps": (jobs.target_coverage_gaps, energy_sql.TARGET_COVERAGE_GAPS_SQL),
+    "notification_code_frequency": (jobs.notification_code_frequency, devices_sql.NOTIFICATION_CODE_FREQUENCY_SQL),
     "overview_month_header": (jobs.overview_month_header, energy_sql.OVERVIEW_MONTH_HEADER_SQL),
     "overview_cumulative_day": (jobs.overview_cumulative_day, energy_sql.OVERVIEW_CUMULATIVE_DAY_SQL),
     "electric_day_expense": (jobs.electric_day_expense, energy_sql.ELECTRIC_DAY_EXPENSE_SQL),

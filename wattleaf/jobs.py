@@ -198,6 +198,11 @@ def meter_total_rollup(spark: SparkSession, base: str) -> DataFrame:
     return energy.meter_total_rollup(day_mart(spark, base), Tables(spark, base).meters)
 
 
+def target_coverage_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Per site and month: electric meter-days with readings but no usable target."""
+    return energy.target_coverage_gaps(day_mart(spark, base), Tables(spark, base).meters)
+
+
 def overview_month_header(spark: SparkSession, base: str, request_date: str = DEFAULT_REQUEST_DATE) -> DataFrame:
     """Total units and final running expense over all meters for the month of a request date."""
     year, month = parse_request_date(request_date)
@@ -445,6 +450,11 @@ def device_notifications_feed(spark: SparkSession, base: str) -> DataFrame:
         return devices.notification_feed(empty)
 
 
+def notification_code_frequency(spark: SparkSession, base: str) -> DataFrame:
+    """Per notification code and month: notifications, affected meters, unacknowledged share."""
+    return devices.notification_code_frequency(Tables(spark, base).device_notifications)
+
+
 def device_alarm_summary(spark: SparkSession, base: str) -> DataFrame:
     """Daily device notification counts per meter and severity, with open ones."""
     return devices.alarm_summary(Tables(spark, base).device_notifications)

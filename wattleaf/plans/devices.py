@@ -71,3 +71,19 @@ def hourly_alert_counts(notifications: DataFrame) -> DataFrame:
     return rows.groupBy("meter_id", start.alias("window_start")).agg(
         F.count(F.when(F.col("severity") == "error", 1)).alias("errors"),
         F.count(F.when(F.col("severity") == "critical", 1)).alias("criticals"))
+
+
+def notification_code_frequency(notifications: DataFrame) -> DataFrame:
+    """Per notification code and UTC month: notifications, affected meters and the unacknowledged share.
+
+    Codes are compared trimmed and upper-cased; each notification_id counts
+    once; notifications without ts are left out. Finds noisy loggers.
+    """
+    rows = notifications_once(notifications).where(F.col("ts").isNotNull())
+    day = utc_day("ts")
+    agg = rows.groupBy(F.upper(F.trim("code")).alias("code"), F.year(day).cast("int").alias("year"),
+                       F.month(day).cast("int").alias("month")).agg(
+        F.count(F.lit(1)).alias("notifications"), F.countDistinct("meter_id").alias("meters"),
+        F.count(F.when(~F.coalesce(F.col("acknowledged"), F.lit(False)), 1)).alias("_open"))
+    return agg.select("code", "year", "month", "notifications", "meters",
+                      (F.col("_open") / F.col("notifications")).alias("open_share"))

@@ -44,3 +44,12 @@ left join energy_day_mart d on d.meter_id = e.meter_id and d.day = cast(timezone
 left join energy_day_mart p on p.meter_id = e.meter_id and p.day = cast(timezone('UTC', e.ts) as date) - 1
 where e.meter_id in (select meter_id from emeters)
 """
+
+NOTIFICATION_CODE_FREQUENCY_SQL = """
+select upper(trim(code)) as code, cast(year(timezone('UTC', ts)) as integer) as year,
+  cast(month(timezone('UTC', ts)) as integer) as month, count(*) as notifications,
+  count(distinct meter_id) as meters,
+  (count(*) filter (where not coalesce(acknowledged, false)))::double / count(*) as open_share
+from (select * from device_notifications qualify row_number() over (partition by notification_id) = 1)
+where ts is not null group by all
+"""

@@ -136,6 +136,17 @@ def meter_total_rollup(day_mart: DataFrame, meters: DataFrame) -> DataFrame:
                       "total", "total_target")
 
 
+def target_coverage_gaps(day_mart: DataFrame, meters: DataFrame) -> DataFrame:
+    """Per site and month: electric meter-days with readings, those without a usable target, and the
+    meters concerned, to drive the planning calendar."""
+    rows = day_mart.where(F.col("total").isNotNull()).join(meters.select("meter_id", "site_id"), "meter_id")
+    missing = F.col("total_target").isNull()
+    return rows.groupBy("site_id", "year", "month").agg(
+        F.count(F.lit(1)).alias("meter_days"),
+        F.count(F.when(missing, 1)).alias("meter_days_without_target"),
+        F.countDistinct(F.when(missing, F.col("meter_id"))).alias("meters_without_target"))
+
+
 def month_filter(df: DataFrame, year: int, month: int) -> DataFrame:
     """Rows of one (year, month)."""
     return df.where((F.col("year") == F.lit(int(year))) & (F.col("month") == F.lit(int(month))))

@@ -76,6 +76,15 @@ from energy_day_mart d join meters r on d.meter_id = r.meter_id
 group by grouping sets ((d.day, r.site_id), (d.day))
 """
 
+TARGET_COVERAGE_GAPS_SQL = "with " + ENERGY_DAY_MART_CTE + """
+select r.site_id, d.year, d.month, count(*) as meter_days,
+  count(*) filter (where d.total_target is null) as meter_days_without_target,
+  count(distinct d.meter_id) filter (where d.total_target is null) as meters_without_target
+from energy_day_mart d join meters r on d.meter_id = r.meter_id
+where d.total is not null
+group by r.site_id, d.year, d.month
+"""
+
 OVERVIEW_MONTH_HEADER_SQL = "with " + ENERGY_DAY_MART_CTE + """,
 per_day as (
   select year, month, day, sum(total) as t,
