@@ -176,3 +176,25 @@ def test_target_time_shift_is_a_parameter(spark, meters):
     reqs = _requests(spark, [(1, json.dumps([{"5/1/2024-DB2": "24"}]))])
     row = targets.parse_target_requests(reqs, meters, shift_hours=0).collect()[0]
     assert row.ts == dt.datetime(2024, 1, 5)
+
+
+def test_load_water_targets_restart_appends_nothing_twice(spark, meters):
+    root = f"{shared_dir(spark)}/tests/water-load-{uuid.uuid4().hex}"
+    rows = [(1, 1, T0, "2024-02-27", "2024-03-01", "10"), (2, 1, T0, "2024-03-02", "2024-03-01", "1")]
+    reqs = spark.createDataFrame(rows, WATER_TARGET_REQUESTS)
+    paths = [f"{root}/{n}" for n in ("targets", "log", "rejects", "ledger")]
+    assert targets.load_water_targets(reqs, meters, *paths).count() == 4
+    assert targets.load_water_targets(reqs, meters, *paths).count() == 0
+    stored = spark.read.schema(WATER_TARGETS).parquet(paths[0])
+    assert stored.count() == 4 and stored.where(F.col("meter_id") != 4).count() == 0
+    assert [r.reason for r in spark.read.parquet(paths[2]).collect()] == ["empty_range"]
+
+
+def test_rewrite_deduped_targets_keeps_a_backup(spark):
+    ts = dt.datetime(2024, 1, 5, 17, tzinfo=UTC)
+    rows = [(1, ts, 11.0, 13.0), (1, ts, 11.0, 13.0), (1, ts, 22.0, 26.0), (2, ts, None, 1.0), (2, ts, None, 1.0)]
+    path = f"{shared_dir(spark)}/tests/dedupe-{uuid.uuid4().hex}/electric"
+    spark.createDataFrame(rows, ELECTRIC_TARGETS).write.parquet(path)
+    backup = targets.rewrite_deduped_targets(spark, path)
+    assert spark.read.parquet(path).count() == 3
+    assert spark.read.parquet(backup).count() == 5
