@@ -90,3 +90,20 @@ def test_feed_of_missing_table_is_empty(spark):
     missing = f"{shared_dir(spark)}/tests/missing-{uuid.uuid4().hex}"
     df = jobs.device_notifications_feed(spark, missing)
     assert df.count() == 0 and df.columns[-1] == "fdatetime"
+
+
+def test_night_flow_runs(spark):
+    import datetime as dt
+    from wattleaf.plans.water import night_flow_alerts
+    d0 = dt.date(2024, 2, 27)
+    # Made-up day rows: meter 1 has a four-day run across a month end, broken by one normal day,
+    # then a two-day run (too short); meter 2 has zero use and a missing night-time figure.
+    shares = [0.7, 0.6, 0.9, 0.65, 0.2, 0.8, 0.8]
+    rows = [(1, d0 + dt.timedelta(days=i), 10.0, 10.0 * s) for i, s in enumerate(shares)]
+    rows += [(2, d0, 0.0, 0.0), (2, d0 + dt.timedelta(days=1), 5.0, None)]
+    df = spark.createDataFrame(rows, "meter_id long, day date, actual_unit double, nighttime double")
+    out = [tuple(r) for r in night_flow_alerts(df).collect()]
+    assert len(out) == 1
+    meter, start, end, nights, units, share = out[0]
+    assert (meter, start, end, nights) == (1, d0, d0 + dt.timedelta(days=3), 4)
+    assert abs(units - 28.5) < 1e-9 and abs(share - 0.7125) < 1e-9

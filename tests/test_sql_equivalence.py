@@ -62,6 +62,7 @@ CASES = {
     "overview_water_expense": (jobs.overview_water_expense, water_sql.OVERVIEW_WATER_EXPENSE_SQL),
     "site_monthly_bill": (jobs.site_monthly_bill, water_sql.SITE_MONTHLY_BILL_SQL),
     "site_water_total_day": (jobs.site_water_total_day, water_sql.SITE_WATER_TOTAL_DAY_SQL),
+    "night_flow_alerts": (jobs.night_flow_alerts, water_sql.NIGHT_FLOW_ALERTS_SQL),
     "meter_status_summary": (jobs.meter_status_summary, readings_sql.METER_STATUS_SUMMARY_SQL),
     "target_series_water": (jobs.target_series_water, targets_sql.TARGET_SERIES_WATER_SQL),
     "load_water_targets": (jobs.load_water_targets, targets_sql.LOAD_WATER_TARGETS_SQL),

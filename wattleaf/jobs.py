@@ -359,6 +359,11 @@ def overview_water_expense(spark: SparkSession, base: str, year: int = DEFAULT_Y
     return water.overview_water_expense(water_month(spark, base), year, month)
 
 
+def night_flow_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Runs of three or more days with mostly night-time water use, per water meter (leak signal)."""
+    return water.night_flow_alerts(water_day(spark, base))
+
+
 def site_water_total_day(spark: SparkSession, base: str) -> DataFrame:
     """All water meters of a site summed per day."""
     return water.site_water_total_day(water_day(spark, base), Tables(spark, base).meters)

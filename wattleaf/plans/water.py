@@ -125,6 +125,26 @@ def overview_water_expense(month_mart: DataFrame, year: int, month: int) -> Data
                        "actual_expense", F.max("actual_expense").over(w).alias("expense"))
 
 
+def night_flow_alerts(day_mart: DataFrame, share: float = 0.6, min_nights: int = 3) -> DataFrame:
+    """Runs of consecutive days on which a water meter's night-time use is at least ``share``
+    of its daily use, lasting ``min_nights`` days or more: a leak signal.
+
+    Gaps and islands over the day mart: flagged days of a meter, numbered in
+    day order, keep a constant (day - number) within a run of consecutive
+    days. The per-meter window holds at most one row per calendar day.
+    """
+    flagged = day_mart.where((F.col("actual_unit") > 0) & F.col("nighttime").isNotNull()
+                             & (F.col("nighttime") >= F.lit(share) * F.col("actual_unit")))
+    w = Window.partitionBy("meter_id").orderBy("day")
+    runs = flagged.withColumn("_run", F.unix_date("day") - F.row_number().over(w))
+    out = runs.groupBy("meter_id", "_run").agg(
+        F.min("day").alias("start_day"), F.max("day").alias("end_day"), F.count(F.lit(1)).alias("nights"),
+        F.sum("nighttime").alias("night_units"), F.sum("actual_unit").alias("_units"))
+    return out.where(F.col("nights") >= min_nights).select(
+        "meter_id", "start_day", "end_day", "nights", "night_units",
+        (F.col("night_units") / F.col("_units")).alias("night_share"))
+
+
 def site_water_total_day(day_mart: DataFrame, meters: DataFrame) -> DataFrame:
     """All water meters of a site summed per day: the site-level water series."""
     rows = day_mart.join(meters.select("meter_id", "site_id"), "meter_id", "inner")

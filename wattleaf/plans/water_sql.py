@@ -138,6 +138,17 @@ select meter_id, year, month, actual_unit, target, daytime, nighttime, actual_ex
 from water_month_mart where year = 2024 and month = 2
 """
 
+NIGHT_FLOW_ALERTS_SQL = "with " + WATER_DAY_MART_CTE + """,
+flagged as (
+  select meter_id, day, nighttime, actual_unit,
+    date_diff('day', date '1970-01-01', day) - row_number() over (partition by meter_id order by day) as run
+  from water_day_mart
+  where actual_unit > 0 and nighttime is not null and nighttime >= 0.6 * actual_unit)
+select meter_id, min(day) as start_day, max(day) as end_day, count(*) as nights,
+  sum(nighttime) as night_units, sum(nighttime) / sum(actual_unit) as night_share
+from flagged group by meter_id, run having count(*) >= 3
+"""
+
 SITE_WATER_TOTAL_DAY_SQL = "with " + WATER_DAY_MART_CTE + """
 select r.site_id, d.day, cast(year(d.day) as integer) as year, cast(month(d.day) as integer) as month,
   count(*) as meters, sum(actual_unit) as actual_unit, sum(target) as target, sum(daytime) as daytime,
