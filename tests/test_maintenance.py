@@ -58,3 +58,19 @@ def test_incremental_refresh_equals_day_mart(spark, odd):
     out = maintenance.incremental_mart_refresh(t.meter_readings, t.meters, t.electric_targets, root, bounds)
     _same(out, expected)
     assert out.where(F.col("day").isNull()).count() == 0
+
+
+def test_ingest_rerun_leaves_tables_unchanged(spark, odd):
+    from wattleaf.plans import readings
+    t = Tables(spark, odd)
+    root = _root(spark, "ingest")
+    clean_path, quarantine_path = f"{root}/clean", f"{root}/quarantine"
+    first_clean, first_bad = readings.ingest_readings(t.meter_readings, t.meters, clean_path, quarantine_path)
+    snapshot = (sorted(spark_rows(first_clean)[1], key=repr), sorted(spark_rows(first_bad)[1], key=repr))
+    again_clean, again_bad = readings.ingest_readings(t.meter_readings, t.meters, clean_path, quarantine_path)
+    assert (sorted(spark_rows(again_clean)[1], key=repr), sorted(spark_rows(again_bad)[1], key=repr)) == snapshot
+    ids = [r[0] for r in spark_rows(again_clean.select("reading_id"))[1]]
+    assert len(ids) == len(set(ids))
+    current = readings.current_versions(t.meter_readings).count()
+    assert again_clean.count() + again_bad.count() == current
+    assert again_clean.join(again_bad, "reading_id", "inner").count() == 0
