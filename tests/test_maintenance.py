@@ -74,3 +74,13 @@ def test_ingest_rerun_leaves_tables_unchanged(spark, odd):
     current = readings.current_versions(t.meter_readings).count()
     assert again_clean.count() + again_bad.count() == current
     assert again_clean.join(again_bad, "reading_id", "inner").count() == 0
+
+
+def test_upsert_quarantine_equals_the_quarantine_definition(spark, odd):
+    from wattleaf.plans import readings
+    t = Tables(spark, odd)
+    root = _root(spark, "upsert-quarantine")
+    bounds = maintenance.monthly_bounds(t.meter_readings, 9)
+    maintenance.upsert_meter_readings(t.meter_readings, t.meters, root, bounds)
+    stored = spark.read.parquet(f"{root}/quarantine").select(*readings.READING_COLUMNS, "reason")
+    _same(stored, readings.quarantine_readings(t.meter_readings, t.meters))
