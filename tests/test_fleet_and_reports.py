@@ -107,3 +107,10 @@ def test_night_flow_runs(spark):
     meter, start, end, nights, units, share = out[0]
     assert (meter, start, end, nights) == (1, d0, d0 + dt.timedelta(days=3), 4)
     assert abs(units - 28.5) < 1e-9 and abs(share - 0.7125) < 1e-9
+
+
+def test_written_tables_are_partitioned_as_promised(spark, small):
+    mart_files = jobs.build_energy_day_mart(spark, small).inputFiles()
+    assert mart_files and all("/year=" in f and "/month=" in f for f in mart_files)
+    clean_files = jobs.ingest_meter_readings(spark, small).inputFiles()
+    assert clean_files and all("/day=" in f for f in clean_files)
