@@ -20,21 +20,25 @@ from pyspark.sql import functions as F
 
 from wattleaf.session import run_dir
 
-STATISTICS = ("words", "distinct", "word_length", "upper", "digits", "stops", "symbols", "lines", "repeats")
+STATISTICS = ("words", "distinct", "word_length", "upper", "stops", "symbols", "lines", "repeats")
 _CLASS = np.zeros(256, np.int64)
-for _name, _bytes in (("upper", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"), ("digits", b"0123456789"), ("stops", b".,;:'\""),
+for _name, _bytes in (("upper", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"), ("stops", b".,;:'\""),
                       ("lines", b"\n"), ("symbols", b"!#$%&()*+-/<=>?@[\\]^_`{|}~")):
     _CLASS[list(_bytes)] = STATISTICS.index(_name)
 
 
 def text_statistics(text: bytes) -> list[float]:
-    """Log counts of words, and square roots of the shares of kinds of characters and of repeated words."""
+    """Log counts of words, and square roots of the shares of kinds of characters and of repeated words.
+
+    Shares count some more characters and words than there are, or a few
+    words would have shares that no long text reaches.
+    """
     words = text.split()
     n, size = len(words), max(1, len(text))
     counts = np.bincount(_CLASS, np.bincount(np.frombuffer(text, np.uint8), minlength=256), len(STATISTICS))
     repeats = sum(map(operator.eq, words, words[1:]))
     return [np.log1p(n), np.log1p(len(set(words))), np.log1p(size / max(1, n)),
-            *np.sqrt(counts[3:8] / size), np.sqrt(repeats / max(1, n))]
+            *np.sqrt(counts[3:7] / (size + 200)), np.sqrt(repeats / (n + 20))]
 
 
 def document_statistics(docs: DataFrame) -> DataFrame:
