@@ -8,17 +8,19 @@ from pyspark.sql import functions as F
 from wattleaf.session import run_dir
 
 
-def _star(links: DataFrame, below: bool) -> DataFrame:
-    """Link each node's larger (or, with ``below``, smaller) neighbours to its smallest one or itself."""
-    both = links if below else links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    least = both.groupBy(F.col("u").alias("n")).agg(F.least(F.min("v"), F.min("u")).alias("w"))
-    joined = both.join(least, F.col("u") == F.col("n"))
-    if below:
-        moved = joined.select(F.col("v").alias("u"), F.col("w").alias("v")) \
-            .unionByName(least.select(F.col("n").alias("u"), F.col("w").alias("v")))
-    else:
-        moved = joined.where("v > u").select(F.col("v").alias("u"), F.col("w").alias("v"))
-    return moved.where("u > v").distinct()
+def _star(links: DataFrame) -> DataFrame:
+    """Link every node's neighbours in column v, and the node itself, to the smallest of them all."""
+    least = links.groupBy(F.col("u").alias("n")).agg(F.least(F.min("v"), F.min("u")).alias("w"))
+    return links.join(least, F.col("u") == F.col("n"))
+
+
+def _round(links: DataFrame) -> DataFrame:
+    """First move larger neighbours to the smallest node around, then smaller ones."""
+    both = links.select(F.explode(F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v")))).alias("s")) \
+        .select("s.u", "s.v")
+    larger = _star(both).where("v > u").select(F.col("v").alias("u"), F.col("w").alias("v"))
+    moved = F.array(F.struct(F.col("v").alias("u"), F.col("w").alias("v")), F.struct("u", F.col("w").alias("v")))
+    return _star(larger).select(F.explode(moved).alias("s")).select("s.u", "s.v").where("u > v").distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -33,7 +35,7 @@ def components(links: DataFrame) -> DataFrame:
     state = None
     while True:
         folder = run_dir(spark, "components")
-        _star(_star(stars, below=False), below=True).write.parquet(folder)
+        _round(stars).write.parquet(folder)
         stars = spark.read.schema("u long, v long").parquet(folder)
         new = tuple(stars.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
         if new == state:

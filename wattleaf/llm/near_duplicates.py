@@ -16,7 +16,7 @@ group of near copies needs about as many comparisons as it has members.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import cache
 
@@ -187,55 +187,60 @@ def _groups(packed: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"group": np.repeat(group.view(np.int64), sizes), "set_hash": owner[at]})
 
 
-def _possible(sizes: np.ndarray, bitmaps: list[np.ndarray], part: np.ndarray, strip: int = 256) -> Iterator[tuple]:
-    """Pairs of one group that lie in different components and that sizes and bitmaps allow: i, j, distance."""
-    words = min(map(len, bitmaps))
-    bits = np.stack([fold(bitmap, words) for bitmap in bitmaps])
-    for low in range(0, len(sizes), strip):
-        rows = slice(low, low + strip)
-        apart = np.zeros((len(sizes[rows]), len(sizes)), np.int64)
-        for word in range(words):
-            apart += np.bitwise_count(bits[rows, word, None] ^ bits[None, :, word])
-        total = sizes[rows, None] + sizes[None, :]
-        top = (1 - SIMILARITY) / (1 + SIMILARITY)
-        near = (apart * top.denominator <= total * top.numerator) & (part[rows, None] != part[None, :]) \
-            & (np.abs(sizes[rows, None] - sizes[None, :]) * top.denominator <= total * top.numerator)
-        i, j = np.nonzero(near)
-        keep = i + low < j
-        yield i[keep] + low, j[keep], apart[i[keep], j[keep]]
-
-
-def _pairs(every: bool):
-    """Pairs of sets to compare exactly: a, b.
-
-    Without ``every``, only so many that they connect all sets that may be connected, likely ones first.
-    """
+class Group:
+    """Sets that share an index entry, with what tells cheaply which of them can be similar."""
+
+    def __init__(self, sizes: np.ndarray, bitmaps: list[np.ndarray], part: np.ndarray) -> None:
+        words = min(map(len, bitmaps))
+        self.bits = np.stack([fold(bitmap, words) for bitmap in bitmaps])
+        self.sizes, self.part = sizes, part
+
+    def possible(self, one: int, others: np.ndarray) -> np.ndarray:
+        """Those of ``others`` that may be similar to ``one`` and lie in another component."""
+        share = (1 - SIMILARITY) / (1 + SIMILARITY)
+        most = (self.sizes[others] + self.sizes[one]) * share.numerator
+        others, most = (x[(np.abs(self.sizes[others] - self.sizes[one]) * share.denominator <= most)
+                          & (self.part[others] != self.part[one])] for x in (others, most))
+        apart = np.bitwise_count(self.bits[others] ^ self.bits[one]).sum(axis=1, dtype=np.int64)
+        return others[apart * share.denominator <= most]
+
+    def tree(self) -> Iterator[tuple[int, np.ndarray]]:
+        """Pairs that connect all sets which chains of possible pairs connect."""
+        left, queue = np.arange(len(self.sizes)), []
+        while len(left):
+            if not queue:
+                queue, left = [int(left[0])], left[1:]
+            one = queue.pop()
+            near = self.possible(one, left)
+            if len(near):
+                yield one, near
+                queue += near.tolist()
+                left = np.setdiff1d(left, near, assume_unique=True)
+
+    def every(self) -> Iterator[tuple[int, np.ndarray]]:
+        """All possible pairs."""
+        for one in range(len(self.sizes) - 1):
+            near = self.possible(one, np.arange(one + 1, len(self.sizes)))
+            if len(near):
+                yield one, near
+
+
+def _pairs(every: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Pairs of sets to compare exactly: a, b. Without ``every``, only those of the groups' trees."""
     def run(members: pd.DataFrame) -> pd.DataFrame:
-        members = members.sort_values("group", kind="stable")
+        members = members.sort_values(["group", "set_hash"])
         names, sizes, part = (members[c].to_numpy() for c in ("set_hash", "n", "component"))
         bitmaps = [np.frombuffer(bitmap, np.uint64) for bitmap in members["bitmap"]]
         starts = np.flatnonzero(np.diff(members["group"].to_numpy(), prepend=members["group"].iloc[0] - 1))
-        found = []
+        found = [np.empty((0, 2), np.int64)]
         for low, high in zip(starts, np.append(starts[1:], len(members)), strict=True):
             if (part[low:high] == part[low]).all():
                 continue
-            root = {}
-
-            def top(x: int) -> int:
-                while x in root:
-                    x = root[x]
-                return x
-
-            for i, j, apart in _possible(sizes[low:high], bitmaps[low:high], part[low:high]):
-                for at in range(len(i)) if every else np.argsort(apart, kind="stable"):
-                    a, b = int(i[at]) + low, int(j[at]) + low
-                    if not every:
-                        x, y = top(a), top(b)
-                        if x == y:
-                            continue
-                        root[x] = y
-                    found.append((min(names[a], names[b]), max(names[a], names[b])))
-        return pd.DataFrame(found, columns=["a", "b"]).drop_duplicates()
+            group = Group(sizes[low:high], bitmaps[low:high], part[low:high])
+            for one, near in group.every() if every else group.tree():
+                found.append(np.stack([np.full(len(near), names[low + one]), names[low + near]], axis=1))
+        pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
+        return pd.DataFrame(pairs, columns=["a", "b"])
 
     return run
 
