@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,6 +62,24 @@ def repeated_within(units: np.ndarray, anchors: np.ndarray, stretch: int) -> np.
     return np.searchsorted(hashes, anchors, "right") - np.searchsorted(hashes, anchors) > 1
 
 
+def shorten(anchors: np.ndarray, parts: int) -> np.ndarray:
+    """Anchors whose quotient by ``parts`` has 40 bits: few enough to send, and hardly any fall together."""
+    parts = np.uint64(parts)
+    return anchors // parts % np.uint64(1 << 40) * parts + anchors % parts
+
+
+def to_bytes(anchors: np.ndarray, parts: int) -> bytes:
+    """Short anchors of one part, five bytes each."""
+    return np.ascontiguousarray((anchors // np.uint64(parts)).view(np.uint8).reshape(-1, 8)[:, :5]).tobytes()
+
+
+def from_bytes(data: bytes, part: int, parts: int) -> np.ndarray:
+    """Undo ``to_bytes``."""
+    wide = np.zeros((len(data) // 5, 8), np.uint8)
+    wide[:, :5] = np.frombuffer(data, np.uint8).reshape(-1, 5)
+    return wide.view(np.uint64)[:, 0] * np.uint64(parts) + np.uint64(part)
+
+
 def _deal(names: list[int], keys: list[np.ndarray], parts: int) -> pd.DataFrame:
     """Keys in one row for each part they belong to, with the texts that have them."""
     owner, key = np.repeat(np.arange(len(names)), [len(own) for own in keys]), np.concatenate(keys)
@@ -71,26 +90,66 @@ def _deal(names: list[int], keys: list[np.ndarray], parts: int) -> pd.DataFrame:
     for number in np.flatnonzero(np.diff(cuts)):
         own = order[cuts[number]:cuts[number + 1]]
         which, times = np.unique(owner[own], return_counts=True)
-        rows.append((number, key[own].tobytes(), named[which].tobytes(), times.tobytes()))
+        rows.append((number, to_bytes(key[own], parts), named[which].tobytes(), times.tobytes()))
     return pd.DataFrame(rows, columns=["part", "anchors", "texts", "times"])
 
 
-def _repeated(packed: pd.DataFrame) -> pd.DataFrame:
+def _joined(column: pd.Series, kind: str) -> np.ndarray:
+    return np.concatenate([np.frombuffer(piece, kind) for piece in column])
+
+
+def _split_by(name: np.ndarray) -> list[np.ndarray]:
+    """Positions of equal names, in order."""
+    order = np.argsort(name, kind="stable")
+    return np.split(order, np.flatnonzero(np.diff(name[order])) + 1) if len(order) else []
+
+
+def _repeated(parts: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """Of one part, each text's anchors that occur more than once."""
-    join = lambda column, kind: np.concatenate([np.frombuffer(piece, kind) for piece in packed[column]])
-    anchor, owner = join("anchors", np.uint64), np.repeat(join("texts", np.int64), join("times", np.int64))
-    order = np.argsort(anchor, kind="stable")
-    same = anchor[order][1:] == anchor[order][:-1]
-    found = order[np.concatenate([same, [False]]) | np.concatenate([[False], same])]
-    found = found[np.argsort(owner[found], kind="stable")]
-    cuts = np.flatnonzero(np.diff(owner[found])) + 1
-    groups = np.split(found, cuts) if len(found) else []
-    return pd.DataFrame({"name": [owner[own[0]] for own in groups], "anchors": [anchor[own].tobytes() for own in groups]})
+    def run(packed: pd.DataFrame) -> pd.DataFrame:
+        part = int(packed["part"].iloc[0])
+        anchor = np.concatenate([from_bytes(piece, part, parts) for piece in packed["anchors"]])
+        owner = np.repeat(_joined(packed["texts"], "i8"), _joined(packed["times"], "i8"))
+        order = np.argsort(anchor, kind="stable")
+        same = anchor[order][1:] == anchor[order][:-1]
+        found = order[np.concatenate([same, [False]]) | np.concatenate([[False], same])]
+        anchor, owner = anchor[found], owner[found]
+        groups = _split_by(owner)
+        return pd.DataFrame({"name": [owner[own[0]] for own in groups], "part": part,
+                             "anchors": [to_bytes(anchor[own], parts) for own in groups]})
+
+    return run
+
+
+def _pack_segments(rows: list[tuple]) -> pd.DataFrame:
+    """One row for each part, with all its segments compressed together."""
+    part = np.array([row[0] for row in rows], np.int64)
+    packed = []
+    for own in _split_by(part):
+        name, start, fact, units = zip(*(rows[i][1:] for i in own), strict=True)
+        whole = b"".join([np.array([*map(len, units)], np.int64).tobytes(), np.array(name, np.int64).tobytes(),
+                          np.array(start, np.int64).tobytes(), np.array(fact, np.int64).tobytes(), *units])
+        packed.append((part[own[0]], len(own), zstandard.ZstdCompressor(level=1).compress(whole)))
+    return pd.DataFrame(packed, columns=["part", "n", "data"])
+
+
+def _unpack_segments(packed: pd.DataFrame, kind: str) -> Segments:
+    heads, units = [], []
+    for n, data in zip(packed["n"], packed["data"], strict=True):
+        whole = zstandard.ZstdDecompressor().decompress(data)
+        heads.append(np.frombuffer(whole, np.int64, 4 * n).reshape(4, n))
+        ends = (32 * n + np.cumsum(heads[-1][0])).tolist()
+        units += [whole[low:high] for low, high in zip([32 * n, *ends], ends, strict=False)]
+    segment, distinct = pd.factorize(np.array(units, object))
+    _, name, start, fact = np.concatenate(heads, axis=1)
+    size = np.dtype(kind).itemsize
+    return Segments(np.frombuffer(b"".join(distinct), kind), np.array([len(own) // size for own in distinct]),
+                    segment, name, start, fact)
 
 
 def repeats(texts: DataFrame, facts: DataFrame, units: Units, kind: str, window: int, stretch: int, parts: int,
             find: Callable[[Segments], Iterator[tuple[np.ndarray, np.ndarray]]], within: bool = False) -> DataFrame:
-    """Windows of texts that ``find`` reports: name, starts (64-bit first units of windows).
+    """Windows of texts that ``find`` reports: name, runs (pairs of a first window and a number of windows).
 
     ``texts`` has name and text (binary), ``facts`` a row per name with a number
     ``fact`` that ``find`` needs. ``units`` turns a text into numbers, and ``kind`` is the numpy type
@@ -106,6 +165,7 @@ def repeats(texts: DataFrame, facts: DataFrame, units: Units, kind: str, window:
                 own = anchored_runs(found, window, stretch)[0]
                 if within and len(own):
                     own = np.repeat(own, 1 + repeated_within(found, own, stretch))
+                own = shorten(own, parts)
                 if len(own):
                     names.append(name)
                     keys.append(own)
@@ -126,41 +186,38 @@ def repeats(texts: DataFrame, facts: DataFrame, units: Units, kind: str, window:
                 last, found = name, units(bytes(text))
                 own = found.astype(kind)
                 anchor, start, count = anchored_runs(found, window, stretch)
-                chosen = np.isin(anchor, np.concatenate([np.frombuffer(part, np.uint64) for part in wanted]))
+                anchor = shorten(anchor, parts)
+                chosen = np.isin(anchor, np.concatenate([from_bytes(piece["anchors"], piece["part"], parts) for piece in wanted]))
                 rows += [(int(a % np.uint64(parts)), name, s, fact, own[s:s + n + window - 1].tobytes())
                          for a, s, n in zip(anchor[chosen], start[chosen].tolist(), count[chosen].tolist(), strict=True)]
-            yield pd.DataFrame(rows, columns=["part", "name", "start", "fact", "units"])
+            yield _pack_segments(rows)
 
-    def shard(rows: pd.DataFrame) -> pd.DataFrame:
-        segment, distinct = pd.factorize(rows["units"])
-        size = np.dtype(kind).itemsize
-        segments = Segments(np.frombuffer(b"".join(distinct), kind), np.array([len(own) // size for own in distinct]),
-                            segment, rows["name"].to_numpy(), rows["start"].to_numpy(), rows["fact"].to_numpy())
+    def shard(packed: pd.DataFrame) -> pd.DataFrame:
+        segments = _unpack_segments(packed, kind)
         found = [(segments.text[own], segments.start[own] + offset) for own, offset in find(segments)]
-        if not found:
-            return pd.DataFrame({"name": [], "starts": []})
-        name, start = (np.concatenate(part) for part in zip(*found, strict=True))
-        order = np.argsort(name, kind="stable")
-        cuts = np.flatnonzero(np.diff(name[order])) + 1
-        groups = np.split(order, cuts) if len(order) else []
-        return pd.DataFrame({"name": [name[own[0]] for own in groups],
-                             "starts": [start[own].astype(np.int64).tobytes() for own in groups]})
+        name, start = (np.concatenate(column) for column in zip(*found, strict=True))
+        order = np.lexsort((start, name))
+        name, start = name[order], start[order]
+        first = np.flatnonzero(np.concatenate([[True], (name[1:] != name[:-1]) | (start[1:] != start[:-1] + 1)])[:len(name)])
+        runs = np.stack([start[first], np.diff(np.append(first, len(name)))], axis=1).astype(np.int32)
+        groups = _split_by(name[first])
+        return pd.DataFrame({"name": [name[first[own[0]]] for own in groups], "runs": [runs[own].tobytes() for own in groups]})
 
     wanted = (texts.mapInPandas(anchors, "part long, anchors binary, texts binary, times binary")
-              .groupBy("part").applyInPandas(_repeated, "name long, anchors binary")
-              .groupBy("name").agg(F.collect_list("anchors").alias("wanted"))
+              .groupBy("part").applyInPandas(_repeated(parts), "name long, part long, anchors binary")
+              .groupBy("name").agg(F.collect_list(F.struct("anchors", "part")).alias("wanted"))
               .join(facts.select("name", "fact"), "name").withColumnRenamed("name", "other"))
     return (texts.join(wanted, F.col("name") == F.col("other")).select("name", "text", "wanted", "fact")
-            .mapInPandas(cut, "part long, name long, start long, fact long, units binary")
-            .groupBy("part").applyInPandas(shard, "name long, starts binary")
-            .groupBy("name").agg(F.collect_list("starts").alias("starts")))
+            .mapInPandas(cut, "part long, n long, data binary")
+            .groupBy("part").applyInPandas(shard, "name long, runs binary")
+            .groupBy("name").agg(F.collect_list("runs").alias("runs")))
 
 
-def covered(starts: list[bytes], n: int, window: int) -> np.ndarray:
+def covered(runs: list[bytes], n: int, window: int) -> np.ndarray:
     """Which of a text's ``n`` units lie in one of the windows."""
     edge = np.zeros(n + 1, np.int64)
-    for part in starts:
-        own = np.frombuffer(part, np.int64)
-        np.add.at(edge, own, 1)
-        np.add.at(edge, own + window, -1)
+    for part in runs:
+        first, count = np.frombuffer(part, np.int32).reshape(-1, 2).T
+        np.add.at(edge, first, 1)
+        np.add.at(edge, first + count + window - 1, -1)
     return np.cumsum(edge[:n]) > 0
