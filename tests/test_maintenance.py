@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import spark_rows
@@ -82,5 +83,66 @@ def test_upsert_quarantine_equals_the_quarantine_definition(spark, odd):
     root = _root(spark, "upsert-quarantine")
     bounds = maintenance.monthly_bounds(t.meter_readings, 9)
     maintenance.upsert_meter_readings(t.meter_readings, t.meters, root, bounds)
-    stored = spark.read.parquet(f"{root}/quarantine").select(*readings.READING_COLUMNS, "reason")
+    stored = maintenance.read_quarantine(spark, root)
     _same(stored, readings.quarantine_readings(t.meter_readings, t.meters))
+
+
+class Stopped(Exception):
+    """Stands for a run that ends in the middle."""
+
+
+def _stops(monkeypatch, module, name, after):
+    """Let the n-th call of a function fail, for n = ``after``, before it does anything."""
+    real, calls = getattr(module, name), []
+
+    def wrapped(*args, **kwargs):
+        calls.append(1)
+        if len(calls) == after:
+            raise Stopped
+        return real(*args, **kwargs)
+
+    monkeypatch.setattr(module, name, wrapped)
+
+
+@pytest.mark.parametrize("step, after", [("write_parquet", 5), ("publish_partitions", 4), ("commit", 2)])
+def test_upsert_survives_a_stop_at_each_step(spark, odd, monkeypatch, step, after):
+    t = Tables(spark, odd)
+    bounds = maintenance.monthly_bounds(t.meter_readings, 14)
+    root = _root(spark, "stopped")
+    with monkeypatch.context() as patched:
+        _stops(patched, maintenance, step, after)
+        with pytest.raises(Stopped):
+            maintenance.upsert_meter_readings(t.meter_readings, t.meters, root, bounds)
+    _same(maintenance.upsert_meter_readings(t.meter_readings, t.meters, root, bounds), jobs.clean(spark, odd))
+
+
+def test_refresh_survives_a_stop_before_the_mart_is_live(spark, odd, monkeypatch):
+    t = Tables(spark, odd)
+    bounds = maintenance.monthly_bounds(t.meter_readings, 18)
+    root = _root(spark, "stopped-mart")
+    refresh = lambda: maintenance.incremental_mart_refresh(t.meter_readings, t.meters, t.electric_targets, root, bounds)
+    with monkeypatch.context() as patched:
+        _stops(patched, maintenance, "publish_partitions", 5)
+        with pytest.raises(Stopped):
+            refresh()
+    _same(refresh(), jobs.day_mart(spark, odd))
+
+
+def test_refresh_takes_in_targets_added_between_and_after_batches(spark, odd):
+    t = Tables(spark, odd)
+    bounds = maintenance.monthly_bounds(t.meter_readings, 14)
+    root = _root(spark, "late-targets")
+    part = F.pmod(F.hash("meter_id", "ts"), F.lit(3))
+    few, more = t.electric_targets.where(part == 0), t.electric_targets.where(part < 2)
+    maintenance.incremental_mart_refresh(t.meter_readings, t.meters, few, root, bounds, max_batches=1)
+    maintenance.incremental_mart_refresh(t.meter_readings, t.meters, more, root, bounds)
+    out = maintenance.incremental_mart_refresh(t.meter_readings, t.meters, t.electric_targets, root, bounds)
+    _same(out, jobs.day_mart(spark, odd))
+
+
+def test_batch_bounds_reach_the_scan(spark, small):
+    rows = maintenance.batch_rows(Tables(spark, small).meter_readings, 1_700_000_000_000_000, 1_710_000_000_000_000)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "GreaterThan(received_at" in plan and "LessThanOrEqual(received_at" in plan

@@ -79,19 +79,6 @@ def test_gap_sessions_match_brute_force(spark):
     assert norm(sorted(want)) == norm(got)
 
 
-def test_rank_desc_matches_window_rank_with_hot_group_and_ties(spark):
-    from wattleaf.operators.ranking import rank_desc
-    rng = random.Random(13)
-    rows = [(1 if rng.random() < 0.6 else rng.randrange(2, 6), rng.choice([1, 2]), float(rng.randrange(40)))
-            for _ in range(3000)]
-    df = spark.createDataFrame(rows, "site long, month int, total double").withColumn(
-        "row", F.monotonically_increasing_id())
-    got = rank_desc(df, ["site", "month"], "total", partitions=7).select("row", "rank")
-    w = Window.partitionBy("site", "month").orderBy(F.col("total").desc())
-    want = df.withColumn("rank", F.rank().over(w)).select("row", "rank")
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
-
-
 def test_counter_increments_match_brute_force(spark):
     from wattleaf.operators import counter_increments
     rng = random.Random(17)

@@ -198,3 +198,60 @@ def test_rewrite_deduped_targets_keeps_a_backup(spark):
     backup = targets.rewrite_deduped_targets(spark, path)
     assert spark.read.parquet(path).count() == 3
     assert spark.read.parquet(backup).count() == 5
+
+
+def test_load_keeps_stored_targets_and_finishes_a_stopped_append(spark, meters, monkeypatch):
+    from wattleaf.operators import tables
+    root = f"{shared_dir(spark)}/tests/load-stored-{uuid.uuid4().hex}"
+    paths = [f"{root}/{n}" for n in ("targets", "log", "rejects", "ledger")]
+    stored = [(9, dt.datetime(2023, 1, 5, 17, tzinfo=UTC), 11.0, 13.0)]
+    spark.createDataFrame(stored, ELECTRIC_TARGETS).write.parquet(paths[0])
+    reqs = _requests(spark, [(1, json.dumps([{"5/1/2024-DB2": "240"}, {"5/1/2024-DB9": "1"}]))])
+    with monkeypatch.context() as patched:
+        real, moved = tables._rename, []
+
+        def stop(session, source, target):
+            if moved:
+                raise OSError("made up: the run stops here")
+            moved.append(source)
+            real(session, source, target)
+
+        patched.setattr(tables, "_rename", stop)
+        with pytest.raises(OSError):
+            targets.load_electric_targets(reqs, meters, *paths)
+    assert targets.load_electric_targets(reqs, meters, *paths).count() == 0  # finished, not repeated
+    assert sorted(r.meter_id for r in spark.read.parquet(paths[0]).collect()) == [1, 9]
+    assert spark.read.parquet(paths[2]).count() == 1 and spark.read.parquet(paths[3]).count() == 1
+
+
+def test_load_with_nothing_accepted_returns_no_rows(spark, meters):
+    root = f"{shared_dir(spark)}/tests/load-none-{uuid.uuid4().hex}"
+    paths = [f"{root}/{n}" for n in ("targets", "log", "rejects", "ledger")]
+    assert targets.load_electric_targets(_requests(spark, [(1, "[]")]), meters, *paths).count() == 0
+    assert targets.load_electric_targets(_requests(spark, [(1, "no array")]), meters, *paths).count() == 0
+
+
+def test_bodies_that_are_no_array_of_objects_are_rejected(spark, meters):
+    bodies = ['[{"5/1/2024-DB2": "1"}, null]', '[{"5/1/2024-DB2": "1"}] x', ' [{"5/1/2024-DB2": "1"}]\n']
+    out = targets.parse_target_requests(_requests(spark, [(1, b) for b in bodies]), meters).collect()
+    assert sorted(r.reason or "" for r in out) == ["", "bad_body", "bad_body"]
+
+
+def test_recover_table_after_a_stop_between_the_moves(spark, monkeypatch):
+    from wattleaf.operators import tables
+    path = f"{shared_dir(spark)}/tests/recover-{uuid.uuid4().hex}/table"
+    spark.range(5).write.parquet(path)
+    real, moved = tables._rename, []
+
+    def stop(session, source, target):
+        if moved:
+            raise OSError("made up: the run stops here")
+        moved.append(source)
+        real(session, source, target)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(tables, "_rename", stop)
+        with pytest.raises(OSError):
+            tables.replace_table(spark, spark.read.parquet(path).where("id < 2"), path)
+    tables.recover_table(spark, path)
+    assert spark.read.parquet(path).count() == 2

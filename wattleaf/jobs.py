@@ -11,13 +11,15 @@ Period reports take ``year`` and ``month`` (or a request date) parameters.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from wattleaf.functions.calendar import parse_request_date
 from wattleaf.plans import devices, energy, fleet, maintenance, readings, registry, reports, targets, water
 from wattleaf.session import run_dir
 from wattleaf.sources.sinks import write_parquet
-from wattleaf.sources.tables import Tables
+from wattleaf.sources.tables import ELECTRIC_TARGETS, WATER_TARGETS, Tables
 
 DEFAULT_YEAR = 2024
 DEFAULT_MONTH = 2
@@ -383,9 +385,10 @@ def parse_target_requests(spark: SparkSession, base: str, zone: str = "UTC") ->
 
 
 def load_electric_targets(spark: SparkSession, base: str, zone: str = "UTC") -> DataFrame:
-    """Load every target request into a target table of this run; return the appended rows."""
+    """Load every target request into this run's copy of the stored targets; return the appended rows."""
     t = Tables(spark, base)
     folder = run_dir(spark, "load_electric_targets")
+    write_parquet(t.electric_targets, f"{folder}/electric_targets")
     return targets.load_electric_targets(t.target_requests, t.meters, f"{folder}/electric_targets",
                                          f"{folder}/load_log", f"{folder}/rejects", f"{folder}/ledger", zone)
 
@@ -404,9 +407,15 @@ def load_water_targets(spark: SparkSession, base: str) -> DataFrame:
 
 
 def delete_targets(spark: SparkSession, base: str) -> DataFrame:
-    """Target rows left after applying every valid delete request."""
+    """Apply every delete request to this run's copies of the target tables; return the rows left in them."""
     t = Tables(spark, base)
-    return targets.targets_after_deletes(t.electric_targets, t.water_targets, t.target_deletes, t.meters)
+    folder = run_dir(spark, "delete_targets")
+    electric, water_path = f"{folder}/electric_targets", f"{folder}/water_targets"
+    write_parquet(t.electric_targets, electric)
+    write_parquet(t.water_targets, water_path)
+    targets.apply_target_deletes(spark, t.target_deletes, t.meters, electric, water_path, f"{folder}/invalid_requests")
+    return targets.all_targets(spark.read.schema(ELECTRIC_TARGETS).parquet(electric),
+                               spark.read.schema(WATER_TARGETS).parquet(water_path))
 
 
 def delete_preview_by_prefix(spark: SparkSession, base: str) -> DataFrame:
@@ -426,8 +435,11 @@ def planning_water_targets(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dedupe_targets(spark: SparkSession, base: str) -> DataFrame:
-    """Stored electric targets without exact repeats."""
-    return targets.dedupe_targets(Tables(spark, base).electric_targets)
+    """Rewrite this run's copy of the electric targets without exact repeats; return it."""
+    path = f"{run_dir(spark, 'dedupe_targets')}/electric_targets"
+    write_parquet(Tables(spark, base).electric_targets, path)
+    targets.rewrite_deduped_targets(spark, path)
+    return spark.read.schema(ELECTRIC_TARGETS).parquet(path)
 
 
 def target_split_check(spark: SparkSession, base: str) -> DataFrame:
@@ -448,9 +460,9 @@ def device_notifications_feed(spark: SparkSession, base: str) -> DataFrame:
     from wattleaf.sources.tables import DEVICE_NOTIFICATIONS
     try:
         t = Tables(spark, base).device_notifications
-        t.schema  # resolves the path now, so a missing table is caught here
+        t.count()  # reads the footers of all files, so a missing or damaged one is found here
         return devices.notification_feed(t)
-    except Exception:
+    except (PySparkException, Py4JJavaError):
         empty = spark.createDataFrame([], DEVICE_NOTIFICATIONS).select(*NOTIFICATION_COLUMNS)
         return devices.notification_feed(empty)
 

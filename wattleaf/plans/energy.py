@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from wattleaf.functions.calendar import month_int, utc_day, utc_hour, year_int, days_in_month
 from wattleaf.functions.codes import board, norm_lower
 from wattleaf.functions.tariff import (DEFAULT_TARIFF, ONPEAK_FIRST_HOUR, ONPEAK_LAST_HOUR, Tariff)
-from wattleaf.operators.ranking import rank_desc
 from wattleaf.operators.running import global_running_sum, running_sum
 
 DAY_MART_COLUMNS = [
@@ -264,17 +263,15 @@ def offpeak_share_month(month_mart: DataFrame) -> DataFrame:
 def meter_rank_within_site(month_mart: DataFrame, meters: DataFrame) -> DataFrame:
     """Rank electric meters within their site by monthly total, with their share of the site.
 
-    The rank is computed without sorting a whole site-month in one task
-    (``rank_desc``); the site total is an aggregate joined back by site-month.
+    A site has a handful of electric meters, so a window over one site-month is small.
     """
     rows = (month_mart.where(F.col("total").isNotNull())
-            .join(meters.select("meter_id", "site_id"), "meter_id", "inner")
-            .select("site_id", "meter_id", "year", "month", "total"))
-    ranked = rank_desc(rows, ["site_id", "year", "month"], "total")
-    sums = rows.groupBy("site_id", "year", "month").agg(F.sum("total").alias("_site_total"))
-    return ranked.join(sums, ["site_id", "year", "month"]).select(
-        "site_id", "meter_id", "year", "month", "total", "rank",
-        F.when(F.col("_site_total") != 0, F.col("total") / F.col("_site_total")).alias("share"))
+            .join(meters.select("meter_id", "site_id"), "meter_id", "inner"))
+    site = Window.partitionBy("site_id", "year", "month")
+    whole = F.sum("total").over(site)
+    return rows.select("site_id", "meter_id", "year", "month", "total",
+                       F.rank().over(site.orderBy(F.col("total").desc())).cast("int").alias("rank"),
+                       F.when(whole != 0, F.col("total") / whole).alias("share"))
 
 
 def top_consumers_month(month_mart: DataFrame, k: int = 10, spread: int = 64) -> DataFrame:

@@ -16,9 +16,12 @@ Per batch, only the partitions touched by the batch are recomputed: months of
 the clean and quarantine tables (from the batch and the older versions of its
 readings, found through the id-block partitions of the log), then the touched
 meter-months of the day mart (from those clean months only). Each is written
-to a staging folder and swapped in partition by partition (see
-``swap_partitions``). The result after all batches equals the one-shot jobs
-over the whole input.
+as a new version of its partitions, which one record then makes live (see
+``publish_partitions``): a stop at any moment leaves the old partitions live.
+The result after all batches equals the one-shot jobs over the whole input.
+
+Targets have no arrival time. The mart keeps a fingerprint of the targets of each
+meter-month, and treats months whose fingerprint changed as touched.
 """
 
 from __future__ import annotations
@@ -26,12 +29,11 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from wattleaf.functions.calendar import month_int, utc_day, year_int
-from wattleaf.operators.tables import path_exists, read_partitions, swap_partitions
+from wattleaf.operators.tables import path_exists, publish_partitions, read_live
 from wattleaf.plans.energy import DAY_MART_COLUMNS, energy_day_mart
 from wattleaf.plans.readings import READING_COLUMNS, _with_reason, current_versions
 from wattleaf.functions.codes import norm_upper
@@ -81,8 +83,10 @@ def committed(spark: SparkSession, root: str) -> list[int]:
 
 
 def batch_rows(readings: DataFrame, lo: int, hi: int) -> DataFrame:
-    received = F.unix_micros("received_at")
-    return readings.where((received > F.lit(lo)) & (received <= F.lit(hi))).select(*READING_COLUMNS)
+    """Readings received after ``lo`` and up to ``hi``, by literals that the scan can use to skip data."""
+    rows = readings.where(F.col("received_at") <= F.timestamp_micros(F.lit(hi)))
+    return (rows if lo == _MIN else rows.where(F.col("received_at") > F.timestamp_micros(F.lit(lo)))).select(
+        *READING_COLUMNS)
 
 
 def write_batch(rows: DataFrame, root: str, hi: int, block: int = ID_BLOCK) -> None:
@@ -122,7 +126,7 @@ def _month_partitions(months: list[tuple[int, int]]) -> list[str]:
 def merge_batch_into_clean(spark: SparkSession, batch: DataFrame, meters: DataFrame, root: str,
                            earlier: list[int], keep_touched: bool = False,
                            with_quarantine: bool = True) -> DataFrame | None:
-    """Recompute the clean and quarantine rows of every month the batch touches and swap them in.
+    """Recompute the clean and quarantine rows of every month the batch touches and publish them.
 
     Both tables are partitioned by UTC year and month of ts (quarantined rows
     without ts go to year 0, month 0) and sorted by meter and ts inside, so a
@@ -142,8 +146,7 @@ def merge_batch_into_clean(spark: SparkSession, batch: DataFrame, meters: DataFr
                          .select("year", "month").distinct().collect()})
         judged = _with_reason(current_versions(versions), meters).select("*", *ym).persist()
         ids = versions.select("reading_id").distinct()
-        token = uuid.uuid4().hex
-        staging, backup = f"{root}/_staging/{token}", f"{root}/_replaced/{token}"
+        version = uuid.uuid4().hex
         parts = _month_partitions(months)
         tables = [("clean", F.col("reason").isNull(), CLEAN_DDL)]
         if with_quarantine:
@@ -156,11 +159,11 @@ def merge_batch_into_clean(spark: SparkSession, batch: DataFrame, meters: DataFr
             else:
                 fresh = fresh.select(*READING_COLUMNS, "reason", "year", "month")
             live = f"{root}/{table}"
-            old = (read_partitions(spark, live, parts, ddl)
+            old = (read_live(spark, live, ddl, parts)
                    .join(ids, "reading_id", "left_anti").select(*fresh.columns))
-            merged = fresh.unionByName(old).sortWithinPartitions("year", "month", "meter_id", "ts")
-            write_parquet(merged, f"{staging}/{table}", partition_by=["year", "month"])
-            swap_partitions(spark, f"{staging}/{table}", live, parts, f"{backup}/{table}")
+            write_parquet(fresh.unionByName(old), f"{live}/version={version}", partition_by=["year", "month"],
+                          sort_by=["meter_id", "ts"])
+            publish_partitions(spark, live, version, parts)
         return touched
     finally:
         versions.unpersist()
@@ -195,57 +198,85 @@ def upsert_meter_readings(readings: DataFrame, meters: DataFrame, root: str,
 
 
 def read_clean(spark: SparkSession, root: str) -> DataFrame:
-    if not path_exists(spark, f"{root}/clean"):
-        return spark.createDataFrame([], METER_READINGS).select(*READING_COLUMNS)
-    return spark.read.parquet(f"{root}/clean").select(*READING_COLUMNS)
+    """The merged clean readings under ``root``."""
+    return read_live(spark, f"{root}/clean", CLEAN_DDL).select(*READING_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """The merged quarantined readings under ``root``, with their reason."""
+    return read_live(spark, f"{root}/quarantine", QUARANTINE_DDL).select(*READING_COLUMNS, "reason")
 
 
 # ---------------------------------------------------------------- incremental day mart
 
-def refresh_day_mart(spark: SparkSession, batch: DataFrame, new_targets: DataFrame | None, meters: DataFrame,
-                     targets: DataFrame, root: str, earlier: list[int]) -> None:
-    """Merge a batch into the clean table, then recompute the touched day-mart meter-months.
+MARKS_DDL = "meter_id long, n long, digest decimal(38,0), year int, month int"
+
+
+def _months(ts: str = "ts") -> list[Column]:
+    return [year_int(utc_day(ts)).alias("year"), month_int(utc_day(ts)).alias("month")]
+
+
+def target_marks(targets: DataFrame) -> DataFrame:
+    """A fingerprint of the targets of each meter-month."""
+    row = F.xxhash64("ts", F.coalesce("onpeak_target", F.lit(-1.0)), F.coalesce("offpeak_target", F.lit(-1.0)))
+    return targets.where("ts is not null and meter_id is not null").groupBy("meter_id", *_months()).agg(
+        F.count("*").alias("n"), F.sum(row.cast("decimal(38,0)")).alias("digest"))
+
+
+def changed_months(marks: DataFrame, known: DataFrame) -> DataFrame:
+    """Meter-months whose targets are not as they were: meter_id, year, month."""
+    keys = ["meter_id", "year", "month"]
+    old = known.select(*keys, F.col("n").alias("old_n"), F.col("digest").alias("old_digest"))
+    return (marks.join(old, keys, "full")
+            .where(~(F.col("n").eqNullSafe(F.col("old_n")) & F.col("digest").eqNullSafe(F.col("old_digest"))))
+            .select(*keys))
+
+
+def refresh_day_mart(spark: SparkSession, batch: DataFrame | None, meters: DataFrame, targets: DataFrame, root: str,
+                     earlier: list[int]) -> None:
+    """Merge a batch, if any, into the clean table, then recompute the touched day-mart meter-months.
 
     The clean table under ``root`` is kept by ``merge_batch_into_clean``
     (partitioned by month of ts). The meter-months touched by any version of
-    the batch's readings, or by newly stored targets, are recomputed from the
-    clean partitions of those months only and swapped into the mart.
+    the batch's readings, or whose targets have changed since the last refresh, are
+    recomputed from the clean partitions of those months only.
     """
-    touched = merge_batch_into_clean(spark, batch, meters, root, earlier, keep_touched=True, with_quarantine=False)
+    touched = None if batch is None else merge_batch_into_clean(
+        spark, batch, meters, root, earlier, keep_touched=True, with_quarantine=False)
+    marks = target_marks(targets).persist()
+    keys = changed_months(marks, read_live(spark, f"{root}/target_marks", MARKS_DDL))
+    if touched is not None:
+        keys = keys.unionByName(touched.where(F.col("year") > 0)).distinct()
+    keys = keys.persist()
     try:
-        month_of = [year_int(utc_day("ts")).alias("year"), month_int(utc_day("ts")).alias("month")]
-        keys = touched.where(F.col("year") > 0)
-        if new_targets is not None:
-            keys = keys.unionByName(new_targets.select("meter_id", *month_of)).distinct()
-        keys = keys.persist()
         months = sorted({(r[0], r[1]) for r in keys.select("year", "month").distinct().collect()})
-        if months:
-            parts = _month_partitions(months)
-            clean = (read_partitions(spark, f"{root}/clean", parts, CLEAN_DDL)
-                     .join(keys, ["meter_id", "year", "month"], "left_semi").select(*READING_COLUMNS))
-            tgt = targets.select("*", *month_of).join(keys, ["meter_id", "year", "month"], "left_semi").drop(
-                "year", "month")
-            fresh = energy_day_mart(clean, meters, tgt)
-            live = f"{root}/mart"
-            old = (read_partitions(spark, live, parts, MART_DDL)
-                   .join(keys, ["meter_id", "year", "month"], "left_anti").select(*DAY_MART_COLUMNS))
-            token = uuid.uuid4().hex
-            staging = f"{root}/_staging/{token}/mart"
-            write_parquet(fresh.unionByName(old), staging, partition_by=["year", "month"])
-            swap_partitions(spark, staging, live, parts, f"{root}/_replaced/{token}/mart")
-        keys.unpersist()
+        if not months:
+            return
+        parts, version = _month_partitions(months), uuid.uuid4().hex
+        clean = (read_live(spark, f"{root}/clean", CLEAN_DDL, parts)
+                 .join(keys, ["meter_id", "year", "month"], "left_semi").select(*READING_COLUMNS))
+        own = targets.select("*", *_months()).join(keys, ["meter_id", "year", "month"], "left_semi").drop("year", "month")
+        old = (read_live(spark, f"{root}/mart", MART_DDL, parts)
+               .join(keys, ["meter_id", "year", "month"], "left_anti").select(*DAY_MART_COLUMNS))
+        write_parquet(energy_day_mart(clean, meters, own).unionByName(old), f"{root}/mart/version={version}",
+                      partition_by=["year", "month"])
+        publish_partitions(spark, f"{root}/mart", version, parts)
+        # Only now: after a stop before this, the same months are found changed again.
+        write_parquet(marks.join(keys.select("year", "month").distinct(), ["year", "month"], "left_semi"),
+                      f"{root}/target_marks/version={version}", partition_by=["year", "month"])
+        publish_partitions(spark, f"{root}/target_marks", version, parts)
     finally:
-        touched.unpersist()
+        for frame in (marks, keys, touched):
+            if frame is not None:
+                frame.unpersist()
 
 
 def incremental_mart_refresh(readings: DataFrame, meters: DataFrame, targets: DataFrame, root: str,
-                             bounds: list[int] | None = None, max_batches: int | None = None,
-                             targets_arrive_with_first_batch: bool = True) -> DataFrame:
+                             bounds: list[int] | None = None, max_batches: int | None = None) -> DataFrame:
     """Keep the electric day mart under ``root`` current, batch by batch; return it.
 
-    The target table is read whole at each recompute; the meter-months of
-    targets appended since the last run are passed as touched with the first
-    batch of this run.
+    Targets that were added, changed or removed since the last refresh are taken in with each batch, and
+    also when no readings are pending.
     """
     spark = readings.sparkSession
     bounds = bounds if bounds is not None else monthly_bounds(readings)
@@ -259,15 +290,14 @@ def incremental_mart_refresh(readings: DataFrame, meters: DataFrame, targets: Da
             break
         rows = batch_rows(readings, lo, hi)
         write_batch(rows, root, hi)
-        new_targets = targets if (targets_arrive_with_first_batch and not done) else None
-        refresh_day_mart(spark, rows, new_targets, meters, targets, root, done)
+        refresh_day_mart(spark, rows, meters, targets, root, done)
         commit(spark, root, hi)
         done, lo, merged = done + [hi], hi, merged + 1
+    if not merged:
+        refresh_day_mart(spark, None, meters, targets, root, done)
     return read_mart(spark, root)
 
 
 def read_mart(spark: SparkSession, root: str) -> DataFrame:
-    if not path_exists(spark, f"{root}/mart"):
-        schema = T.StructType([T.StructField(c, T.DoubleType()) for c in DAY_MART_COLUMNS])
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(f"{root}/mart").select(*DAY_MART_COLUMNS)
+    """The day mart under ``root``."""
+    return read_live(spark, f"{root}/mart", MART_DDL).select(*DAY_MART_COLUMNS)

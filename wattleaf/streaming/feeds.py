@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wattleaf.functions.calendar import utc_day
 from wattleaf.functions.codes import norm_lower
 from wattleaf.operators.latest import latest_by
-from wattleaf.operators.tables import path_exists, read_partitions, swap_partitions
+from wattleaf.operators.tables import path_exists, publish_partitions, read_live, read_partitions
 from wattleaf.plans import maintenance
 from wattleaf.plans.readings import READING_COLUMNS, clean_readings
 from wattleaf.sources.sinks import write_parquet
@@ -33,7 +33,7 @@ def readings_daily(spark: SparkSession, source: str, meters: DataFrame, out_root
     Rows received more than ``lateness_hours`` after their ``ts`` (or without
     ``ts``) are ignored. Accepted rows are appended to a log partitioned by
     day; the days a batch touches are recomputed from the log (newest version
-    per reading, validation rules) and swapped into the output table. A
+    per reading, validation rules) and published in the output table. A
     replayed micro-batch appends identical copies, which the newest-version
     pick collapses, so replays change nothing. A day older than the lateness
     bound can receive no row, so its log is never read again: the state a
@@ -56,17 +56,15 @@ def readings_daily(spark: SparkSession, source: str, meters: DataFrame, out_root
             logged = read_partitions(spark, log, parts, LOG_DDL).select(*READING_COLUMNS)
             daily = (clean_readings(logged, meters).groupBy("meter_id", utc_day("ts").alias("day"))
                      .agg(F.sum("units").alias("units"), F.count(F.lit(1)).alias("readings")))
-            token = uuid.uuid4().hex
-            staged = f"{out_root}/_staging/{token}"
-            write_parquet(daily, staged, partition_by=["day"])
-            swap_partitions(spark, staged, out, parts, f"{out_root}/_replaced/{token}")
+            version = uuid.uuid4().hex
+            write_parquet(daily, f"{out}/version={version}", partition_by=["day"])
+            publish_partitions(spark, out, version, parts)
         finally:
             rows.unpersist()
 
     run_to_end(accepted.writeStream.foreachBatch(per_batch), f"{out_root}/_checkpoint")
-    if not path_exists(spark, out):
-        return spark.createDataFrame([], "meter_id long, day date, units double, readings long")
-    return spark.read.parquet(out).select("meter_id", "day", "units", "readings")
+    daily = read_live(spark, out, "meter_id long, day date, units double, readings long")
+    return daily.select("meter_id", "day", "units", "readings")
 
 
 LATEST_COLUMNS = ["meter_id", "reading_id", "ts", "units", "status", "received_at"]
@@ -92,14 +90,13 @@ def latest_reading(spark: SparkSession, source: str, out_root: str, files_per_ba
 def device_alert_counts(spark: SparkSession, source: str, out_root: str, files_per_batch: int = 1) -> DataFrame:
     """Hourly error and critical notification counts per meter from a notification feed.
 
-    Deduplication by notification_id and the hourly counts are streaming state
+    Deduplication by notification_id (of these severities only) and the hourly counts are streaming state
     (no watermark, so no row is dropped for lateness; on large feeds use the
     RocksDB state store provider). Updated (meter, hour) counts are upserted.
     """
     stream = table_stream(spark, source, "device_notifications", files_per_batch)
-    rows = (stream.where(F.col("ts").isNotNull()).dropDuplicates(["notification_id"])
-            .withColumn("severity", norm_lower("severity"))
-            .where(F.col("severity").isin("error", "critical")))
+    rows = (stream.where(F.col("ts").isNotNull()).withColumn("severity", norm_lower("severity"))
+            .where(F.col("severity").isin("error", "critical")).dropDuplicates(["notification_id"]))
     counts = rows.groupBy("meter_id", F.window("ts", "1 hour").alias("w")).agg(
         F.count(F.when(F.col("severity") == "error", 1)).alias("errors"),
         F.count(F.when(F.col("severity") == "critical", 1)).alias("criticals"))
@@ -158,8 +155,7 @@ def target_breach(spark: SparkSession, source: str, meters: DataFrame, targets:
         try:
             earlier = [b for b in maintenance.committed(spark, out_root) if b < epoch_id]
             maintenance.write_batch(rows, out_root, epoch_id)
-            new_targets = targets if not earlier else None
-            maintenance.refresh_day_mart(spark, rows, new_targets, meters, targets, out_root, earlier)
+            maintenance.refresh_day_mart(spark, rows, meters, targets, out_root, earlier)
             maintenance.commit(spark, out_root, epoch_id)
             mart = maintenance.read_mart(spark, out_root)
             breach = mart.where(F.col("cumu_total").isNotNull() & F.col("cumu_target").isNotNull()
