@@ -37,7 +37,8 @@ def frequent_digests(rows: DataFrame, counters: int) -> DataFrame:
         summary: Counter = Counter()
         for batch in batches:
             summary = fold_counts(summary, Counter(batch["digest"]), counters)
-        yield pd.DataFrame({"digest": list(summary), "n": list(summary.values())})
+        if summary:
+            yield pd.DataFrame({"digest": list(summary), "n": list(summary.values())})
 
     return (rows.select("digest").mapInPandas(summarise, "digest string, n long")
             .groupBy("digest").agg(F.sum("n").alias("n"))
