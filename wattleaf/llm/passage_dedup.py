@@ -92,12 +92,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, stride: int
     repeated rows are copies of each other, and an empty table gives an empty result.
     ``window`` must be a multiple of ``stride``.
     """
-    parts = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col("doc_id").cast("string").alias("id"),
                         F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text")) \
         .withColumn("name", F.xxhash64("text"))
     facts = texts.groupBy("name").agg(F.count("*").alias("fact"))
-    found = repeats(texts.select("name", "text"), facts, lambda text: word_hashes([text])[0] >> np.uint64(32), "u4",
+    found = repeats(texts, facts, lambda text: word_hashes([text])[0] >> np.uint64(32), "u4",
                     window, window * 2 // 5, parts, lambda segments: repeated_passages(segments, window, stride), within=True)
     known = facts.join(found, "name", "left").withColumnRenamed("name", "other")
 

@@ -110,7 +110,7 @@ def _repeated(parts: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
         part = int(packed["part"].iloc[0])
         anchor = np.concatenate([from_bytes(piece, part, parts) for piece in packed["anchors"]])
         owner = np.repeat(_joined(packed["texts"], "i8"), _joined(packed["times"], "i8"))
-        order = np.argsort(anchor, kind="stable")
+        order = np.argsort(anchor)
         same = anchor[order][1:] == anchor[order][:-1]
         found = order[np.concatenate([same, [False]]) | np.concatenate([[False], same])]
         anchor, owner = anchor[found], owner[found]
@@ -203,11 +203,12 @@ def repeats(texts: DataFrame, facts: DataFrame, units: Units, kind: str, window:
         groups = _split_by(name[first])
         return pd.DataFrame({"name": [name[first[own[0]]] for own in groups], "runs": [runs[own].tobytes() for own in groups]})
 
-    wanted = (texts.mapInPandas(anchors, "part long, anchors binary, texts binary, times binary")
+    wanted = (texts.select("name", "text").mapInPandas(anchors, "part long, anchors binary, texts binary, times binary")
               .groupBy("part").applyInPandas(_repeated(parts), "name long, part long, anchors binary")
               .groupBy("name").agg(F.collect_list(F.struct("anchors", "part")).alias("wanted"))
               .join(facts.select("name", "fact"), "name").withColumnRenamed("name", "other"))
-    return (texts.join(wanted, F.col("name") == F.col("other")).select("name", "text", "wanted", "fact")
+    # All columns of the texts go along: so the caller's own join by name can use the same shuffle.
+    return (texts.join(wanted, F.col("name") == F.col("other"))
             .mapInPandas(cut, "part long, n long, data binary")
             .groupBy("part").applyInPandas(shard, "name long, runs binary")
             .groupBy("name").agg(F.collect_list("runs").alias("runs")))

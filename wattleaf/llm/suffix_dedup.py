@@ -20,18 +20,26 @@ from wattleaf.llm.repeats import Segments, covered, repeats
 WINDOW = 50
 
 
+def _order(key: np.ndarray) -> np.ndarray:
+    """Positions of non-negative numbers in their order; sorts number and position as one where both fit."""
+    bits = len(key).bit_length()
+    if int(key.max(initial=0)) < 1 << (62 - bits):
+        return np.sort(key << bits | np.arange(len(key))) & ((1 << bits) - 1)
+    return np.argsort(key)
+
+
 def _names(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Order rows by several columns of non-negative numbers, and number the distinct rows in that order."""
+    """Order rows by several columns of non-negative numbers, and number the distinct rows in that order from 1."""
     key = columns[0]
     for column in columns[1:]:
         top = int(column.max(initial=0)) + 1
         if int(key.max(initial=0)) >= (1 << 62) // top:
-            key = np.unique(key, return_inverse=True)[1]
+            key = _names(key)[1]
         key = key * top + column
-    order = np.argsort(key, kind="stable")
-    new = np.concatenate([[0], key[order][1:] != key[order][:-1]])
+    order = _order(key)
+    ordered = key[order]
     names = np.empty(len(key), np.int64)
-    names[order] = np.cumsum(new) + 1
+    names[order] = np.cumsum(np.concatenate([[True], ordered[1:] != ordered[:-1]])[:len(key)])
     return order, names
 
 
@@ -58,8 +66,11 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     kinds = sampled % 3
     first, second = sampled[kinds == 1], sampled[kinds == 2]
     before = np.searchsorted(s[first] * top + rank[first + 1], s[rest] * top + rank[rest + 1])
-    pair = lambda at: _pair(s, at)
-    both = np.unique(np.concatenate([pair(second), pair(rest)]), return_inverse=True)[1]
+    width = int(s.max()) + 1
+    both = np.concatenate([second, rest])
+    both = s[both] * width + s[both + 1]
+    if width * width >= (1 << 62) // top:
+        both = _names(both)[1]
     before += np.searchsorted(both[:len(second)] * top + rank[second + 2], both[len(second):] * top + rank[rest + 2])
     result = np.empty(n, np.int64)
     place = before + np.arange(len(rest))
@@ -70,11 +81,6 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     return result
 
 
-def _pair(s: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Two characters as one number; names stay below 2**31 in a shard."""
-    return (s[at] << 31) + s[at + 1]
-
-
 def joined_segments(segments: Segments, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The segments' units as one text with a 0 after each, and the segment, offset and place of each whole window."""
     first = np.cumsum(segments.lengths + 1) - segments.lengths - 1
@@ -129,13 +135,13 @@ def remove_earlier_strings(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     strings all count, and are looked up in the whole input, not in what is left. Null texts are empty. Rows without
     doc_id come after all others; rows that share one do not affect each other. An empty table gives an empty result.
     """
-    parts = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     last = (1 << 63) - 1
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(last)).alias("rank"),
                         F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text")) \
         .withColumn("name", F.xxhash64("text"))
     facts = texts.groupBy("name").agg(F.min("rank").alias("fact"))
-    found = repeats(texts.select("name", "text"), facts, lambda text: np.frombuffer(text, np.uint8), "u1", window,
+    found = repeats(texts, facts, lambda text: np.frombuffer(text, np.uint8), "u1", window,
                     window * 2 // 5, parts, lambda segments: earlier_strings(segments, window))
     known = facts.join(found, "name", "left").withColumnRenamed("name", "other")
 
