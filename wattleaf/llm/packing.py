@@ -43,7 +43,7 @@ class WordIds:
         self.special = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.mark = self.special[0].decode()
         self.mark_id = self.tokenizer.token_to_id(self.mark)
-        self.known: dict[bytes, np.ndarray] = {}
+        self.known: dict[bytes, bytes] = {}
 
     def _whole(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
@@ -55,7 +55,7 @@ class WordIds:
             ids = self._whole(self.mark.join(word.decode() for word in part))
             cuts = np.flatnonzero(ids == self.mark_id)
             for word, own in zip(part, np.split(ids, cuts), strict=True):
-                self.known[word] = own[1:] if len(own) and own[0] == self.mark_id else own
+                self.known[word] = (own[1:] if len(own) and own[0] == self.mark_id else own).tobytes()
 
     def encode(self, text: bytes) -> np.ndarray:
         if any(token in text for token in self.special):
@@ -67,7 +67,7 @@ class WordIds:
                 self.known.clear()
                 new = set(words)
             self._learn(list(new))
-        return np.concatenate([np.empty(0, np.uint32), *map(self.known.__getitem__, words)])
+        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.uint32)
 
 
 @cache
