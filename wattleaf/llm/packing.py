@@ -29,7 +29,7 @@ Piece = tuple[int, int, int]  # document, start, length
 
 
 class WordIds:
-    """Token ids of texts under a tokenizer that never joins characters across white space.
+    """Token ids of texts under a lower-casing tokenizer that never joins characters across white space.
 
     Each distinct word is tokenized once and remembered. A comma or full stop between an ASCII letter
     and white space is a token of its own for such a tokenizer, so it is split off first.
@@ -46,7 +46,7 @@ class WordIds:
         self.known: dict[bytes, bytes] = {}
 
     def _whole(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
     def _learn(self, words: list[bytes]) -> None:
         """Tokenize words in one go, with a special token between them to tell them apart."""
@@ -58,9 +58,10 @@ class WordIds:
                 self.known[word] = (own[1:] if len(own) and own[0] == self.mark_id else own).tobytes()
 
     def encode(self, text: bytes) -> np.ndarray:
-        if any(token in text for token in self.special):
+        lower = text.lower()
+        if any(token in lower for token in self.special):  # these count in lower case only
             return self._whole(text.decode())
-        words = self.STOP.sub(rb" \1", text).split()
+        words = self.STOP.sub(rb" \1", lower).split()
         new = set(words).difference(self.known)
         if new:
             if len(self.known) > REMEMBERED:
