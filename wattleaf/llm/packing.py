@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
@@ -20,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 WINDOW = 4096
 END_ID = 2
@@ -29,17 +31,22 @@ Piece = tuple[int, int, int]  # document, start, length
 
 
 class WordIds:
-    """Token ids of texts under a lower-casing tokenizer that never joins characters across white space.
+    """Token ids of texts under a lower-casing BPE that never joins characters across white space.
 
-    Each distinct word is tokenized once and remembered. A comma or full stop between an ASCII letter
-    and white space is a token of its own for such a tokenizer, so it is split off first.
+    Each distinct word is tokenized once and remembered. Such a tokenizer also parts punctuation from the word
+    before it, so a run of ASCII punctuation at a word's end is split off first. Words of Latin letters
+    alone are one piece and go straight to the merges; others take the tokenizer's whole way.
     """
 
-    STOP = re.compile(rb"(?<=[a-z])([.,])(?=\s)")
+    END = re.compile(rb"([!-/:-@[-`{-~](?<=[a-z0-9].)[!-/:-@[-`{-~]*)(?=\s)")
+    LETTERS = re.compile("[a-z\u00df-\u00f6\u00f8-\u00ff]+")
 
     def __init__(self, file: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(file)
+        self.merges = self.tokenizer.model
+        spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.spelling = {code: spell(chr(code))[0][0] for code in range(0xDF, 0x100)}
         self.special = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.mark = self.special[0].decode()
         self.mark_id = self.tokenizer.token_to_id(self.mark)
@@ -48,26 +55,33 @@ class WordIds:
     def _whole(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
-    def _learn(self, words: list[bytes]) -> None:
-        """Tokenize words in one go, with a special token between them to tell them apart."""
-        for low in range(0, len(words), 1000):
-            part = words[low:low + 1000]
-            ids = self._whole(self.mark.join(word.decode() for word in part))
-            cuts = np.flatnonzero(ids == self.mark_id)
-            for word, own in zip(part, np.split(ids, cuts), strict=True):
-                self.known[word] = (own[1:] if len(own) and own[0] == self.mark_id else own).tobytes()
+    def _learn(self, words: list[str]) -> None:
+        """Tokenize and remember words."""
+        others = []
+        for word in words:
+            if self.LETTERS.fullmatch(word):
+                piece = word if word.isascii() else word.translate(self.spelling)
+                ids = [token.id for token in self.merges.tokenize(piece)]
+                self.known[word.encode()] = array("I", ids).tobytes()
+            else:
+                others.append(word)
+        for low in range(0, len(others), 1000):  # in one go, with a special token between them to tell them apart
+            part = others[low:low + 1000]
+            ids = self._whole(self.mark.join(part))
+            for word, own in zip(part, np.split(ids, np.flatnonzero(ids == self.mark_id)), strict=True):
+                self.known[word.encode()] = (own[1:] if len(own) and own[0] == self.mark_id else own).tobytes()
 
     def encode(self, text: bytes) -> np.ndarray:
         lower = text.lower()
         if any(token in lower for token in self.special):  # these count in lower case only
             return self._whole(text.decode())
-        words = self.STOP.sub(rb" \1", lower).split()
+        words = self.END.sub(rb" \1", lower).split()
         new = set(words).difference(self.known)
         if new:
             if len(self.known) > REMEMBERED:
                 self.known.clear()
                 new = set(words)
-            self._learn(list(new))
+            self._learn([word.decode() for word in new])
         return np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.uint32)
 
 
