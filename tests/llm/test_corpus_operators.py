@@ -195,6 +195,9 @@ def test_suffix_array_and_index_match_sorting():
     for _ in range(200):
         text = rng.integers(1, 1 + rng.integers(1, 5), rng.integers(1, 40))
         assert suffix_dedup.suffix_array(text).tolist() == sorted(range(len(text)), key=lambda i: text[i:].tolist())
+        for depth in (1, 3, 4, 10):
+            ordered = [text[i:i + depth].tolist() for i in suffix_dedup.suffix_array(text, depth)]
+            assert ordered == sorted(text[i:i + depth].tolist() for i in range(len(text)))
         pattern = text[-2:]
         index = passage_dedup.FullTextIndex(text)
         low, high = np.array([0]), np.array([index.size])

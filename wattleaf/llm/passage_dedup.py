@@ -92,7 +92,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, stride: int
     repeated rows are copies of each other, and an empty table gives an empty result.
     ``window`` must be a multiple of ``stride``.
     """
-    parts = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col("doc_id").cast("string").alias("id"),
                         F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text")) \
         .withColumn("name", F.xxhash64("text"))

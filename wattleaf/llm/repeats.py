@@ -4,8 +4,8 @@ A text is a sequence of units (bytes or words). Each window of a fixed number of
 is filed under the smallest hash of the short stretches inside it, its anchor. Equal windows
 have equal anchors, and neighbouring windows mostly share one, so a text gives few
 runs of windows. Runs whose anchor occurs once in all texts cannot hold
-repeats and go no further. The others are cut out of the texts and dealt to shards by
-anchor, where an index of bounded size can compare them.
+repeats and go no further. The others are cut out of the texts and dealt by anchor to partitions
+and, within each, to shards, where an index of bounded size can compare them.
 
 Equal texts are one text here, named by its hash.
 """
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from wattleaf.llm.words import sequence_hashes
 
 Units = Callable[[bytes], np.ndarray]
+SHARDS = 8  # of each partition, compared one after another to bound memory
 
 
 @dataclass(frozen=True)
@@ -122,20 +123,21 @@ def _repeated(parts: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
 
 
 def _pack_segments(rows: list[tuple]) -> pd.DataFrame:
-    """One row for each part, with all its segments compressed together."""
-    part = np.array([row[0] for row in rows], np.int64)
-    packed = []
-    for own in _split_by(part):
+    """One row for each part, with the segments of each of its shards compressed together."""
+    packed = {}
+    for own in _split_by(np.array([row[0] for row in rows], np.int64)):
         name, start, fact, units = zip(*(rows[i][1:] for i in own), strict=True)
         whole = b"".join([np.array([*map(len, units)], np.int64).tobytes(), np.array(name, np.int64).tobytes(),
                           np.array(start, np.int64).tobytes(), np.array(fact, np.int64).tobytes(), *units])
-        packed.append((part[own[0]], len(own), zstandard.ZstdCompressor(level=1).compress(whole)))
-    return pd.DataFrame(packed, columns=["part", "n", "data"])
+        part, shard = divmod(rows[own[0]][0], SHARDS)
+        sizes, data = packed.setdefault(part, ([0] * SHARDS, [b""] * SHARDS))
+        sizes[shard], data[shard] = len(own), zstandard.ZstdCompressor(level=1).compress(whole)
+    return pd.DataFrame([(part, *own) for part, own in packed.items()], columns=["part", "n", "data"])
 
 
-def _unpack_segments(packed: pd.DataFrame, kind: str) -> Segments:
+def _unpack_segments(packed: list[tuple[int, bytes]], kind: str) -> Segments:
     heads, units = [], []
-    for n, data in zip(packed["n"], packed["data"], strict=True):
+    for n, data in packed:
         whole = zstandard.ZstdDecompressor().decompress(data)
         heads.append(np.frombuffer(whole, np.int64, 4 * n).reshape(4, n))
         ends = (32 * n + np.cumsum(heads[-1][0])).tolist()
@@ -187,14 +189,20 @@ def repeats(texts: DataFrame, facts: DataFrame, units: Units, kind: str, window:
                 own = found.astype(kind)
                 anchor, start, count = anchored_runs(found, window, stretch)
                 anchor = shorten(anchor, parts)
+                rest, part = np.divmod(anchor, np.uint64(parts))
+                shard_of = (part * np.uint64(SHARDS) + rest % np.uint64(SHARDS)).astype(np.int64)
                 chosen = np.isin(anchor, np.concatenate([from_bytes(piece["anchors"], piece["part"], parts) for piece in wanted]))
-                rows += [(int(a % np.uint64(parts)), name, s, fact, own[s:s + n + window - 1].tobytes())
-                         for a, s, n in zip(anchor[chosen], start[chosen].tolist(), count[chosen].tolist(), strict=True)]
+                rows += [(number, name, s, fact, own[s:s + n + window - 1].tobytes()) for number, s, n in
+                         zip(shard_of[chosen].tolist(), start[chosen].tolist(), count[chosen].tolist(), strict=True)]
             yield _pack_segments(rows)
 
     def shard(packed: pd.DataFrame) -> pd.DataFrame:
-        segments = _unpack_segments(packed, kind)
-        found = [(segments.text[own], segments.start[own] + offset) for own, offset in find(segments)]
+        found = []
+        for number in range(SHARDS):
+            own = [(n[number], data[number]) for n, data in zip(packed["n"], packed["data"], strict=True) if n[number]]
+            if own:
+                segments = _unpack_segments(own, kind)
+                found += [(segments.text[own], segments.start[own] + offset) for own, offset in find(segments)]
         name, start = (np.concatenate(column) for column in zip(*found, strict=True))
         order = np.lexsort((start, name))
         name, start = name[order], start[order]
@@ -209,7 +217,7 @@ def repeats(texts: DataFrame, facts: DataFrame, units: Units, kind: str, window:
               .join(facts.select("name", "fact"), "name").withColumnRenamed("name", "other"))
     # All columns of the texts go along: so the caller's own join by name can use the same shuffle.
     return (texts.join(wanted, F.col("name") == F.col("other"))
-            .mapInPandas(cut, "part long, n long, data binary")
+            .mapInPandas(cut, "part long, n array<long>, data array<binary>")
             .groupBy("part").applyInPandas(shard, "name long, runs binary")
             .groupBy("name").agg(F.collect_list("runs").alias("runs")))
 

@@ -43,8 +43,12 @@ def _names(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, names
 
 
-def suffix_array(text: np.ndarray) -> np.ndarray:
-    """Starts of all suffixes of a text of positive numbers, in the suffixes' order."""
+def suffix_array(text: np.ndarray, depth: int | None = None) -> np.ndarray:
+    """Starts of all suffixes of a text of positive numbers, in the suffixes' order.
+
+    With ``depth``, suffixes that share their first ``depth`` numbers may come in any order among
+    themselves. A name stands for three numbers, so the recursion then ends as soon as names reach that deep.
+    """
     n = len(text)
     if n < 3:
         return np.array(sorted(range(n), key=lambda i: text[i:].tolist()), np.int64)
@@ -53,8 +57,8 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     ones, twos = np.arange(1, n + (n % 3 == 1), 3), np.arange(2, n, 3)
     sample = np.concatenate([ones, twos])
     order, names = _names(s[sample], s[sample + 1], s[sample + 2])
-    if names[order[-1]] < len(sample):
-        order = suffix_array(names)
+    if names[order[-1]] < len(sample) and (depth is None or depth > 3):
+        order = suffix_array(names, depth and -(-depth // 3))
     rank = np.zeros(n + 4, np.int64)
     rank[sample[order]] = np.arange(1, len(sample) + 1)
     sampled = sample[order]
@@ -73,7 +77,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
         both = _names(both)[1]
     before += np.searchsorted(both[:len(second)] * top + rank[second + 2], both[len(second):] * top + rank[rest + 2])
     result = np.empty(n, np.int64)
-    place = before + np.arange(len(rest))
+    place = np.maximum.accumulate(before) + np.arange(len(rest))  # suffixes alike to ``depth`` may be out of step
     result[place] = rest
     free = np.ones(n, bool)
     free[place] = False
@@ -111,7 +115,7 @@ def earlier_strings(segments: Segments, window: int) -> Iterator[tuple[np.ndarra
     np.minimum.at(least, segments.segment, ranks)
     window_at = np.full(len(text), -1)
     window_at[place] = np.arange(len(place))
-    sorted_windows = window_at[suffix_array(text.astype(np.int64) + 1)]
+    sorted_windows = window_at[suffix_array(text.astype(np.int64) + 1, window)]
     sorted_windows = sorted_windows[sorted_windows >= 0]
     strings = np.lib.stride_tricks.sliding_window_view(text, window)
     new = np.ones(len(sorted_windows), bool)
@@ -135,7 +139,7 @@ def remove_earlier_strings(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     strings all count, and are looked up in the whole input, not in what is left. Null texts are empty. Rows without
     doc_id come after all others; rows that share one do not affect each other. An empty table gives an empty result.
     """
-    parts = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     last = (1 << 63) - 1
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(last)).alias("rank"),
                         F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text")) \
