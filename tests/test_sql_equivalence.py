@@ -60,6 +60,11 @@ CASES = {
     "tier_expense": (jobs.tier_expense, water_sql.TIER_EXPENSE_SQL),
     "tier_expense_chained": (jobs.tier_expense_chained, water_sql.TIER_EXPENSE_CHAINED_SQL),
     "overview_water_expense": (jobs.overview_water_expense, water_sql.OVERVIEW_WATER_EXPENSE_SQL),
+    "consumption_report_day": (jobs.consumption_report_day, energy_sql.CONSUMPTION_SERIES_DAY_SQL),
+    "electric_dashboard_month": (jobs.electric_dashboard_month, energy_sql.ELECTRIC_SERIES_MONTH_SQL),
+    "site_report_month_rollup": (jobs.site_report_month_rollup, energy_sql.SITE_REPORT_MONTH_ROLLUP_SQL),
+    "tariff_scenario_month": (jobs.tariff_scenario_month, energy_sql.TARIFF_SCENARIO_MONTH_SQL),
+    "water_dashboard_day": (jobs.water_dashboard_day, water_sql.WATER_SERIES_DAY_SQL),
     "site_monthly_bill": (jobs.site_monthly_bill, water_sql.SITE_MONTHLY_BILL_SQL),
     "site_water_total_day": (jobs.site_water_total_day, water_sql.SITE_WATER_TOTAL_DAY_SQL),
     "night_flow_alerts": (jobs.night_flow_alerts, water_sql.NIGHT_FLOW_ALERTS_SQL),

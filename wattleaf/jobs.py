@@ -540,6 +540,41 @@ def water_dashboard(spark: SparkSession, base: str, grain: str = "month") -> Dat
     return reports.as_sections(reports.water_dashboard(wd, water.water_month_mart(wd), grain))
 
 
+def _with_latest(spark: SparkSession, base: str, series: DataFrame, job: str) -> DataFrame:
+    """Write a dashboard's series and, as a second result, each electric meter's latest reading; return the series."""
+    t, folder = Tables(spark, base), run_dir(spark, job)
+    write_parquet(reports.latest_electric_readings(t.meter_readings, t.meters), f"{folder}/latest")
+    write_parquet(series, f"{folder}/series")
+    return spark.read.parquet(f"{folder}/series").select(*series.columns)
+
+
+def consumption_report_day(spark: SparkSession, base: str) -> DataFrame:
+    """Daily use, expense and month-to-date columns of each electric meter and each site."""
+    series = energy.consumption_series_day(day_mart(spark, base), Tables(spark, base).meters)
+    return _with_latest(spark, base, series, "consumption_report_day")
+
+
+def electric_dashboard_month(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly use, expense and year-to-date columns of each electric meter and each site."""
+    series = energy.electric_series_month(month_mart(spark, base), Tables(spark, base).meters)
+    return _with_latest(spark, base, series, "electric_dashboard_month")
+
+
+def site_report_month_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """Month roll-up of each site's total with actual and target expense."""
+    return energy.site_report_month_rollup(day_mart(spark, base), Tables(spark, base).meters)
+
+
+def water_dashboard_day(spark: SparkSession, base: str) -> DataFrame:
+    """Each water meter's days with running totals and the error against target."""
+    return water.water_series_day(water_day(spark, base))
+
+
+def tariff_scenario_month(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly electricity expense with on-peak hours from 9 to 21, beside today's."""
+    return energy.tariff_scenario_month(valid(spark, base), Tables(spark, base).meters)
+
+
 def export_report_json(spark: SparkSession, base: str) -> DataFrame:
     """Write the month consumption report as JSON lines; return the written lines."""
     t = Tables(spark, base)

@@ -15,6 +15,8 @@ size is under the broadcast threshold.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +30,7 @@ DAY_MART_COLUMNS = [
     "offpeak_target", "total_target", "on_expense", "off_expense", "ex_day", "cumu_onpeak",
     "cumu_offpeak", "cumu_total", "cumu_target", "cumu_expense",
 ]
+UNIT_COLUMNS = ["onpeak", "offpeak", "total", "onpeak_target", "offpeak_target", "total_target"]
 MONTH_MART_COLUMNS = [
     "meter_id", "year", "month", "onpeak", "offpeak", "total", "onpeak_target", "offpeak_target",
     "total_target", "on_expense", "off_expense", "expense",
@@ -67,33 +70,92 @@ def energy_day_mart(clean: DataFrame, meters: DataFrame, targets: DataFrame,
     actual = electric_actuals(clean, meters, onpeak_hours).withColumn("_has_actual", F.lit(True))
     target = electric_target_days(targets, meters)
     day = actual.join(target, ["meter_id", "day"], "full_outer")
-    on_rate, off_rate = F.lit(tariff.on_peak), F.lit(tariff.off_peak)
     day = day.select(
         "meter_id", "day", year_int("day").alias("year"), month_int("day").alias("month"),
         "onpeak", "offpeak",
         F.when(F.col("_has_actual"), F.coalesce("onpeak", F.lit(0.0)) + F.coalesce("offpeak", F.lit(0.0)))
         .alias("total"),
-        "onpeak_target", "offpeak_target", "total_target",
-        (F.col("onpeak") * on_rate).alias("on_expense"),
-        (F.col("offpeak") * off_rate).alias("off_expense"),
+        "onpeak_target", "offpeak_target", "total_target")
+    return with_day_expense(day, ["meter_id"], tariff).select(*DAY_MART_COLUMNS)
+
+
+def with_day_expense(units: DataFrame, series: list[str], tariff: Tariff = DEFAULT_TARIFF) -> DataFrame:
+    """Day rows of units with their expense and month-to-date columns, running within each series."""
+    on_rate, off_rate = F.lit(tariff.on_peak), F.lit(tariff.off_peak)
+    day = units.select(
+        "*", (F.col("onpeak") * on_rate).alias("on_expense"), (F.col("offpeak") * off_rate).alias("off_expense"),
         (F.coalesce(F.col("onpeak") * on_rate, F.lit(0.0)) + F.col("offpeak") * off_rate).alias("ex_day"))
     day = running_sum(day, {"cumu_onpeak": "onpeak", "cumu_offpeak": "offpeak", "cumu_total": "total",
                             "cumu_target": "total_target"},
-                      ["meter_id", "year", "month"], ["day"])
-    day = day.withColumn("cumu_expense", F.coalesce(F.col("cumu_onpeak") * on_rate, F.lit(0.0))
-                         + F.coalesce(F.col("cumu_offpeak") * off_rate, F.lit(0.0)))
-    return day.select(*DAY_MART_COLUMNS)
+                      [*series, "year", "month"], ["day"])
+    return day.withColumn("cumu_expense", F.coalesce(F.col("cumu_onpeak") * on_rate, F.lit(0.0))
+                          + F.coalesce(F.col("cumu_offpeak") * off_rate, F.lit(0.0)))
 
 
 def energy_month_mart(day_mart: DataFrame, tariff: Tariff = DEFAULT_TARIFF) -> DataFrame:
     """Month roll-up of the day mart with time-of-use expense."""
     month = day_mart.groupBy("meter_id", "year", "month").agg(
-        *[F.sum(c).alias(c) for c in ["onpeak", "offpeak", "total", "onpeak_target",
-                                      "offpeak_target", "total_target"]])
-    month = (month.withColumn("on_expense", F.col("onpeak") * F.lit(tariff.on_peak))
+        *[F.sum(c).alias(c) for c in UNIT_COLUMNS])
+    return with_month_expense(month, tariff).select(*MONTH_MART_COLUMNS)
+
+
+def with_month_expense(units: DataFrame, tariff: Tariff = DEFAULT_TARIFF) -> DataFrame:
+    """Month rows of units with their time-of-use expense."""
+    month = (units.withColumn("on_expense", F.col("onpeak") * F.lit(tariff.on_peak))
              .withColumn("off_expense", F.col("offpeak") * F.lit(tariff.off_peak)))
-    month = month.withColumn("expense", F.coalesce("on_expense", F.lit(0.0)) + F.coalesce("off_expense", F.lit(0.0)))
-    return month.select(*MONTH_MART_COLUMNS)
+    return month.withColumn("expense", F.coalesce("on_expense", F.lit(0.0)) + F.coalesce("off_expense", F.lit(0.0)))
+
+
+def _site_units(mart: DataFrame, meters: DataFrame, period: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Units per meter with its site, and their sums per site, for each period of a mart."""
+    rows = mart.select("meter_id", *period, *UNIT_COLUMNS).join(meters.select("meter_id", "site_id"), "meter_id")
+    return rows, rows.groupBy("site_id", *period).agg(*[F.sum(c).alias(c) for c in UNIT_COLUMNS])
+
+
+def _meter_and_site_series(mart: DataFrame, meters: DataFrame, period: list[str]) -> DataFrame:
+    rows, sites = _site_units(mart, meters, period)
+    columns = ["site_id", *period, *UNIT_COLUMNS]
+    return (rows.select(F.lit("meter").alias("series"), F.col("meter_id").alias("series_id"), *columns)
+            .unionByName(sites.select(F.lit("site").alias("series"), F.col("site_id").alias("series_id"), *columns)))
+
+
+def consumption_series_day(day_mart: DataFrame, meters: DataFrame, tariff: Tariff = DEFAULT_TARIFF) -> DataFrame:
+    """Day rows of each electric meter and of each site's total, both with expense and month-to-date columns."""
+    units = _meter_and_site_series(day_mart, meters, ["day", "year", "month"])
+    return with_day_expense(units, ["series", "series_id"], tariff)
+
+
+def electric_series_month(month_mart: DataFrame, meters: DataFrame, tariff: Tariff = DEFAULT_TARIFF) -> DataFrame:
+    """Month rows of each electric meter and of each site's total, both with expense and year-to-date columns."""
+    rows = with_month_expense(_meter_and_site_series(month_mart, meters, ["year", "month"]), tariff)
+    rows = running_sum(rows, {"ytd_onpeak": "onpeak", "ytd_offpeak": "offpeak", "ytd_on_expense": "on_expense",
+                              "ytd_expense": "expense"}, ["series", "series_id", "year"], ["month"])
+    return rows.select("series", "series_id", "site_id", "year", "month", "onpeak", "offpeak", "total",
+                       "total_target", "on_expense", "off_expense", "expense", "ytd_onpeak", "ytd_offpeak",
+                       "ytd_on_expense", (F.col("ytd_offpeak") * F.lit(tariff.off_peak)).alias("ytd_off_expense"),
+                       "ytd_expense")
+
+
+def site_report_month_rollup(day_mart: DataFrame, meters: DataFrame, tariff: Tariff = DEFAULT_TARIFF) -> DataFrame:
+    """Month roll-up of each site's total, with the columns that single meters have in the consumption report."""
+    _, sites = _site_units(day_mart, meters, ["day", "year", "month"])
+    return report_month_rollup(with_day_expense(sites, ["site_id"], tariff), tariff, "site_id")
+
+
+def tariff_scenario_month(clean: DataFrame, meters: DataFrame, onpeak_hours: Iterable[int] = range(9, 22),
+                          scenario: Tariff = DEFAULT_TARIFF) -> DataFrame:
+    """Monthly expense per electric meter under other on-peak hours (UTC) or rates, beside today's expense."""
+    hour, day = utc_hour("ts"), utc_day("ts")
+    units = lambda chosen: F.sum(F.when(chosen, F.col("units")).otherwise(F.lit(0.0)))
+    today = hour.between(ONPEAK_FIRST_HOUR, ONPEAK_LAST_HOUR)
+    other = hour.isin(*onpeak_hours)
+    month = clean.groupBy("meter_id", year_int(day).alias("year"), month_int(day).alias("month")).agg(
+        units(other).alias("onpeak"), units(~other).alias("offpeak"), units(today).alias("_on"), units(~today).alias("_off"))
+    cost = lambda on, off, tariff: F.col(on) * F.lit(tariff.on_peak) + F.col(off) * F.lit(tariff.off_peak)
+    return (month.join(meters_of_kind(meters, "electric").select("meter_id"), "meter_id", "left_semi")
+            .select("meter_id", "year", "month", "onpeak", "offpeak",
+                    cost("onpeak", "offpeak", scenario).alias("scenario_expense"),
+                    cost("_on", "_off", DEFAULT_TARIFF).alias("current_expense")))
 
 
 def energy_vs_target_day(day_mart: DataFrame) -> DataFrame:
@@ -185,10 +247,10 @@ def electric_ytd(month_mart: DataFrame, tariff: Tariff = DEFAULT_TARIFF) -> Data
                        "ytd_onpeak", "ytd_offpeak", "ytd_on_expense", "ytd_off_expense", "ytd_expense")
 
 
-def report_month_rollup(day_mart: DataFrame, tariff: Tariff = DEFAULT_TARIFF) -> DataFrame:
-    """Month roll-up of the day mart for the consumption report."""
+def report_month_rollup(day_mart: DataFrame, tariff: Tariff = DEFAULT_TARIFF, series: str = "meter_id") -> DataFrame:
+    """Month roll-up of the day mart, or of day rows of another series, for the consumption report."""
     on_rate, off_rate = F.lit(tariff.on_peak), F.lit(tariff.off_peak)
-    agg = day_mart.groupBy("meter_id", "year", "month").agg(
+    agg = day_mart.groupBy(series, "year", "month").agg(
         F.sum("onpeak_target").alias("onpeak_target"), F.sum("offpeak_target").alias("offpeak_target"),
         F.sum("onpeak").alias("onpeak"), F.sum("total").alias("total"),
         F.sum("total_target").alias("total_target"), F.sum("off_expense").alias("off_expense"),
@@ -197,7 +259,7 @@ def report_month_rollup(day_mart: DataFrame, tariff: Tariff = DEFAULT_TARIFF) ->
         F.max("cumu_expense").alias("actual_expense"),
         F.max("cumu_total").alias("max_cumu_total"), F.max("cumu_target").alias("max_cumu_target"))
     return agg.select(
-        "meter_id", "year", "month", "onpeak_target", "offpeak_target", "onpeak", "total", "total_target",
+        series, "year", "month", "onpeak_target", "offpeak_target", "onpeak", "total", "total_target",
         "off_expense", "max_cumu_offpeak", "max_cumu_on_expense", "actual_expense", "max_cumu_total",
         "max_cumu_target", (F.col("onpeak") * on_rate).alias("on_expense"),
         (F.col("onpeak_target") * on_rate + F.col("offpeak_target") * off_rate).alias("target_expense"))

@@ -233,3 +233,66 @@ select c.meter_id, c.day,
   t.total_target is null as filled
 from cal c left join t on c.meter_id = t.meter_id and c.day = t.day
 """
+
+UNIT_SUMS = """sum(onpeak) as onpeak, sum(offpeak) as offpeak, sum(total) as total,
+    sum(onpeak_target) as onpeak_target, sum(offpeak_target) as offpeak_target, sum(total_target) as total_target"""
+
+CONSUMPTION_SERIES_DAY_CTE = ENERGY_DAY_MART_CTE + f""",
+day_units as (
+  select 'meter' as series, d.meter_id as series_id, r.site_id, day, year, month, onpeak, offpeak, total,
+    onpeak_target, offpeak_target, total_target
+  from energy_day_mart d join meters r on d.meter_id = r.meter_id
+  union all
+  select 'site', r.site_id, r.site_id, day, year, month, {UNIT_SUMS}
+  from energy_day_mart d join meters r on d.meter_id = r.meter_id group by r.site_id, day, year, month),
+consumption_series_day as (
+  select *, onpeak * 4.1839 as on_expense, offpeak * 2.6037 as off_expense,
+    coalesce(onpeak * 4.1839, 0) + offpeak * 2.6037 as ex_day,
+    sum(onpeak) over w as cumu_onpeak, sum(offpeak) over w as cumu_offpeak,
+    sum(total) over w as cumu_total, sum(total_target) over w as cumu_target,
+    coalesce(sum(onpeak) over w * 4.1839, 0) + coalesce(sum(offpeak) over w * 2.6037, 0) as cumu_expense
+  from day_units window w as (partition by series, series_id, year, month order by day))"""
+
+CONSUMPTION_SERIES_DAY_SQL = "with " + CONSUMPTION_SERIES_DAY_CTE + """
+select * from consumption_series_day
+"""
+
+SITE_REPORT_MONTH_ROLLUP_SQL = "with " + CONSUMPTION_SERIES_DAY_CTE + """
+select site_id, year, month, sum(onpeak_target) as onpeak_target, sum(offpeak_target) as offpeak_target,
+  sum(onpeak) as onpeak, sum(total) as total, sum(total_target) as total_target,
+  sum(off_expense) as off_expense, max(cumu_offpeak) as max_cumu_offpeak,
+  max(cumu_onpeak * 4.1839) as max_cumu_on_expense, max(cumu_expense) as actual_expense,
+  max(cumu_total) as max_cumu_total, max(cumu_target) as max_cumu_target,
+  sum(onpeak) * 4.1839 as on_expense,
+  sum(onpeak_target) * 4.1839 + sum(offpeak_target) * 2.6037 as target_expense
+from consumption_series_day where series = 'site' group by site_id, year, month
+"""
+
+ELECTRIC_SERIES_MONTH_SQL = "with " + ENERGY_MONTH_MART_CTE + f""",
+month_units as (
+  select 'meter' as series, m.meter_id as series_id, r.site_id, year, month, onpeak, offpeak, total, total_target
+  from energy_month_mart m join meters r on m.meter_id = r.meter_id
+  union all
+  select 'site', site_id, site_id, year, month, onpeak, offpeak, total, total_target from (
+    select r.site_id, year, month, {UNIT_SUMS}
+    from energy_month_mart m join meters r on m.meter_id = r.meter_id group by r.site_id, year, month)),
+month_expense as (
+  select *, onpeak * 4.1839 as on_expense, offpeak * 2.6037 as off_expense,
+    coalesce(onpeak * 4.1839, 0) + coalesce(offpeak * 2.6037, 0) as expense from month_units)
+select *, sum(onpeak) over w as ytd_onpeak, sum(offpeak) over w as ytd_offpeak,
+  sum(on_expense) over w as ytd_on_expense, sum(off_expense) over w as ytd_off_expense,
+  sum(expense) over w as ytd_expense
+from month_expense window w as (partition by series, series_id, year order by month)
+"""
+
+TARIFF_SCENARIO_MONTH_SQL = "with " + CLEAN_READINGS_CTE + """,
+hours as (
+  select meter_id, timezone('UTC', ts) as utc_ts, hour(timezone('UTC', ts)) as h, units from clean_readings
+  where meter_id in (select meter_id from meters where lower(trim(kind)) = 'electric'))
+select meter_id, cast(year(utc_ts) as integer) as year, cast(month(utc_ts) as integer) as month,
+  coalesce(sum(units) filter (where h between 9 and 21), 0) as onpeak,
+  coalesce(sum(units) filter (where h not between 9 and 21), 0) as offpeak,
+  sum(units * case when h between 9 and 21 then 4.1839 else 2.6037 end) as scenario_expense,
+  sum(units * case when h between 8 and 18 then 4.1839 else 2.6037 end) as current_expense
+from hours group by all
+"""

@@ -72,6 +72,15 @@ def water_day_running_month_reset(day_mart: DataFrame) -> DataFrame:
     return rows.select("meter_id", "day", "cumu_reset_daytime", "cumu_reset_nighttime", "cumu_reset_unit")
 
 
+def water_series_day(day_mart: DataFrame) -> DataFrame:
+    """Water days with running totals by calendar date over all years, month-to-date totals and the error."""
+    rows = running_sum(day_mart, {"cumu_target": "target", "cumu_unit": "actual_unit", "cumu_daytime": "daytime",
+                                  "cumu_nighttime": "nighttime"}, ["meter_id"], ["month", "dom"])
+    rows = running_sum(rows, {"cumu_reset_unit": "actual_unit", "cumu_reset_daytime": "daytime",
+                              "cumu_reset_nighttime": "nighttime"}, ["meter_id", "year", "month"], ["day"])
+    return rows.withColumn("error", percent_error("actual_unit", "target"))
+
+
 def running_chronological(day_mart: DataFrame) -> DataFrame:
     """All-history running water use and target per meter in true date order."""
     rows = running_sum(day_mart, {"cumu_unit": "actual_unit", "cumu_target": "target"}, ["meter_id"], ["day"])

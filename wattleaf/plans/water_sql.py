@@ -183,3 +183,13 @@ select coalesce(el.site_id, wa.site_id) as site_id, coalesce(el.year, wa.year) a
   coalesce(electric_expense, 0) + coalesce(water_expense, 0) as bill
 from el full outer join wa on el.site_id = wa.site_id and el.year = wa.year and el.month = wa.month
 """
+
+WATER_SERIES_DAY_SQL = "with " + WATER_DAY_MART_CTE + """
+select *, sum(target) over dates as cumu_target, sum(actual_unit) over dates as cumu_unit,
+  sum(daytime) over dates as cumu_daytime, sum(nighttime) over dates as cumu_nighttime,
+  sum(actual_unit) over months as cumu_reset_unit, sum(daytime) over months as cumu_reset_daytime,
+  sum(nighttime) over months as cumu_reset_nighttime,
+  case when target <> 0 then abs((actual_unit - target) / target * 100) end as error
+from water_day_mart
+window dates as (partition by meter_id order by month, dom), months as (partition by meter_id, year, month order by day)
+"""
