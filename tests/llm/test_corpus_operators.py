@@ -146,6 +146,7 @@ def test_packed_pieces_give_back_all_tokens(spark):
     from tokenizers import Tokenizer
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = [None, "", "It's here, isn't it? Yes.", "a <|endoftext|> b <|ENDOFTEXT|>", "É, é é. ,, .. 12,5", "long words " * 5000,
+             "'S it's don't x.' ...a b!!! 3.5, 12.) é.! naïve-- “x.” ”. İs ß. x\u0301. ǅ. ½., a_b_ ~ a~ 日本語。 a.\x0bb.\x1cc.\x85d x",
              *(f"text {i}. " * i for i in range(1, 400, 7))]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
     pieces, whole, sequences = packing.pack_documents(docs, file, tokens_at_once=20_000).collect(), defaultdict(dict), defaultdict(dict)
