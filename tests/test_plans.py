@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import re
 
 import pytest
@@ -11,10 +12,9 @@ from wattleaf import jobs
 WRITERS = {"ingest_meter_readings", "upsert_meter_readings", "incremental_mart_refresh", "build_energy_day_mart",
            "build_energy_month_mart", "build_water_day_mart", "build_water_month_mart", "load_electric_targets",
            "load_water_targets", "export_report_json", "load_profile_clusters", "meter_rank_within_site"}
-READERS = sorted(n for n in dir(jobs) if not n.startswith("_") and n not in WRITERS and n not in {
-    "clean", "valid", "hourly", "day_mart", "month_mart", "water_day", "water_month", "parse_request_date",
-    "run_dir", "write_parquet", "Tables", "DataFrame", "SparkSession", "devices", "energy", "fleet", "maintenance",
-    "readings", "reports", "targets", "water", "annotations"} and callable(getattr(jobs, n)))
+SHARED = {"clean", "valid", "hourly", "day_mart", "month_mart", "water_day", "water_month"}
+READERS = sorted(name for name, job in inspect.getmembers(jobs, inspect.isfunction)
+                 if job.__module__ == jobs.__name__ and not name.startswith("_") and name not in WRITERS | SHARED)
 
 
 def _plan(df) -> str:
