@@ -75,6 +75,15 @@ def test_index_loses_no_similar_pair():
                 assert len(np.intersect1d(near_duplicates.index_entries(a), near_duplicates.index_entries(b)))
 
 
+@pytest.mark.parametrize("n", range(4, 16))
+def test_index_keeps_short_texts_with_one_more_word(n):
+    rng = np.random.default_rng(n)
+    for _ in range(3000):
+        longer = np.unique(rng.integers(0, 1 << 64, n + 1, np.uint64))
+        shorter = np.delete(longer, rng.integers(n + 1))
+        assert len(np.intersect1d(near_duplicates.index_entries(longer), near_duplicates.index_entries(shorter)))
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 60).selectExpr("id as a", "id + 1 as b").union(spark.createDataFrame([(100, 90)], "a long, b long"))
     got = {r.node: r.component for r in components.components(links).collect()}

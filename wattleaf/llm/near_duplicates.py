@@ -62,8 +62,8 @@ def layout(number: int, similarity: Fraction = SIMILARITY) -> tuple[int, int, in
     """Segments, how many of them have one-deletion neighbourhoods, and spare tolerance.
 
     For pairs with one set in band ``number`` and the other there or in the next.
-    The cost of a choice is its expected index entries, and segments that the
-    spare tolerance does not cover and that hold so few elements that unrelated sets may share them.
+    The cost of a choice is its expected index entries, and segments that hold so few elements
+    that unrelated sets may share them. Spare tolerance covers only segments without neighbourhoods.
     """
     top = math.ceil(float(1 / similarity) ** (number + 1) + 1e-6)
     differences = most_differences(top + math.floor(top / similarity), similarity)
@@ -74,8 +74,8 @@ def layout(number: int, similarity: Fraction = SIMILARITY) -> tuple[int, int, in
             if spare < 0 or deletions > segments:
                 continue
             share = top / segments
-            weak = segments * math.exp(-share) * (1 + share)
-            cost = segments + deletions * share + 20 * max(0.0, weak - spare)
+            weak = math.exp(-share) * (1 + share)
+            cost = segments + deletions * share + 20 * (deletions * weak + max(0.0, (segments - deletions) * weak - spare))
             if best is None or cost < best[0]:
                 best = cost, (segments, deletions, spare)
     return best[1]
@@ -84,8 +84,8 @@ def layout(number: int, similarity: Fraction = SIMILARITY) -> tuple[int, int, in
 def index_entries(elements: np.ndarray, similarity: Fraction = SIMILARITY) -> np.ndarray:
     """Hashes under which a set is indexed, so that similar sets share one at least.
 
-    A segment without elements says nothing and is left out, as far as the spare
-    tolerance allows: of the segments that two sets both lack, at least one is then still shared.
+    A segment without elements says nothing and is left out, as far as the spare tolerance allows.
+    Those with neighbourhoods stay: each stands for two differences, and may match one that has an element.
     """
     if not len(elements):
         return np.empty(0, np.uint64)
@@ -100,7 +100,7 @@ def index_entries(elements: np.ndarray, similarity: Fraction = SIMILARITY) -> np
         salt = mix(np.arange(segments, dtype=np.uint64) + np.uint64((number + 2) << 32))
         empty = np.flatnonzero(cuts[1:] == cuts[:-1])
         kept = np.ones(segments, bool)
-        kept[empty[:spare]] = False
+        kept[empty[empty >= deletions][:spare]] = False
         entries.append(mix(subset[kept] ^ salt[kept]))
         near = cuts[deletions]
         at = part[:near].astype(np.int64)
