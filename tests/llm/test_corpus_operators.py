@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ from wattleaf.llm import (
     packing,
     passage_dedup,
     quality,
+    repeats,
     suffix_dedup,
     token_counts,
 )
@@ -200,6 +202,13 @@ def test_passages_that_occur_twice_go(docs, odd_texts):
         assert (r.n_words, r.n_removed) == (len(own), len(gone))
 
 
+def test_copies_do_not_multiply_the_anchors_to_look_for():
+    keys = np.arange(1, 121, dtype=np.uint64)
+    packed = pd.concat([repeats._deal([7], [keys], 1) for _ in range(50)] + [repeats._deal([8], [keys[:3]], 1)])
+    found = repeats._repeated(1)(packed).set_index("name")["anchors"]
+    assert {name: sorted(repeats.from_bytes(found[name], 0, 1)) for name in found.index} == {7: [*keys], 8: [*keys[:3]]}
+
+
 def test_suffix_array_and_index_match_sorting():
     rng = np.random.default_rng(4)
     for _ in range(200):

@@ -106,7 +106,7 @@ def _split_by(name: np.ndarray) -> list[np.ndarray]:
 
 
 def _repeated(parts: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """Of one part, each text's anchors that occur more than once."""
+    """Of one part, each text's anchors that occur more than once, each named once however many copies the text has."""
     def run(packed: pd.DataFrame) -> pd.DataFrame:
         part = int(packed["part"].iloc[0])
         anchor = np.concatenate([from_bytes(piece, part, parts) for piece in packed["anchors"]])
@@ -114,7 +114,10 @@ def _repeated(parts: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
         order = np.argsort(anchor)
         same = anchor[order][1:] == anchor[order][:-1]
         found = order[np.concatenate([same, [False]]) | np.concatenate([[False], same])]
+        found = found[np.lexsort((anchor[found], owner[found]))]
         anchor, owner = anchor[found], owner[found]
+        fresh = np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (owner[1:] != owner[:-1])])[:len(found)]
+        anchor, owner = anchor[fresh], owner[fresh]
         groups = _split_by(owner)
         return pd.DataFrame({"name": [owner[own[0]] for own in groups], "part": part,
                              "anchors": [to_bytes(anchor[own], parts) for own in groups]})
@@ -160,9 +163,12 @@ def repeats(texts: DataFrame, facts: DataFrame, units: Units, kind: str, window:
     that only repeat within their own text may be missed.
     """
     def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names, keys, held = [], [], 0
+        names, keys, held, seen = [], [], 0, set()
         for batch in batches:
             for name, text in zip(batch["name"], batch["text"], strict=True):
+                if name in seen:
+                    continue
+                seen.add(name)
                 found = units(bytes(text))
                 own = anchored_runs(found, window, stretch)[0]
                 if within and len(own):
