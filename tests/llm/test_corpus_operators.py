@@ -50,7 +50,9 @@ def test_repeated_rows_and_null_ids_keep_one_copy(spark):
     assert exact_dedup.mark_copies(rows).where("kept").count() == 2
 
 
-def test_near_duplicates_match_all_pairs(docs, odd_texts):
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK, 2])
+def test_near_duplicates_match_all_pairs(docs, odd_texts, block, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
     sets = []
     for text in odd_texts:
         own = SPLIT.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
@@ -77,6 +79,21 @@ def test_index_loses_no_similar_pair():
                 assert len(np.intersect1d(near_duplicates.index_entries(a), near_duplicates.index_entries(b)))
 
 
+def test_no_task_holds_a_large_group(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 50)
+    component = {i: 0 if i % 10 else i for i in range(1000)}
+    members = spark.createDataFrame([(5, i, 1000, c) for i, c in component.items()], "group long, set_hash long, size long, component long")
+    first, met = defaultdict(set), defaultdict(dict)
+    for r in near_duplicates._blocks(members, 4).collect():
+        first[r.part].add(r.set_hash)
+    for r in near_duplicates._blocks_and_rest(members, 4).collect():
+        met[r.part][r.set_hash] = r.asked or met[r.part].get(r.set_hash, False)
+    assert set().union(*first.values()) == set(component)
+    assert max(map(len, [*first.values(), *met.values()])) < 200
+    pairs = {(a, b) for own in met.values() for a, asked in own.items() if asked for b in own}
+    assert all((a, b) in pairs or (b, a) in pairs for a in component for b in range(a) if component[a] != component[b])
+
+
 @pytest.mark.parametrize("n", range(4, 16))
 def test_index_keeps_short_texts_with_one_more_word(n):
     rng = np.random.default_rng(n)

@@ -11,6 +11,10 @@ Documents that share an index entry form a group. A parity bitmap of each set, w
 bits differ in at most as many places as the sets do, rules out most pairs; the
 others are compared exactly. Only links matter that join two components, so a
 group of near copies needs about as many comparisons as it has members.
+
+A large group is cut into blocks, so that no task holds all of it. Each block is first compared within
+itself and with a few representatives of the group. Sets that are then still outside the
+group's main component meet every block.
 """
 
 from __future__ import annotations
@@ -31,6 +35,8 @@ from wattleaf.session import run_dir
 
 SHINGLE = 5
 SIMILARITY = Fraction(4, 5)
+BLOCK = 1 << 12  # sets of a group that one task compares
+REPRESENTATIVES = 16
 
 
 def shingle_sets(texts: list[bytes], length: int = SHINGLE) -> Iterator[np.ndarray]:
@@ -169,7 +175,7 @@ def _index(buckets: int, at_once: int = 1 << 22):
 
 
 def _groups(packed: pd.DataFrame) -> pd.DataFrame:
-    """Sets that share an entry, as rows of group and set; entries with the same sets give one group."""
+    """Sets that share an entry, as rows of group, set and group size; entries with the same sets give one group."""
     join = lambda column, kind: np.concatenate([np.frombuffer(part, kind) for part in packed[column]])
     entry, owner = join("entries", np.uint64), np.repeat(join("sets", np.int64), join("times", np.int64))
     order = np.lexsort((owner, entry))
@@ -184,7 +190,7 @@ def _groups(packed: pd.DataFrame) -> pd.DataFrame:
     sizes = sizes[first]
     at = np.repeat(starts[first] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
     group = np.add.reduceat(mix(owner.view(np.uint64)), starts)[first]
-    return pd.DataFrame({"group": np.repeat(group.view(np.int64), sizes), "set_hash": owner[at]})
+    return pd.DataFrame({"group": np.repeat(group.view(np.int64), sizes), "set_hash": owner[at], "size": np.repeat(sizes, sizes)})
 
 
 class Group:
@@ -217,18 +223,50 @@ class Group:
                 queue += near.tolist()
                 left = np.setdiff1d(left, near, assume_unique=True)
 
-    def every(self) -> Iterator[tuple[int, np.ndarray]]:
-        """All possible pairs."""
-        for one in range(len(self.sizes) - 1):
+    def every(self, asked: int) -> Iterator[tuple[int, np.ndarray]]:
+        """All possible pairs with one of the first ``asked`` sets."""
+        for one in range(min(asked, len(self.sizes) - 1)):
             near = self.possible(one, np.arange(one + 1, len(self.sizes)))
             if len(near):
                 yield one, near
 
 
+def _blocks(members: DataFrame, parts: int) -> DataFrame:
+    """Deal groups to parts; of a large group, a part gets one block and the representatives."""
+    blocks = F.ceil(F.col("size") / BLOCK)
+    chosen = F.pmod(F.xxhash64("set_hash", F.lit(1)), F.col("size")) < REPRESENTATIVES
+    block = F.when(F.col("size") <= BLOCK, F.array(F.lit(0).cast("long"))) \
+        .when(chosen, F.sequence(F.lit(0).cast("long"), blocks - 1)).otherwise(F.array(F.pmod(F.xxhash64("set_hash"), blocks)))
+    return members.withColumn("block", F.explode(block)).withColumn("asked", F.lit(True)).withColumn(
+        "part", F.when(F.col("size") <= BLOCK, F.pmod("group", F.lit(parts))).otherwise(F.xxhash64("group", "block"))).drop("block")
+
+
+def _blocks_and_rest(members: DataFrame, parts: int) -> DataFrame:
+    """Deal groups to parts, so that any two sets of a group in different components meet, one of them ``asked``.
+
+    Of a large group, a part gets one block, and one block of the sets outside the main component, which are asked.
+    """
+    large = members.where(F.col("size") > BLOCK).groupBy("group", "component").agg(F.count("*").alias("held")) \
+        .groupBy("group").agg(F.max_by("component", "held").alias("main"), (F.sum("held") - F.max("held")).alias("apart")) \
+        .where("apart > 0")
+    zero, hashed = F.lit(0).cast("long"), F.xxhash64("set_hash")
+    blocks, rests = F.ceil(F.col("size") / BLOCK), F.ceil(F.col("apart") / BLOCK)
+    place = lambda block, rest, asked: F.struct(block.alias("block"), rest.alias("rest"), F.lit(asked).alias("asked"))
+    as_member = F.transform(F.sequence(zero, rests - 1), lambda rest: place(F.pmod(hashed, blocks), rest, False))
+    as_rest = F.transform(F.sequence(zero, blocks - 1), lambda block: place(block, F.pmod(hashed, rests), True))
+    places = F.when(F.col("size") <= BLOCK, F.array(place(zero, zero, True))) \
+        .when(F.col("component") == F.col("main"), as_member).when(F.col("main").isNotNull(), F.concat(as_member, as_rest))
+    part = F.when(F.col("size") <= BLOCK, F.pmod("group", F.lit(parts))).otherwise(F.xxhash64("group", "at.block", "at.rest"))
+    return members.join(F.broadcast(large), "group", "left").withColumn("at", F.explode(places)) \
+        .withColumn("asked", F.col("at.asked")).withColumn("part", part).drop("at", "main", "apart")
+
+
 def _pairs(every: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """Pairs of sets to compare exactly: a, b. Without ``every``, only those of the groups' trees."""
     def run(members: pd.DataFrame) -> pd.DataFrame:
-        members = members.sort_values(["group", "set_hash"])
+        members = members.sort_values(["group", "asked", "set_hash"], ascending=[True, False, True]) \
+            .drop_duplicates(["group", "set_hash"])
+        asked = members["asked"].to_numpy()
         names, sizes, part = (members[c].to_numpy() for c in ("set_hash", "n", "component"))
         bitmaps = [np.frombuffer(bitmap, np.uint64) for bitmap in members["bitmap"]]
         starts = np.flatnonzero(np.diff(members["group"].to_numpy(), prepend=members["group"].iloc[0] - 1))
@@ -237,7 +275,7 @@ def _pairs(every: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
             if (part[low:high] == part[low]).all():
                 continue
             group = Group(sizes[low:high], bitmaps[low:high], part[low:high])
-            for one, near in group.every() if every else group.tree():
+            for one, near in group.every(int(asked[low:high].sum())) if every else group.tree():
                 found.append(np.stack([np.full(len(near), names[low + one]), names[low + near]], axis=1))
         pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
         return pd.DataFrame(pairs, columns=["a", "b"])
@@ -282,15 +320,16 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     sets = measured.where("n > 0").groupBy("set_hash").agg(
         F.min("id").alias("id"), F.first("n").alias("n"), F.first("bitmap").alias("bitmap"))
     groups = staged(texts.select("text").mapInPandas(_index(parts), "bucket long, entries binary, sets binary, times binary")
-                    .groupBy("bucket").applyInPandas(_groups, "group long, set_hash long").distinct(), "groups")
+                    .groupBy("bucket").applyInPandas(_groups, "group long, set_hash long, size long").distinct(), "groups")
     members = staged(groups.join(sets, "set_hash"), "members")
 
     def candidates(components_so_far: DataFrame | None, every: bool) -> DataFrame:
         own = F.col("set_hash")
         known = members.withColumn("component", own) if components_so_far is None else members.join(
             components_so_far, own == F.col("node"), "left").withColumn("component", F.coalesce("component", own))
-        return (known.select("group", "set_hash", "n", "bitmap", "component", F.pmod("group", F.lit(parts)).alias("part"))
-                .groupBy("part").applyInPandas(_pairs(every), "a long, b long").distinct())
+        known = known.select("group", "set_hash", "size", "n", "bitmap", "component")
+        return ((_blocks_and_rest if every else _blocks)(known, parts).drop("size").groupBy("part")
+                .applyInPandas(_pairs(every), "a long, b long").distinct())
 
     likely = staged(candidates(None, every=False), "likely")
     ends = likely.select(F.col("a").alias("set_hash")).union(likely.select("b")).distinct()
