@@ -232,9 +232,10 @@ def test_load_with_nothing_accepted_returns_no_rows(spark, meters):
 
 
 def test_bodies_that_are_no_array_of_objects_are_rejected(spark, meters):
-    bodies = ['[{"5/1/2024-DB2": "1"}, null]', '[{"5/1/2024-DB2": "1"}] x', ' [{"5/1/2024-DB2": "1"}]\n']
+    bodies = ['[{"5/1/2024-DB2": "1"}, null]', '[{"5/1/2024-DB2": "1"}] x', '[{"5/1/2024-DB2": "1"}] x]',
+              '[{"5/1/2024-DB2": "1"}][]', '[{"5/1/2024-DB2": "1"}],[{}]', "null", ' [{"5/1/2024-DB2": "1"}]\n']
     out = targets.parse_target_requests(_requests(spark, [(1, b) for b in bodies]), meters).collect()
-    assert sorted(r.reason or "" for r in out) == ["", "bad_body", "bad_body"]
+    assert sorted(r.reason or "" for r in out) == [""] + ["bad_body"] * 6
 
 
 def test_recover_table_after_a_stop_between_the_moves(spark, monkeypatch):

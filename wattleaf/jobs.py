@@ -16,7 +16,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from wattleaf.functions.calendar import parse_request_date
-from wattleaf.plans import devices, energy, fleet, maintenance, readings, registry, reports, targets, water
+from wattleaf.plans import (devices, energy, fleet, maintenance, readings, registry, reports, target_log, targets,
+                            water)
 from wattleaf.session import run_dir
 from wattleaf.sources.sinks import write_parquet
 from wattleaf.sources.tables import ELECTRIC_TARGETS, WATER_TARGETS, Tables
@@ -399,9 +400,10 @@ def target_series_water(spark: SparkSession, base: str) -> DataFrame:
 
 
 def load_water_targets(spark: SparkSession, base: str) -> DataFrame:
-    """Load every water target request into a target table of this run; return the appended rows."""
+    """Load every water target request into this run's copy of the stored targets; return the appended rows."""
     t = Tables(spark, base)
     folder = run_dir(spark, "load_water_targets")
+    write_parquet(t.water_targets, f"{folder}/water_targets")
     return targets.load_water_targets(t.water_target_requests, t.meters, f"{folder}/water_targets",
                                       f"{folder}/load_log", f"{folder}/rejects", f"{folder}/ledger")
 
@@ -424,6 +426,26 @@ def delete_preview_by_prefix(spark: SparkSession, base: str) -> DataFrame:
     return targets.delete_preview(t.electric_targets, t.water_targets, t.target_deletes, t.meters)
 
 
+def _target_log(spark: SparkSession, base: str, job: str) -> str:
+    """Record the stored targets and all requests in a log of this run; return its folder."""
+    t, folder = Tables(spark, base), run_dir(spark, job)
+    target_log.record_requests(spark, folder, t.meters, targets.all_targets(t.electric_targets, t.water_targets),
+                               t.target_requests, t.water_target_requests, t.target_deletes)
+    return folder
+
+
+def replay_target_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Apply all load and delete requests in order of arrival; write and return the targets standing at the end."""
+    folder = _target_log(spark, base, "replay_target_requests")
+    target_log.publish_targets(spark, folder, Tables(spark, base).meters)
+    return target_log.read_targets(spark, folder)
+
+
+def target_change_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every target that ever stood, with the requests that loaded and deleted it, and when."""
+    return target_log.read_history(spark, _target_log(spark, base, "target_change_history"), Tables(spark, base).meters)
+
+
 def planning_targets(spark: SparkSession, base: str) -> DataFrame:
     """Electric target calendar with formatted date-time, in time order."""
     return targets.planning_targets(Tables(spark, base).electric_targets)

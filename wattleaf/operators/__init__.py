@@ -2,8 +2,8 @@
 
 from wattleaf.operators.latest import latest_by
 from wattleaf.operators.running import global_running_sum, running_sum
-from wattleaf.operators.sequences import consecutive_gaps, counter_increments, gap_sessions
+from wattleaf.operators.sequences import consecutive_gaps, counter_increments, gap_sessions, next_event
 from wattleaf.operators.tables import path_exists, replace_table
 
 __all__ = ["consecutive_gaps", "counter_increments", "gap_sessions", "global_running_sum", "latest_by",
-           "path_exists", "replace_table", "running_sum"]
+           "next_event", "path_exists", "replace_table", "running_sum"]

@@ -100,3 +100,22 @@ def counter_increments(df: DataFrame, keys: Sequence[str], ts: str, counter: str
             .when(F.col(counter) >= prev, F.col(counter) - prev)
             .otherwise(F.col(counter)))
     return rows.withColumn(name, step).drop(_B, "_prev", "_prev_day")
+
+
+def next_event(points: DataFrame, ts: str, events: DataFrame, event_ts: str, event_id: str, keys: Sequence[str]) -> DataFrame:
+    """For each point in time the first event of its key at that time or later; points without one are left out.
+
+    ``points`` has keys and ``ts``. Adds ``event_ts`` and ``event_id`` of the event, of several at one time the one with the
+    smallest id. An event is looked up on the point's own day first, then among the first events of later days.
+    """
+    event = F.struct(F.col(event_ts).alias("at"), F.col(event_id).alias("id"))
+    both = points.select(*keys, F.col(ts).alias("_at"), F.lit(None).cast(events.select(event.alias("e")).schema[0].dataType).alias("_e")) \
+        .unionByName(events.select(*keys, F.col(event_ts).alias("_at"), event.alias("_e"))).withColumn(_B, utc_day("_at"))
+    # Backwards in time, events before points of the same time, the smallest id last.
+    back = Window.partitionBy(*keys, _B).orderBy(F.desc("_at"), F.col("_e").isNull(), F.desc("_e.id"))
+    later = Window.partitionBy(*keys).orderBy(F.desc(_B)).rowsBetween(Window.unboundedPreceding, -1)
+    days = both.groupBy(*keys, _B).agg(F.min("_e").alias("_first")).select(
+        *keys, _B, F.last("_first", ignorenulls=True).over(later).alias("_later"))
+    found = both.withColumn("_next", F.last("_e", ignorenulls=True).over(back)).where("_e is null")
+    return (found.join(days, [*keys, _B]).withColumn("_next", F.coalesce("_next", "_later")).where("_next is not null")
+            .select(*keys, F.col("_at").alias(ts), F.col("_next.at").alias(event_ts), F.col("_next.id").alias(event_id)))

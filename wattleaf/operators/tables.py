@@ -52,22 +52,29 @@ def recover_table(spark: SparkSession, path: str) -> None:
             return
 
 
-def replace_table(spark: SparkSession, df: DataFrame, path: str) -> str | None:
-    """Write ``df`` as the new content of the Parquet table at ``path``.
+def replace_tables(spark: SparkSession, tables: dict[str, DataFrame]) -> dict[str, str | None]:
+    """Write each DataFrame as the new content of the Parquet table at its path.
 
-    ``df`` may read ``path`` itself: its rows are written completely to a
-    staged folder first. Returns the backup folder holding the previous files,
-    or None when there was no previous table. After a stop between the two
-    moves, ``recover_table`` puts the new table into its place.
+    They may read these tables themselves: all rows are written completely to
+    staged folders before any table moves. Returns for each path the backup folder holding the previous files,
+    or None when there was no previous table. After a stop between two
+    moves, ``recover_table`` puts a new table into its place.
     """
-    token, path = uuid.uuid4().hex, path.rstrip("/")
-    df.write.parquet(f"{path}.staged-{token}")
-    backup = None
-    if path_exists(spark, path):
-        backup = f"{path}.replaced-{token}"
-        _rename(spark, path, backup)
-    _rename(spark, f"{path}.staged-{token}", path)
-    return backup
+    token, backups = uuid.uuid4().hex, {}
+    for path, df in tables.items():
+        df.write.parquet(f"{path.rstrip('/')}.staged-{token}")
+    for given in tables:
+        path = given.rstrip("/")
+        backups[given] = f"{path}.replaced-{token}" if path_exists(spark, path) else None
+        if backups[given]:
+            _rename(spark, path, backups[given])
+        _rename(spark, f"{path}.staged-{token}", path)
+    return backups
+
+
+def replace_table(spark: SparkSession, df: DataFrame, path: str) -> str | None:
+    """Write ``df`` as the new content of one table, as ``replace_tables`` does."""
+    return replace_tables(spark, {path: df})[path]
 
 
 def finish_appends(spark: SparkSession, paths: list[str]) -> None:
