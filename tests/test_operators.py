@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import statistics
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from wattleaf.operators import consecutive_gaps, gap_sessions, global_running_sum, latest_by
+from wattleaf.operators import (consecutive_gaps, exact_median, gap_sessions, global_running_sum, latest_by,
+                                overlapping_spans)
 
 UTC = dt.timezone.utc
 
@@ -100,3 +102,32 @@ def test_counter_increments_match_brute_force(spark):
             want.append((meter, t.replace(tzinfo=None), None if prev is None else (v - prev if v >= prev else v)))
             prev = v
     assert got == sorted(want)
+
+
+def test_overlapping_spans_match_all_pairs(spark):
+    rng = random.Random(4)
+    start = dt.datetime(2024, 5, 1)
+
+    def spans(n):
+        rows = [(rng.randrange(2), i, rng.randrange(400), rng.choice([0, 0, 1, 5, 30, 300])) for i in range(n)]
+        return [(k, i, start + dt.timedelta(hours=a), start + dt.timedelta(hours=a + h)) for i, (k, _, a, h) in enumerate(rows)]
+
+    left, right = spans(40), spans(50)
+    got = overlapping_spans(spark.createDataFrame(left, "k long, i long, a timestamp, b timestamp"),
+                            spark.createDataFrame(right, "k long, j long, c timestamp, d timestamp"),
+                            ["k"], ("a", "b"), ("c", "d")).select("i", "j", "overlap_seconds").collect()
+    want = {(i, j, (min(b, d) - max(a, c)).total_seconds()) for k, i, a, b in left for q, j, c, d in right
+            if k == q and a < d and b > c}
+    assert len(got) == len(want) > 50 and set(map(tuple, got)) == want
+    assert any(seconds == 0 for *_, seconds in want) and any(seconds > 4 * 86_400 for *_, seconds in want)
+
+
+def test_exact_median_of_a_key_with_many_values(spark):
+    rng = random.Random(6)
+    # Key 0 holds most rows, some values a million times the others.
+    values = [(0, rng.choice([round(rng.gauss(50, 9), 3), 7.0, 1e6 * rng.random(), 1e-9])) for _ in range(901)]
+    values += [(k, float(rng.randrange(k + 3))) for k in range(1, 9) for _ in range(k * 2)] + [(9, None), (10, 1.0), (10, 4.0)]
+    df = spark.createDataFrame(values, "k long, v double")
+    for most in (100_000, 5):
+        got = {r.k: r.median for r in exact_median(df, "k", "v", most).collect()}
+        assert got == {k: statistics.median(v for q, v in values if q == k) for k in range(11) if k != 9}

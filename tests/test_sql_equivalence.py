@@ -81,6 +81,10 @@ CASES = {
     "device_notifications_feed": (jobs.device_notifications_feed, devices_sql.NOTIFICATION_FEED_SQL),
     "device_alarm_summary": (jobs.device_alarm_summary, devices_sql.ALARM_SUMMARY_SQL),
     "device_outage_sessions": (jobs.device_outage_sessions, devices_sql.OUTAGE_SESSIONS_SQL),
+    "outage_gap_overlap": (jobs.outage_gap_overlap, devices_sql.OUTAGE_GAP_OVERLAP_SQL),
+    "alarm_early_signs": (jobs.alarm_early_signs, devices_sql.ALARM_EARLY_SIGNS_SQL),
+    "month_close_restatement": (jobs.month_close_restatement, readings_sql.MONTH_CLOSE_RESTATEMENT_SQL),
+    "screen_reading_spikes": (jobs.screen_reading_spikes, readings_sql.READING_SPIKES_SQL),
     "alarm_consumption_context": (jobs.alarm_consumption_context, devices_sql.ALARM_CONSUMPTION_CONTEXT_SQL),
 }
 

@@ -153,6 +153,26 @@ def load_factor_month(spark: SparkSession, base: str) -> DataFrame:
     return readings.load_factor_month(readings.hourly_consumption(valid(spark, base)), Tables(spark, base).meters)
 
 
+def month_close_restatement(spark: SparkSession, base: str, close_hours: int = 48) -> DataFrame:
+    """Monthly use and expense per electric meter as known at the month's close, and as known now."""
+    t = Tables(spark, base)
+    return readings.month_close_restatement(t.meter_readings, t.meters, close_hours)
+
+
+def _screened(spark: SparkSession, base: str, factor: float) -> str:
+    """Write the clean readings, and their split into spikes and others; return the folder of the split."""
+    folder = run_dir(spark, "screened_readings")
+    write_parquet(clean(spark, base), f"{folder}/clean")
+    readings.write_screened(spark.read.parquet(f"{folder}/clean"), f"{folder}/screened", factor)
+    return f"{folder}/screened"
+
+
+def screen_reading_spikes(spark: SparkSession, base: str, factor: float = 100.0) -> DataFrame:
+    """Write the clean readings without spikes; return the spikes, which are far above their meter's median."""
+    return readings.read_screened(spark, _screened(spark, base, factor), spike=True).select(
+        "reading_id", "meter_id", "ts", "units", "median_units")
+
+
 def upsert_meter_readings(spark: SparkSession, base: str, months_per_batch: int = 12) -> DataFrame:
     """Merge the readings year by year of arrival into a clean table of this run."""
     t = Tables(spark, base)
@@ -504,6 +524,16 @@ def device_outage_sessions(spark: SparkSession, base: str, gap_minutes: float =
     return devices.outage_sessions(Tables(spark, base).device_notifications, gap_minutes)
 
 
+def outage_gap_overlap(spark: SparkSession, base: str) -> DataFrame:
+    """Error incidents that overlap a reading gap of the same meter: logger outages rather than low use."""
+    return devices.outage_gap_overlap(device_outage_sessions(spark, base), reading_gap_report(spark, base))
+
+
+def alarm_early_signs(spark: SparkSession, base: str, days: float = 7.0) -> DataFrame:
+    """Which notification codes tend to precede a failure of the same meter."""
+    return devices.alarm_early_signs(Tables(spark, base).device_notifications, days)
+
+
 def alarm_consumption_context(spark: SparkSession, base: str) -> DataFrame:
     """Each error notification of an electric meter with that day's use."""
     t = Tables(spark, base)
@@ -532,6 +562,12 @@ def daily_consumption_forecast(spark: SparkSession, base: str) -> DataFrame:
     return fleet.daily_consumption_forecast(day_mart(spark, base))
 
 
+def forecast_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """The daily forecast tested on the last known month, beside a naive forecast."""
+    totals = day_mart(spark, base).where("total is not null").select("meter_id", "day", "total")
+    return fleet.forecast_backtest(_written(spark, totals, "forecast_backtest"))
+
+
 # ---------------------------------------------------------------- dashboard jobs
 
 def overview_report(spark: SparkSession, base: str, year: int = DEFAULT_YEAR,

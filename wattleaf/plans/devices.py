@@ -8,12 +8,13 @@ compared trimmed and lower-cased.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattleaf.functions.calendar import utc_day, utc_text
-from wattleaf.functions.codes import norm_lower
-from wattleaf.operators.sequences import gap_sessions
+from wattleaf.functions.codes import norm_lower, trimmed
+from wattleaf.operators.intervals import overlapping_spans
+from wattleaf.operators.sequences import gap_sessions, next_event
 from wattleaf.plans.energy import meters_of_kind
 
 NOTIFICATION_COLUMNS = ["notification_id", "meter_id", "ts", "severity", "code", "message", "acknowledged"]
@@ -53,6 +54,39 @@ def outage_sessions(notifications: DataFrame, gap_minutes: float = 30.0) -> Data
         F.count(F.when(F.col("severity") == "critical", 1)).alias("critical")).drop("session_start")
 
 
+def outage_gap_overlap(incidents: DataFrame, gaps: DataFrame) -> DataFrame:
+    """Error incidents and reading gaps of the same meter that overlap, with the hours both cover."""
+    pairs = overlapping_spans(incidents.select("meter_id", "start_ts", "end_ts", "notifications"),
+                              gaps.select("meter_id", "gap_start", "gap_end"), ["meter_id"],
+                              ("start_ts", "end_ts"), ("gap_start", "gap_end"))
+    return pairs.select("meter_id", "start_ts", "end_ts", "notifications", "gap_start", "gap_end",
+                        (F.col("overlap_seconds") / 3600.0).alias("overlap_hours"))
+
+
+def alarm_early_signs(notifications: DataFrame, days: float = 7.0) -> DataFrame:
+    """Per code of a warning: how often the same meter failed soon after, and how long that took on average.
+
+    Notifications of severity error or critical are failures, all others warnings. A warning is followed if a failure
+    comes later than it, by ``days`` at most. ``overall_share`` is the share over all codes, to compare with.
+    """
+    rows = notifications_once(notifications).where("ts is not null").select(
+        "notification_id", "meter_id", "ts", F.upper(trimmed("code")).alias("code"), norm_lower("severity").alias("severity"))
+    failed = F.coalesce(F.col("severity").isin("error", "critical"), F.lit(False))
+    # The next failure strictly after a warning is the first one a microsecond later or after that.
+    warnings = rows.where(~failed).withColumn("after", F.timestamp_micros(F.unix_micros("ts") + 1))
+    failures = rows.where(failed).select("meter_id", F.col("ts").alias("failed_at"), "notification_id")
+    following = next_event(warnings.select("meter_id", "after").distinct(), "after", failures, "failed_at",
+                           "notification_id", ["meter_id"]).select("meter_id", "after", "failed_at")
+    hours = (F.unix_micros("failed_at") - F.unix_micros("ts")) / 3_600_000_000.0
+    soon = F.when(hours <= days * 24, hours)
+    per_code = (warnings.join(following, ["meter_id", "after"], "left").groupBy("code")
+                .agg(F.count("*").alias("warnings"), F.count(soon).alias("followed"), F.avg(soon).alias("mean_lead_hours")))
+    everything = Window.partitionBy(F.lit(0))  # one row for each code
+    return per_code.select("code", "warnings", "followed", (F.col("followed") / F.col("warnings")).alias("share"),
+                           (F.sum("followed").over(everything) / F.sum("warnings").over(everything)).alias("overall_share"),
+                           "mean_lead_hours")
+
+
 def alarm_consumption_context(notifications: DataFrame, meters: DataFrame, day_mart: DataFrame) -> DataFrame:
     """Each error notification of an electric meter with that day's and the previous day's use."""
     electric = meters_of_kind(meters, "electric").select("meter_id")

@@ -2,6 +2,7 @@
 raw tables registered as views. Tests compare each with the Spark job."""
 
 from wattleaf.plans.energy_sql import ENERGY_DAY_MART_CTE
+from wattleaf.plans.readings_sql import READING_GAP_REPORT_SQL
 
 ERRORS_CTE = """
 errs as (
@@ -53,3 +54,26 @@ select upper(trim(code)) as code, cast(year(timezone('UTC', ts)) as integer) as
 from (select * from device_notifications qualify row_number() over (partition by notification_id) = 1)
 where ts is not null group by all
 """
+
+OUTAGE_GAP_OVERLAP_SQL = "with incidents as (" + OUTAGE_SESSIONS_SQL + "), gaps as (" + READING_GAP_REPORT_SQL + """)
+select i.meter_id, start_ts, end_ts, notifications, gap_start, gap_end,
+  (least(epoch_us(end_ts), epoch_us(gap_end)) - greatest(epoch_us(start_ts), epoch_us(gap_start))) / 3600000000.0
+    as overlap_hours
+from incidents i join gaps g on i.meter_id = g.meter_id and start_ts < gap_end and end_ts > gap_start
+"""
+
+ALARM_EARLY_SIGNS_SQL = """
+with rows as (
+  select meter_id, ts, upper(trim(code)) as code, coalesce(lower(trim(severity)) in ('error', 'critical'), false) as failed
+  from (select * from device_notifications qualify row_number() over (partition by notification_id) = 1)
+  where ts is not null),
+warned as (
+  select w.code, (select min(epoch_us(f.ts)) - epoch_us(w.ts) from rows f
+                  where f.failed and f.meter_id = w.meter_id and f.ts > w.ts) / 3600000000.0 as lead
+  from rows w where not w.failed)
+select code, count(*) as warnings, count(*) filter (where lead <= 168) as followed,
+  count(*) filter (where lead <= 168) / count(*) as share,
+  sum(count(*) filter (where lead <= 168)) over () / sum(count(*)) over () as overall_share,
+  avg(lead) filter (where lead <= 168) as mean_lead_hours
+from warned group by code
+"""

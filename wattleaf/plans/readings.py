@@ -10,15 +10,19 @@ ERR. Every reading report starts from these two definitions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattleaf.functions.calendar import days_in_month, month_int, utc_day, utc_hour, year_int
 from wattleaf.functions.codes import norm_lower, norm_upper
+from wattleaf.functions.tariff import DEFAULT_TARIFF, ONPEAK_FIRST_HOUR, ONPEAK_LAST_HOUR, Tariff
 from wattleaf.operators.latest import latest_by
+from wattleaf.operators.quantiles import exact_median
 from wattleaf.operators.sequences import consecutive_gaps
 from wattleaf.sources.sinks import write_parquet
 
+SCREENED_DDL = ("reading_id long, meter_id long, ts timestamp, units double, status string, received_at timestamp, "
+                "median_units double, spike boolean")
 READING_COLUMNS = ["reading_id", "meter_id", "ts", "units", "status", "received_at"]
 
 
@@ -70,6 +74,12 @@ def _with_reason(current: DataFrame, meters: DataFrame) -> DataFrame:
     return judged.withColumn("reason", reason)
 
 
+def _passes_row_rules() -> Column:
+    """All rules but the registry check."""
+    return (F.col("ts").isNotNull() & F.col("units").isNotNull() & (F.col("units") >= 0)
+            & ~F.coalesce(norm_upper("status") == F.lit("ERR"), F.lit(False)))
+
+
 def valid_versions(readings: DataFrame) -> DataFrame:
     """Current versions passing every rule except the registry check, status normalised.
 
@@ -77,11 +87,8 @@ def valid_versions(readings: DataFrame) -> DataFrame:
     (``registered``): it then joins one row per meter and day instead of one
     row per reading.
     """
-    current = current_versions(readings)
-    ok = (F.col("ts").isNotNull() & F.col("units").isNotNull() & (F.col("units") >= 0)
-          & ~F.coalesce(norm_upper("status") == F.lit("ERR"), F.lit(False)))
-    return current.where(ok).select("reading_id", "meter_id", "ts", "units",
-                                    norm_upper("status").alias("status"), "received_at")
+    return current_versions(readings).where(_passes_row_rules()).select(
+        "reading_id", "meter_id", "ts", "units", norm_upper("status").alias("status"), "received_at")
 
 
 def registered(df: DataFrame, meters: DataFrame) -> DataFrame:
@@ -253,3 +260,52 @@ def meter_status_summary(readings: DataFrame) -> DataFrame:
         F.count(F.when(status == "EST", 1)).alias("est"),
         F.count(F.when(status == "ERR", 1)).alias("err"),
         F.count(F.when(~F.coalesce(status.isin("OK", "EST", "ERR"), F.lit(False)), 1)).alias("other"))
+
+
+def month_close_restatement(readings: DataFrame, meters: DataFrame, close_hours: int = 48,
+                            tariff: Tariff = DEFAULT_TARIFF) -> DataFrame:
+    """Units and expense per electric meter and UTC month, as known when the month closed and as known now.
+
+    A month closes ``close_hours`` after its end. A version of a reading is what was known at the close if it had
+    arrived by then and its next version had not, and what is known now if there is no next one. So one pass over the
+    versions gives both figures.
+    """
+    order = Window.partitionBy("reading_id").orderBy(
+        F.col("received_at").asc(), F.col("ts").asc_nulls_first(), F.col("units").asc_nulls_first(),
+        F.col("status").asc_nulls_first())
+    following = F.lead("received_at").over(order)
+    versions = (readings.select(*READING_COLUMNS).withColumn("_next", following)
+                .where(F.col("_next").isNull() | (F.col("_next") > F.col("received_at")))  # else a copy
+                .where(_passes_row_rules()))
+    day = utc_day("ts")
+    close = F.timestamp_seconds((F.unix_date(F.last_day(day)).cast("long") + 1) * 86_400 + close_hours * 3600)
+    final = F.col("_next").isNull()
+    closed = (F.col("received_at") <= close) & (final | (F.col("_next") > close))
+    hour = utc_hour("ts")
+    rate = F.when(hour.between(ONPEAK_FIRST_HOUR, ONPEAK_LAST_HOUR), tariff.on_peak).otherwise(tariff.off_peak)
+    known = {"closed": closed, "final": final}
+    zero = F.lit(0.0)
+    totals = (versions.where(closed | final).groupBy("meter_id", year_int(day).alias("year"), month_int(day).alias("month"))
+              .agg(*[F.count(F.when(when, 1)).alias(f"{name}_readings") for name, when in known.items()],
+                   *[F.coalesce(F.sum(F.when(when, F.col("units"))), zero).alias(f"{name}_units") for name, when in known.items()],
+                   *[F.coalesce(F.sum(F.when(when, F.col("units") * rate)), zero).alias(f"{name}_expense")
+                     for name, when in known.items()]))
+    return totals.join(meters.where(norm_lower("kind") == "electric").select("meter_id"), "meter_id", "left_semi")
+
+
+def with_usual_level(clean: DataFrame) -> DataFrame:
+    """Clean readings with median_units: the exact median of their meter's positive units (null without any)."""
+    usual = exact_median(clean.where("units > 0"), "meter_id", "units").withColumnRenamed("median", "median_units")
+    return clean.join(usual, "meter_id", "left").select(*clean.columns, "median_units")
+
+
+def write_screened(clean: DataFrame, path: str, factor: float = 100.0) -> None:
+    """Write clean readings split by ``spike``: units above ``factor`` times their meter's median, or not."""
+    spike = F.coalesce(F.col("units") > F.lit(float(factor)) * F.col("median_units"), F.lit(False))
+    write_parquet(with_usual_level(clean).withColumn("spike", spike), path, partition_by=["spike"])
+
+
+def read_screened(spark: SparkSession, path: str, spike: bool) -> DataFrame:
+    """The spikes, or the readings without them."""
+    rows = spark.read.schema(SCREENED_DDL).parquet(path)
+    return rows.where(F.col("spike") == spike).drop("spike")

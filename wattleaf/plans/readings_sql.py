@@ -130,3 +130,34 @@ select meter_id, cast(year(timezone('UTC', ts)) as integer) as year,
   count(*) filter (where status is null or upper(trim(status)) not in ('OK', 'EST', 'ERR')) as other
 from current_versions where ts is not null group by all
 """
+
+MONTH_CLOSE_RESTATEMENT_SQL = """
+with rows as (select distinct * from meter_readings),
+months as (
+  select distinct cast(date_trunc('month', timezone('UTC', ts)) as date) as m from rows where ts is not null),
+known as (
+  select m, r.*, false as final from months, rows r
+  where epoch_us(r.received_at) <= epoch_us(m + interval 1 month) + 48 * 3600000000
+  qualify received_at = max(received_at) over (partition by m, reading_id)
+  union all
+  select m, r.*, true as final from months, rows r
+  qualify received_at = max(received_at) over (partition by m, reading_id)),
+clean as (
+  select *, hour(timezone('UTC', ts)) between 8 and 18 as onpeak from known
+  where cast(date_trunc('month', timezone('UTC', ts)) as date) = m and units >= 0
+    and coalesce(upper(trim(status)) <> 'ERR', true)
+    and meter_id in (select meter_id from meters where lower(trim(kind)) = 'electric'))
+select meter_id, cast(year(m) as integer) as year, cast(month(m) as integer) as month,
+  count(*) filter (where not final) as closed_readings, count(*) filter (where final) as final_readings,
+  coalesce(sum(units) filter (where not final), 0) as closed_units,
+  coalesce(sum(units) filter (where final), 0) as final_units,
+  coalesce(sum(units * case when onpeak then 4.1839 else 2.6037 end) filter (where not final), 0) as closed_expense,
+  coalesce(sum(units * case when onpeak then 4.1839 else 2.6037 end) filter (where final), 0) as final_expense
+from clean group by all
+"""
+
+READING_SPIKES_SQL = "with " + CLEAN_READINGS_CTE + """,
+usual as (select meter_id, median(units) as median_units from clean_readings where units > 0 group by meter_id)
+select reading_id, meter_id, ts, units, median_units from clean_readings join usual using (meter_id)
+where units > 100 * median_units
+"""
