@@ -97,8 +97,3 @@ def split_onpeak(units: Column | str) -> Column:
 
 def split_offpeak(units: Column | str) -> Column:
     return _col(units) / F.lit(24.0) * F.lit(float(OFFPEAK_SHARE_HOURS))
-
-
-def is_onpeak_hour(hour: Column | str, first: int = ONPEAK_FIRST_HOUR,
-                   last: int = ONPEAK_LAST_HOUR) -> Column:
-    return _col(hour).between(first, last)

@@ -148,31 +148,3 @@ def read_live(spark: SparkSession, table_root: str, schema: str, partitions: lis
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("basePath", table_root).parquet(*paths).drop("version")
-
-
-def read_partitions(spark: SparkSession, table_root: str, partitions: list[str], schema: str) -> DataFrame:
-    """Read only the named partition folders of a table (those that exist).
-
-    Avoids listing every partition of a large table when a job needs a few:
-    one listing of the table's top level (or of the parents of two-level
-    names), then a read of the existing folders with the table root as base
-    path, so partition columns keep their values. ``schema`` declares all
-    columns, partition columns included.
-    """
-    fs, root = _fs(spark, table_root)
-    if not fs.exists(root):
-        return spark.createDataFrame([], schema)
-    parents = {p.rsplit("/", 1)[0] if "/" in p else "" for p in partitions}
-    present = set()
-    for parent in parents:
-        folder = f"{table_root.rstrip('/')}/{parent}" if parent else table_root.rstrip("/")
-        _, jfolder = _fs(spark, folder)
-        if not fs.exists(jfolder):
-            continue
-        for status in fs.listStatus(jfolder):
-            name = status.getPath().getName()
-            present.add(f"{parent}/{name}" if parent else name)
-    paths = [f"{table_root.rstrip('/')}/{p}" for p in partitions if p in present]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", table_root).parquet(*paths)

@@ -233,9 +233,11 @@ def changed_months(marks: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def refresh_day_mart(spark: SparkSession, batch: DataFrame | None, meters: DataFrame, targets: DataFrame, root: str,
-                     earlier: list[int]) -> None:
+                     earlier: list[int]) -> list[str]:
     """Merge a batch, if any, into the clean table, then recompute the touched day-mart meter-months.
 
+    Returns the month partitions that changed.
+
     The clean table under ``root`` is kept by ``merge_batch_into_clean``
     (partitioned by month of ts). The meter-months touched by any version of
     the batch's readings, or whose targets have changed since the last refresh, are
@@ -251,7 +253,7 @@ def refresh_day_mart(spark: SparkSession, batch: DataFrame | None, meters: DataF
     try:
         months = sorted({(r[0], r[1]) for r in keys.select("year", "month").distinct().collect()})
         if not months:
-            return
+            return []
         parts, version = _month_partitions(months), uuid.uuid4().hex
         clean = (read_live(spark, f"{root}/clean", CLEAN_DDL, parts)
                  .join(keys, ["meter_id", "year", "month"], "left_semi").select(*READING_COLUMNS))
@@ -265,6 +267,7 @@ def refresh_day_mart(spark: SparkSession, batch: DataFrame | None, meters: DataF
         write_parquet(marks.join(keys.select("year", "month").distinct(), ["year", "month"], "left_semi"),
                       f"{root}/target_marks/version={version}", partition_by=["year", "month"])
         publish_partitions(spark, f"{root}/target_marks", version, parts)
+        return parts
     finally:
         for frame in (marks, keys, touched):
             if frame is not None:
@@ -298,6 +301,6 @@ def incremental_mart_refresh(readings: DataFrame, meters: DataFrame, targets: Da
     return read_mart(spark, root)
 
 
-def read_mart(spark: SparkSession, root: str) -> DataFrame:
-    """The day mart under ``root``."""
-    return read_live(spark, f"{root}/mart", MART_DDL).select(*DAY_MART_COLUMNS)
+def read_mart(spark: SparkSession, root: str, months: list[str] | None = None) -> DataFrame:
+    """The day mart under ``root``, or only its partitions of some months."""
+    return read_live(spark, f"{root}/mart", MART_DDL, months).select(*DAY_MART_COLUMNS)

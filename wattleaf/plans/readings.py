@@ -74,7 +74,7 @@ def _with_reason(current: DataFrame, meters: DataFrame) -> DataFrame:
     return judged.withColumn("reason", reason)
 
 
-def _passes_row_rules() -> Column:
+def passes_row_rules() -> Column:
     """All rules but the registry check."""
     return (F.col("ts").isNotNull() & F.col("units").isNotNull() & (F.col("units") >= 0)
             & ~F.coalesce(norm_upper("status") == F.lit("ERR"), F.lit(False)))
@@ -87,7 +87,7 @@ def valid_versions(readings: DataFrame) -> DataFrame:
     (``registered``): it then joins one row per meter and day instead of one
     row per reading.
     """
-    return current_versions(readings).where(_passes_row_rules()).select(
+    return current_versions(readings).where(passes_row_rules()).select(
         "reading_id", "meter_id", "ts", "units", norm_upper("status").alias("status"), "received_at")
 
 
@@ -276,7 +276,7 @@ def month_close_restatement(readings: DataFrame, meters: DataFrame, close_hours:
     following = F.lead("received_at").over(order)
     versions = (readings.select(*READING_COLUMNS).withColumn("_next", following)
                 .where(F.col("_next").isNull() | (F.col("_next") > F.col("received_at")))  # else a copy
-                .where(_passes_row_rules()))
+                .where(passes_row_rules()))
     day = utc_day("ts")
     close = F.timestamp_seconds((F.unix_date(F.last_day(day)).cast("long") + 1) * 86_400 + close_hours * 3600)
     final = F.col("_next").isNull()

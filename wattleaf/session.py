@@ -9,7 +9,6 @@ temporary folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -69,12 +68,3 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder path for one run of ``job`` in the shared folder."""
     return f"{shared_dir(spark)}/wattleaf/{job}/{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str | None:
-    """The local file system path of ``path``, or None for remote stores."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path if os.path.isabs(path) else None

@@ -16,14 +16,25 @@ from pyspark.sql import functions as F
 from wattleaf.functions.calendar import utc_day
 from wattleaf.functions.codes import norm_lower
 from wattleaf.operators.latest import latest_by
-from wattleaf.operators.tables import path_exists, publish_partitions, read_live, read_partitions
+from wattleaf.operators.tables import live_partitions, path_exists, publish_partitions, read_live
 from wattleaf.plans import maintenance
-from wattleaf.plans.readings import READING_COLUMNS, clean_readings
+from wattleaf.plans.readings import READING_COLUMNS, current_versions, passes_row_rules, registered
 from wattleaf.sources.sinks import write_parquet
 from wattleaf.streaming.common import epoch_upsert, read_upserted, run_to_end, table_stream
 
 _HOUR = 3_600_000_000
-LOG_DDL = "reading_id long, meter_id long, ts timestamp, units double, status string, received_at timestamp, day date"
+ID_BLOCK = 1 << 20
+CURRENT_DDL = ("reading_id long, meter_id long, ts timestamp, units double, status string, received_at timestamp, "
+               "kind string, block long")
+DAILY_DDL = "meter_id long, day date, units decimal(38,12), readings long, kind string, block long"
+
+
+def _by_day(versions: DataFrame, sign: int) -> DataFrame:
+    """What valid reading versions add to their meter's day, or take from it."""
+    day = utc_day("ts")
+    return versions.where(passes_row_rules()).select(
+        "meter_id", day.alias("day"), (F.col("units").cast("decimal(38,12)") * sign).cast("decimal(38,12)").alias("units"),
+        F.lit(sign).cast("long").alias("readings"))
 
 
 def readings_daily(spark: SparkSession, source: str, meters: DataFrame, out_root: str,
@@ -31,40 +42,49 @@ def readings_daily(spark: SparkSession, source: str, meters: DataFrame, out_root
     """Daily units and clean reading counts per meter, from a reading feed.
 
     Rows received more than ``lateness_hours`` after their ``ts`` (or without
-    ``ts``) are ignored. Accepted rows are appended to a log partitioned by
-    day; the days a batch touches are recomputed from the log (newest version
-    per reading, validation rules) and published in the output table. A
-    replayed micro-batch appends identical copies, which the newest-version
-    pick collapses, so replays change nothing. A day older than the lateness
-    bound can receive no row, so its log is never read again: the state a
-    batch reads is bounded by the lateness window.
+    ``ts``) are ignored. The job keeps the current version of each reading, in blocks of
+    neighbouring ids, and the totals of each day, by month. When a newer version arrives, the old one is taken
+    back from its day and meter and the new one is added to its own, so a reading counts once wherever corrections move
+    it. Blocks and months that a micro-batch changes are written anew and go live together, with one
+    record. A replayed micro-batch finds its versions current and changes nothing. Totals are decimal, so they do not
+    depend on the order of arrival.
     """
-    log, out = f"{out_root}/log", f"{out_root}/daily"
+    state = f"{out_root}/daily"
     bound = F.lit(lateness_hours * _HOUR)
     stream = table_stream(spark, source, "meter_readings", files_per_batch)
     accepted = stream.where(F.col("ts").isNotNull()
                             & ((F.unix_micros("received_at") - F.unix_micros("ts")) <= bound))
+    block = F.floor(F.col("reading_id") / ID_BLOCK).cast("long")
+    month = (F.year("day") * 12 + F.month("day")).cast("long")
 
     def per_batch(batch: DataFrame, epoch_id: int) -> None:
-        rows = batch.select(*READING_COLUMNS).withColumn("day", utc_day("ts")).persist()
+        rows = batch.select(*READING_COLUMNS).persist()
+        blocks = [f"kind=current/block={r[0]}" for r in rows.select(block).distinct().collect()]
+        old = read_live(spark, state, CURRENT_DDL, blocks).select(*READING_COLUMNS)
+        ids = rows.select("reading_id").distinct()
+        merged = current_versions(old.unionByName(rows)).persist()
+        changes = (_by_day(old.join(ids, "reading_id", "left_semi"), -1)
+                   .unionByName(_by_day(merged.join(ids, "reading_id", "left_semi"), 1))
+                   .groupBy("meter_id", "day").agg(F.sum("units").alias("units"), F.sum("readings").alias("readings"))
+                   .where("units <> 0 or readings <> 0").persist())
         try:
-            days = [r[0] for r in rows.select("day").distinct().collect()]
-            if not days:
-                return
-            write_parquet(rows, log, partition_by=["day"], mode="append")
-            parts = [f"day={d.isoformat()}" for d in days]
-            logged = read_partitions(spark, log, parts, LOG_DDL).select(*READING_COLUMNS)
-            daily = (clean_readings(logged, meters).groupBy("meter_id", utc_day("ts").alias("day"))
-                     .agg(F.sum("units").alias("units"), F.count(F.lit(1)).alias("readings")))
+            months = [f"kind=daily/block={r[0]}" for r in changes.select(month).distinct().collect()]
+            known = read_live(spark, state, DAILY_DDL, months).select(*changes.columns)
+            daily = (known.unionByName(changes).groupBy("meter_id", "day")
+                     .agg(F.sum("units").cast("decimal(38,12)").alias("units"), F.sum("readings").alias("readings"))
+                     .where("readings > 0"))
             version = uuid.uuid4().hex
-            write_parquet(daily, f"{out}/version={version}", partition_by=["day"])
-            publish_partitions(spark, out, version, parts)
+            for kind, table, part in (("current", merged, block), ("daily", daily, month)):
+                write_parquet(table.withColumn("block", part), f"{state}/version={version}/kind={kind}", partition_by=["block"])
+            publish_partitions(spark, state, version, blocks + months)
         finally:
-            rows.unpersist()
+            for frame in (rows, merged, changes):
+                frame.unpersist()
 
     run_to_end(accepted.writeStream.foreachBatch(per_batch), f"{out_root}/_checkpoint")
-    daily = read_live(spark, out, "meter_id long, day date, units double, readings long")
-    return daily.select("meter_id", "day", "units", "readings")
+    live = [part for part in live_partitions(spark, state) if part.startswith("kind=daily/")]
+    return registered(read_live(spark, state, DAILY_DDL, live), meters).select(
+        "meter_id", "day", F.col("units").cast("double").alias("units"), "readings")
 
 
 LATEST_COLUMNS = ["meter_id", "reading_id", "ts", "units", "status", "received_at"]
@@ -75,16 +95,23 @@ def latest_reading(spark: SparkSession, source: str, out_root: str, files_per_ba
     """Each meter's stored row with the greatest reading_id (then latest received_at).
 
     A streaming aggregate of ``max(struct(reading_id, received_at, ...))`` per
-    meter: its state is one row per meter. Updated meters are upserted.
+    meter: its state is one row per meter. The output table holds one row per meter too, replaced as a whole.
     """
     stream = table_stream(spark, source, "meter_readings", files_per_batch)
     latest = stream.groupBy("meter_id").agg(F.max(F.struct(
         "reading_id", "received_at", "ts", "units", "status")).alias("_m"))
     rows = latest.select("meter_id", *[F.col(f"_m.{c}").alias(c) for c in
                                        ["reading_id", "ts", "units", "status", "received_at"]])
-    out = f"{out_root}/latest"
-    run_to_end(rows.writeStream.outputMode("update").foreachBatch(epoch_upsert(out)), f"{out_root}/_checkpoint")
-    return read_upserted(spark, out, ["meter_id"], LATEST_COLUMNS, LATEST_SCHEMA)
+    out, part = f"{out_root}/latest", "part=0"
+
+    def per_batch(batch: DataFrame, epoch_id: int) -> None:
+        both = read_live(spark, out, f"{LATEST_SCHEMA}, part int").select(*LATEST_COLUMNS).unionByName(batch)
+        version = uuid.uuid4().hex
+        write_parquet(latest_by(both, ["meter_id"], ["reading_id", "received_at"], LATEST_COLUMNS), f"{out}/version={version}/{part}")
+        publish_partitions(spark, out, version, [part])
+
+    run_to_end(rows.select(*LATEST_COLUMNS).writeStream.outputMode("update").foreachBatch(per_batch), f"{out_root}/_checkpoint")
+    return read_live(spark, out, f"{LATEST_SCHEMA}, part int").select(*LATEST_COLUMNS)
 
 
 def device_alert_counts(spark: SparkSession, source: str, out_root: str, files_per_batch: int = 1) -> DataFrame:
@@ -131,23 +158,25 @@ ALERT_COLUMNS = ["meter_id", "year", "month", "first_day", "cumu_total", "cumu_t
 ALERT_SCHEMA = "meter_id long, year int, month int, first_day date, cumu_total double, cumu_target double"
 
 
+def first_breaches(mart: DataFrame) -> DataFrame:
+    """Per meter and month the first day on which month-to-date use exceeds the month-to-date target."""
+    breach = mart.where(F.col("cumu_total") > F.col("cumu_target"))
+    return latest_by(breach.select("meter_id", "year", "month", F.col("day").alias("first_day"), "cumu_total", "cumu_target"),
+                     ["meter_id", "year", "month"], ["first_day"], ALERT_COLUMNS, smallest=True)
+
+
 def target_breach(spark: SparkSession, source: str, meters: DataFrame, targets: DataFrame, out_root: str,
                   files_per_batch: int = 1) -> DataFrame:
-    """Alert once per meter and month on the first day month-to-date use exceeds target.
+    """The first day each month on which a meter's month-to-date use exceeds its target, from a reading feed.
 
     Each micro-batch refreshes the touched meter-months of a day mart kept
-    under ``out_root`` (the incremental refresh of ``maintenance``), then:
-
-    - appends to ``alerts`` the meter-months that breach for the first time
-      (each alert is emitted once and never withdrawn);
-    - upserts into ``alert_state`` the current first breach day and its
-      month-to-date values for every breaching meter-month, so late readings
-      that move or raise the breach update the alert instead of being lost.
+    under ``out_root`` (the incremental refresh of ``maintenance``), then appends to the table ``alerts``
+    the meter-months of these months that breach for the first time. An alert is emitted once and never
+    withdrawn (see ``raised_alerts``). A replayed micro-batch rewrites only its own alerts.
 
-    Both tables are written per micro-batch, so a replayed batch rewrites only
-    its own rows. Returns the alert state.
+    Returns the breaches that stand in the mart now, so corrections may have moved or removed some that were alerted.
     """
-    alerts, state = f"{out_root}/alerts", f"{out_root}/alert_state"
+    alerts = f"{out_root}/alerts"
     stream = table_stream(spark, source, "meter_readings", files_per_batch)
 
     def per_batch(batch: DataFrame, epoch_id: int) -> None:
@@ -155,27 +184,19 @@ def target_breach(spark: SparkSession, source: str, meters: DataFrame, targets:
         try:
             earlier = [b for b in maintenance.committed(spark, out_root) if b < epoch_id]
             maintenance.write_batch(rows, out_root, epoch_id)
-            maintenance.refresh_day_mart(spark, rows, meters, targets, out_root, earlier)
+            months = maintenance.refresh_day_mart(spark, rows, meters, targets, out_root, earlier)
             maintenance.commit(spark, out_root, epoch_id)
-            mart = maintenance.read_mart(spark, out_root)
-            breach = mart.where(F.col("cumu_total").isNotNull() & F.col("cumu_target").isNotNull()
-                                & (F.col("cumu_total") > F.col("cumu_target")))
-            first = latest_by(breach.select("meter_id", "year", "month", F.col("day").alias("first_day"),
-                                            "cumu_total", "cumu_target"),
-                              ["meter_id", "year", "month"], ["first_day"], ALERT_COLUMNS, smallest=True).persist()
-            fresh = first
+            fresh = first_breaches(maintenance.read_mart(spark, out_root, months))
             if path_exists(spark, alerts):
                 raised = (spark.read.schema(f"{ALERT_SCHEMA}, epoch long").parquet(alerts)
                           .where(F.col("epoch") < epoch_id).select("meter_id", "year", "month"))
-                fresh = first.join(raised, ["meter_id", "year", "month"], "left_anti")
+                fresh = fresh.join(raised, ["meter_id", "year", "month"], "left_anti")
             epoch_upsert(alerts)(fresh, epoch_id)
-            epoch_upsert(state)(first, epoch_id)
-            first.unpersist()
         finally:
             rows.unpersist()
 
     run_to_end(stream.writeStream.foreachBatch(per_batch), f"{out_root}/_checkpoint")
-    return read_upserted(spark, state, ["meter_id", "year", "month"], ALERT_COLUMNS, ALERT_SCHEMA)
+    return first_breaches(maintenance.read_mart(spark, out_root))
 
 
 def raised_alerts(spark: SparkSession, out_root: str) -> DataFrame:
