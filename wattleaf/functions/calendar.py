@@ -116,6 +116,12 @@ def _period(prefix: str) -> tuple[_dt.datetime, _dt.datetime] | None:
         return None
 
 
+def in_utc_month(ts: Column | str, year: int, month: int) -> Column:
+    """``ts`` lies in a UTC month, as a range that Spark pushes into the scan."""
+    start, end = _period(f"{year:04d}-{month:02d}")
+    return (_col(ts) >= F.lit(start)) & (_col(ts) < F.lit(end))
+
+
 def text_prefix_predicate(ts: Column | str, prefix: str) -> Column:
     """``ts`` written as UTC 'yyyy-MM-dd HH:mm:ss' is LIKE ``prefix`` followed by '%'.
 

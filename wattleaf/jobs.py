@@ -15,12 +15,12 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from wattleaf.functions.calendar import parse_request_date
-from wattleaf.plans import (devices, energy, fleet, maintenance, readings, registry, reports, target_log, targets,
-                            water)
+from wattleaf.functions.calendar import in_utc_month, parse_request_date
+from wattleaf.plans import (devices, energy, fleet, maintenance, marts, readings, registry, reports, target_log,
+                            targets, water)
 from wattleaf.session import run_dir
 from wattleaf.sources.sinks import write_parquet
-from wattleaf.sources.tables import ELECTRIC_TARGETS, WATER_TARGETS, Tables
+from wattleaf.sources.tables import DEVICE_NOTIFICATIONS, ELECTRIC_TARGETS, WATER_TARGETS, Tables
 
 DEFAULT_YEAR = 2024
 DEFAULT_MONTH = 2
@@ -51,6 +51,20 @@ def day_mart(spark: SparkSession, base: str) -> DataFrame:
     return energy.energy_day_mart(valid(spark, base), t.meters, t.electric_targets)
 
 
+def day_mart_of_month(spark: SparkSession, base: str, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH) -> DataFrame:
+    """One month of the electric day mart, from the readings and targets of that month."""
+    t = Tables(spark, base)
+    rows = readings.valid_versions_of_month(t.meter_readings, year, month)
+    return energy.energy_day_mart(rows, t.meters, t.electric_targets.where(in_utc_month("ts", year, month)))
+
+
+def water_day_of_month(spark: SparkSession, base: str, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH) -> DataFrame:
+    """One month of the water day mart, from the readings and targets of that month."""
+    t = Tables(spark, base)
+    rows = readings.valid_versions_of_month(t.meter_readings, year, month)
+    return water.water_day_mart(rows, t.meters, t.water_targets.where(in_utc_month("ts", year, month)))
+
+
 def month_mart(spark: SparkSession, base: str) -> DataFrame:
     """The electric month mart, computed from the raw tables."""
     return energy.energy_month_mart(day_mart(spark, base))
@@ -229,13 +243,13 @@ def target_coverage_gaps(spark: SparkSession, base: str) -> DataFrame:
 def overview_month_header(spark: SparkSession, base: str, request_date: str = DEFAULT_REQUEST_DATE) -> DataFrame:
     """Total units and final running expense over all meters for the month of a request date."""
     year, month = parse_request_date(request_date)
-    return energy.overview_month_header(day_mart(spark, base), year, month)
+    return energy.overview_month_header(day_mart_of_month(spark, base, year, month), year, month)
 
 
 def overview_cumulative_day(spark: SparkSession, base: str, year: int = DEFAULT_YEAR,
                             month: int = DEFAULT_MONTH) -> DataFrame:
     """Month-to-date actual and target per electric meter and day of one month."""
-    return energy.overview_cumulative_day(day_mart(spark, base), year, month)
+    return energy.overview_cumulative_day(day_mart_of_month(spark, base, year, month), year, month)
 
 
 def electric_day_expense(spark: SparkSession, base: str) -> DataFrame:
@@ -379,7 +393,7 @@ def tier_expense_chained(spark: SparkSession, base: str) -> DataFrame:
 def overview_water_expense(spark: SparkSession, base: str, year: int = DEFAULT_YEAR,
                            month: int = DEFAULT_MONTH) -> DataFrame:
     """Water month rows of one month with that month's expense."""
-    return water.overview_water_expense(water_month(spark, base), year, month)
+    return water.overview_water_expense(water.water_month_mart(water_day_of_month(spark, base, year, month)), year, month)
 
 
 def night_flow_alerts(spark: SparkSession, base: str) -> DataFrame:
@@ -498,15 +512,12 @@ def target_day_conflicts(spark: SparkSession, base: str) -> DataFrame:
 
 def device_notifications_feed(spark: SparkSession, base: str) -> DataFrame:
     """The notification list; a table that cannot be read gives an empty list."""
-    from wattleaf.plans.devices import NOTIFICATION_COLUMNS
-    from wattleaf.sources.tables import DEVICE_NOTIFICATIONS
     try:
-        t = Tables(spark, base).device_notifications
-        t.count()  # reads the footers of all files, so a missing or damaged one is found here
-        return devices.notification_feed(t)
+        # Stored first, so that damage anywhere in the table shows here and not in what the caller does next.
+        feed = devices.notification_feed(Tables(spark, base).device_notifications)
+        return _written(spark, feed, "device_notifications_feed")
     except (PySparkException, Py4JJavaError):
-        empty = spark.createDataFrame([], DEVICE_NOTIFICATIONS).select(*NOTIFICATION_COLUMNS)
-        return devices.notification_feed(empty)
+        return devices.notification_feed(spark.createDataFrame([], DEVICE_NOTIFICATIONS))
 
 
 def notification_code_frequency(spark: SparkSession, base: str) -> DataFrame:
@@ -573,9 +584,16 @@ def forecast_backtest(spark: SparkSession, base: str) -> DataFrame:
 def overview_report(spark: SparkSession, base: str, year: int = DEFAULT_YEAR,
                     month: int = DEFAULT_MONTH) -> DataFrame:
     """The monthly overview job as JSON rows per section."""
-    wd = water_day(spark, base)
-    return reports.as_sections(reports.overview_report(day_mart(spark, base), wd, water.water_month_mart(wd),
-                                                       year, month))
+    wd = water_day_of_month(spark, base, year, month)
+    return reports.as_sections(reports.overview_report(day_mart_of_month(spark, base, year, month), wd,
+                                                       water.water_month_mart(wd), year, month))
+
+
+def publish_reporting_marts(spark: SparkSession, base: str) -> DataFrame:
+    """Build and publish the day and month marts together; return their control totals."""
+    t, folder = Tables(spark, base), run_dir(spark, "reporting_marts")
+    marts.publish_marts(t.meter_readings, t.meters, t.electric_targets, t.water_targets, folder)
+    return marts.control_totals(spark, folder)
 
 
 def electric_dashboard(spark: SparkSession, base: str, grain: str = "day") -> DataFrame:

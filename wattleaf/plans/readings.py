@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattleaf.functions.calendar import days_in_month, month_int, utc_day, utc_hour, year_int
+from wattleaf.functions.calendar import days_in_month, in_utc_month, month_int, utc_day, utc_hour, year_int
 from wattleaf.functions.codes import norm_lower, norm_upper
 from wattleaf.functions.tariff import DEFAULT_TARIFF, ONPEAK_FIRST_HOUR, ONPEAK_LAST_HOUR, Tariff
 from wattleaf.operators.latest import latest_by
@@ -91,6 +91,19 @@ def valid_versions(readings: DataFrame) -> DataFrame:
         "reading_id", "meter_id", "ts", "units", norm_upper("status").alias("status"), "received_at")
 
 
+def valid_versions_of_month(readings: DataFrame, year: int, month: int) -> DataFrame:
+    """The ``valid_versions`` with ts in one UTC month, without reading all history.
+
+    A correction can move a reading into or out of the month, so all versions of each reading that has one in the month are
+    looked up. Both steps filter by a range that reaches the scan: of ts, then of reading_id, which grows with arrival.
+    """
+    in_month = readings.where(in_utc_month("ts", year, month))
+    low, high = in_month.agg(F.min("reading_id"), F.max("reading_id")).first()
+    near = readings.where(F.col("reading_id").between(F.lit(low).cast("long"), F.lit(high).cast("long")))
+    versions = near.join(in_month.select("reading_id").distinct(), "reading_id", "left_semi")
+    return valid_versions(versions).where(in_utc_month("ts", year, month))
+
+
 def registered(df: DataFrame, meters: DataFrame) -> DataFrame:
     """Rows of ``df`` whose meter_id is in the registry."""
     return df.join(meters.select("meter_id"), "meter_id", "left_semi")
