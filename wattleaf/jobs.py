@@ -16,8 +16,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from wattleaf.functions.calendar import in_utc_month, parse_request_date
-from wattleaf.plans import (devices, energy, fleet, maintenance, marts, readings, registry, reports, target_log,
-                            targets, water)
+from wattleaf.plans import (devices, energy, fleet, maintenance, marts, readings, registry, reports, summaries,
+                            target_log, targets, water)
 from wattleaf.session import run_dir
 from wattleaf.sources.sinks import write_parquet
 from wattleaf.sources.tables import DEVICE_NOTIFICATIONS, ELECTRIC_TARGETS, WATER_TARGETS, Tables
@@ -563,6 +563,14 @@ def approx_heavy_meters(spark: SparkSession, base: str, share: float = 0.05) ->
     return fleet.heavy_meters(Tables(spark, base).meter_readings, share)
 
 
+def usage_summary_periods(spark: SparkSession, base: str) -> DataFrame:
+    """Reporting electric meters and typical daily use of every month, quarter and year, from stored summaries."""
+    folder = run_dir(spark, "usage_summaries")
+    totals = _written(spark, day_mart(spark, base).select("meter_id", "day", "total"), "usage_totals")
+    summaries.renew_summaries(spark, folder, totals)
+    return summaries.usage_of_periods(spark, folder)
+
+
 def load_profile_clusters(spark: SparkSession, base: str, k: int = 4) -> DataFrame:
     """Meters clustered by their normalised 24-hour load profile."""
     return fleet.load_profile_clusters(hourly(spark, base), k)
