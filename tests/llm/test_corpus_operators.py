@@ -206,7 +206,8 @@ def test_strings_of_earlier_documents_go(docs, odd_texts):
             if first[text[at:at + 50]] < r.doc_id:
                 gone[at:at + 50] = True
         assert bytes(r.kept) == np.frombuffer(text, np.uint8)[~gone].tobytes()
-        assert (r.n_bytes, r.n_removed) == (len(text), gone.sum())
+        spans = sum(g and not before for g, before in zip(gone, [False, *gone]))
+        assert (r.n_bytes, r.n_removed, r.n_spans) == (len(text), gone.sum(), spans)
 
 
 def test_passages_that_occur_twice_go(docs, odd_texts):

@@ -104,15 +104,16 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, stride: int
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for name, text, copies, runs in zip(*(batch[c] for c in ("id", "text", "fact", "runs")), strict=True):
+            columns = (batch[c] for c in ("id", "text", "fact", "first_windows", "windows"))
+            for name, text, copies, starts, counts in zip(*columns, strict=True):
                 words = bytes(text).split()
                 gone = np.full(len(words), len(words) >= window) if copies > 1 else \
-                    covered(runs if runs is not None else [], len(words), window)
+                    covered(starts, counts, len(words), window)
                 rows.append((name, len(words), int(gone.sum()),
                              b" ".join(word for word, cut in zip(words, gone.tolist(), strict=True) if not cut)))
             yield pd.DataFrame(rows, columns=["id", "n_words", "n_removed", "kept"])
 
-    return (texts.join(known, F.col("name") == F.col("other")).select("id", "text", "fact", "runs")
+    return (texts.join(known, F.col("name") == F.col("other")).select("id", "text", "fact", "first_windows", "windows")
             .mapInPandas(remove, "id string, n_words long, n_removed long, kept binary")
             .select(F.col("id").cast("long").alias("doc_id"), "n_words", "n_removed", "kept"))
 

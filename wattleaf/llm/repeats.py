@@ -154,7 +154,7 @@ def _unpack_segments(packed: list[tuple[int, bytes]], kind: str) -> Segments:
 
 def repeats(texts: DataFrame, facts: DataFrame, units: Units, kind: str, window: int, stretch: int, parts: int,
             find: Callable[[Segments], Iterator[tuple[np.ndarray, np.ndarray]]], within: bool = False) -> DataFrame:
-    """Windows of texts that ``find`` reports: name, runs (pairs of a first window and a number of windows).
+    """Windows of texts that ``find`` reports, as runs: name, and for each run its first window and number of windows.
 
     ``texts`` has name and text (binary), ``facts`` a row per name with a number
     ``fact`` that ``find`` needs. ``units`` turns a text into numbers, and ``kind`` is the numpy type
@@ -213,9 +213,7 @@ def repeats(texts: DataFrame, facts: DataFrame, units: Units, kind: str, window:
         order = np.lexsort((start, name))
         name, start = name[order], start[order]
         first = np.flatnonzero(np.concatenate([[True], (name[1:] != name[:-1]) | (start[1:] != start[:-1] + 1)])[:len(name)])
-        runs = np.stack([start[first], np.diff(np.append(first, len(name)))], axis=1).astype(np.int32)
-        groups = _split_by(name[first])
-        return pd.DataFrame({"name": [name[first[own[0]]] for own in groups], "runs": [runs[own].tobytes() for own in groups]})
+        return pd.DataFrame({"name": name[first], "first": start[first], "count": np.diff(np.append(first, len(name)))})
 
     wanted = (texts.select("name", "text").mapInPandas(anchors, "part long, anchors binary, texts binary, times binary")
               .groupBy("part").applyInPandas(_repeated(parts), "name long, part long, anchors binary")
@@ -224,15 +222,15 @@ def repeats(texts: DataFrame, facts: DataFrame, units: Units, kind: str, window:
     # All columns of the texts go along: so the caller's own join by name can use the same shuffle.
     return (texts.join(wanted, F.col("name") == F.col("other"))
             .mapInPandas(cut, "part long, n array<long>, data array<binary>")
-            .groupBy("part").applyInPandas(shard, "name long, runs binary")
-            .groupBy("name").agg(F.collect_list("runs").alias("runs")))
+            .groupBy("part").applyInPandas(shard, "name long, first int, count int")
+            .groupBy("name").agg(F.collect_list(F.struct("first", "count")).alias("runs"))
+            .select("name", F.col("runs.first").alias("first_windows"), F.col("runs.count").alias("windows")))
 
 
-def covered(runs: list[bytes], n: int, window: int) -> np.ndarray:
-    """Which of a text's ``n`` units lie in one of the windows."""
+def covered(first: np.ndarray | None, count: np.ndarray | None, n: int, window: int) -> np.ndarray:
+    """Which of a text's ``n`` units lie in one of the windows; a text without runs has nulls."""
     edge = np.zeros(n + 1, np.int64)
-    for part in runs:
-        first, count = np.frombuffer(part, np.int32).reshape(-1, 2).T
+    if first is not None:
         np.add.at(edge, first, 1)
-        np.add.at(edge, first + count + window - 1, -1)
+        np.add.at(edge, np.add(first, count) + window - 1, -1)
     return np.cumsum(edge[:n]) > 0

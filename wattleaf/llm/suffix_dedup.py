@@ -152,16 +152,17 @@ def remove_earlier_strings(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for rank, text, first, runs in zip(*(batch[c] for c in ("rank", "text", "fact", "runs")), strict=True):
+            columns = (batch[c] for c in ("rank", "text", "fact", "first_windows", "windows"))
+            for rank, text, first, starts, counts in zip(*columns, strict=True):
                 own = np.frombuffer(text, np.uint8)
                 # An equal text of an earlier document holds every string of this one.
                 gone = np.full(len(own), len(own) >= window) if rank > first else \
-                    covered(runs if runs is not None else [], len(own), window)
+                    covered(starts, counts, len(own), window)
                 spans = int(gone[:1].sum() + (gone[1:] > gone[:-1]).sum())
                 rows.append((rank, len(own), int(gone.sum()), spans, own[~gone].tobytes()))
             yield pd.DataFrame(rows, columns=["rank", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return (texts.join(known, F.col("name") == F.col("other")).select("rank", "text", "fact", "runs")
+    return (texts.join(known, F.col("name") == F.col("other")).select("rank", "text", "fact", "first_windows", "windows")
             .mapInPandas(remove, "rank long, n_bytes long, n_removed long, n_spans long, kept binary")
             .select(F.when(F.col("rank") < last, F.col("rank")).alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept"))
 
