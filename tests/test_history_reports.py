@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from wattleaf import jobs
-from wattleaf.plans import fleet, readings
-from wattleaf.sources.tables import METER_READINGS, METERS
+from wattleaf.plans import fleet, readings, targets
+from wattleaf.sources.tables import METER_READINGS, METERS, Tables
 
 
 def at(text):
@@ -69,3 +69,15 @@ def test_spikes_and_screened_readings_are_all_clean_readings(spark, small, scrat
     ids = lambda rows: {r[0] for r in rows.select("reading_id").collect()}
     assert ids(spikes) | ids(rest) == ids(clean) and not ids(spikes) & ids(rest) and ids(spikes)
     assert ids(spikes) == ids(readings.read_screened(spark, f"{scratch}/3.0", True))
+
+
+def test_proposed_requests_load_as_one_target_for_each_forecast_day(spark, small):
+    t = Tables(spark, small)
+    forecast = jobs.daily_consumption_forecast(spark, small).persist()
+    proposed = jobs.propose_target_requests(spark, small).persist()
+    requests = proposed.select(F.col("site_id").alias("request_id"), "site_id", F.current_timestamp().alias("received_at"), "body")
+    parsed = targets.parse_target_requests(requests, t.meters).persist()
+    assert parsed.where("reason is not null").count() == 0
+    assert parsed.count() == proposed.agg(F.sum("entries")).first()[0] == parsed.select("meter_id", "ts").distinct().count() > 0
+    both = parsed.join(forecast, (parsed.meter_id == forecast.meter_id) & (F.to_date("ts") == F.col("day")))
+    assert both.where("abs(units - forecast_total) <= 0.0500001").count() == parsed.count()

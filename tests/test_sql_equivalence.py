@@ -6,7 +6,7 @@ import pytest
 
 from compare import assert_same_rows, duck
 from wattleaf import jobs
-from wattleaf.plans import devices_sql, energy_sql, marts_sql, readings_sql, registry_sql, targets_sql, water_sql
+from wattleaf.plans import devices_sql, diagnosis_sql, energy_sql, marts_sql, readings_sql, registry_sql, targets_sql, water_sql
 
 CASES = {
     "meter_registry_clean": (jobs.meter_registry_clean, registry_sql.METER_REGISTRY_CLEAN_SQL),
@@ -82,6 +82,10 @@ CASES = {
     "device_alarm_summary": (jobs.device_alarm_summary, devices_sql.ALARM_SUMMARY_SQL),
     "device_outage_sessions": (jobs.device_outage_sessions, devices_sql.OUTAGE_SESSIONS_SQL),
     "publish_reporting_marts": (jobs.publish_reporting_marts, marts_sql.REPORTING_MARTS_SQL),
+    "expense_gap_causes": (jobs.expense_gap_causes, diagnosis_sql.EXPENSE_GAP_CAUSES_SQL),
+    "site_peak_contribution": (jobs.site_peak_contribution, diagnosis_sql.SITE_PEAK_CONTRIBUTION_SQL),
+    "level_shift_dates": (jobs.level_shift_dates, diagnosis_sql.LEVEL_SHIFT_DATES_SQL),
+    "estimate_missing_days": (jobs.estimate_missing_days, diagnosis_sql.ESTIMATE_MISSING_DAYS_SQL),
     "outage_gap_overlap": (jobs.outage_gap_overlap, devices_sql.OUTAGE_GAP_OVERLAP_SQL),
     "alarm_early_signs": (jobs.alarm_early_signs, devices_sql.ALARM_EARLY_SIGNS_SQL),
     "month_close_restatement": (jobs.month_close_restatement, readings_sql.MONTH_CLOSE_RESTATEMENT_SQL),

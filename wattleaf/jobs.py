@@ -16,7 +16,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from wattleaf.functions.calendar import in_utc_month, parse_request_date
-from wattleaf.plans import (devices, energy, fleet, maintenance, marts, readings, registry, reports, summaries,
+from wattleaf.plans import (devices, diagnosis, energy, fleet, maintenance, marts, readings, registry, reports, summaries,
                             target_log, targets, water)
 from wattleaf.session import run_dir
 from wattleaf.sources.sinks import write_parquet
@@ -587,6 +587,41 @@ def forecast_backtest(spark: SparkSession, base: str) -> DataFrame:
     return fleet.forecast_backtest(_written(spark, totals, "forecast_backtest"))
 
 
+# ---------------------------------------------------------------- diagnosis
+
+def expense_gap_causes(spark: SparkSession, base: str) -> DataFrame:
+    """Gap between actual and target electricity expense, split into more use and costlier hours."""
+    return diagnosis.expense_gap_causes(day_mart(spark, base))
+
+
+def site_peak_contribution(spark: SparkSession, base: str, factor: float = 100.0) -> DataFrame:
+    """Each site's hour of highest demand per month and every meter's part in it, without spikes."""
+    rows = readings.read_screened(spark, _screened(spark, base, factor), spike=False)
+    hours = _written(spark, readings.hourly_consumption(rows), "screened_hours")
+    return diagnosis.site_peak_contribution(hours, Tables(spark, base).meters)
+
+
+def level_shift_dates(spark: SparkSession, base: str) -> DataFrame:
+    """The day from which an electric meter's daily use moved to another level."""
+    return diagnosis.level_shift_dates(_written(spark, day_mart(spark, base), "level_shift_days"))
+
+
+def estimate_missing_days(spark: SparkSession, base: str) -> DataFrame:
+    """An unbroken daily series per electric meter, with days lacking readings estimated and marked."""
+    return diagnosis.estimate_missing_days(_written(spark, day_mart(spark, base), "measured_days"))
+
+
+def propose_target_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Write next month's forecast as one target request per site for review, and the meters that none can address."""
+    t, folder = Tables(spark, base), run_dir(spark, "proposed_requests")
+    write_parquet(daily_consumption_forecast(spark, base), f"{folder}/forecast")
+    forecast = spark.read.parquet(f"{folder}/forecast")
+    left_out = diagnosis.addressable_meters(t.meters).where("not addressable").join(forecast, "meter_id", "left_semi")
+    write_parquet(left_out.drop("addressable"), f"{folder}/not_addressable")
+    write_parquet(diagnosis.propose_target_requests(forecast, t.meters), f"{folder}/requests")
+    return spark.read.parquet(f"{folder}/requests")
+
+
 # ---------------------------------------------------------------- dashboard jobs
 
 def overview_report(spark: SparkSession, base: str, year: int = DEFAULT_YEAR,
