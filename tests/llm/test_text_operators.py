@@ -11,7 +11,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from wattleaf.llm import main_text, resampling, spelling
+from wattleaf.llm import main_text, mixing, resampling, spelling
 
 SAMPLE = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -122,6 +122,17 @@ def test_long_and_broken_pages():
     assert main_text.main_text(page, tree, main_text.content_nodes(tree)) == "\n\n".join(["t", "x", "1"] * 5000)
 
 
+def test_copies_in_a_mix_lie_apart(spark):
+    # Made-up texts of one source, which the mix takes twice each.
+    rows = spark.createDataFrame([(i, "w " * (i % 50 + 1), "a") for i in range(400)], "doc_id long, text string, source string")
+    mixed = mixing.mix_sources(rows, share=2.0).withColumn("at", F.monotonically_increasing_id()).orderBy("at").collect()
+    assert len(mixed) == 800
+    last = {}
+    for r in mixed:
+        assert r.at - last.get(r.doc_id, -9) > 2
+        last[r.doc_id] = r.at
+
+
 def test_empty_tables(spark, docs):
     none = docs.where(F.lit(False))
     assert resampling.resample(none, docs).count() == spelling.spelling_groups(none).count() == 0

@@ -99,12 +99,15 @@ def mix_plan(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, repeat: float = 2.0,
                 seed: int = 0, rows_per_stretch: int = 200_000) -> DataFrame:
-    """The mixed corpus: every document with all its columns, as often as ``mix_plan`` takes it."""
+    """The mixed corpus: every document with all its columns, as often as ``mix_plan`` takes it.
+
+    Second copies come after all first ones of their partition, so that whoever reads on does not meet a text twice in a row.
+    """
     rows = docs.select(F.col("doc_id").alias("id"), "source", word_count(F.col("text")).alias("size"),
                        F.struct("*").alias("row"))
     return (_copies(rows, weights, share, repeat, seed, rows_per_stretch).where("copies > 0")
             .select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
-            .select("row.*"))
+            .sortWithinPartitions("copy").select("row.*"))
 
 
 def source_mix(spark: SparkSession, base: str) -> DataFrame:
