@@ -170,6 +170,20 @@ def test_token_counts_match_the_tokenizer(docs, odd_texts):
     assert got == {i: len(tokenizer.encode(text or "").ids) for i, text in enumerate(odd_texts)}
 
 
+def test_merged_token_counts_match_the_tokenizer(docs, odd_texts):
+    import sentencepiece
+    file = f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
+    tokenizer, vocabulary = sentencepiece.SentencePieceProcessor(model_file=file), token_counts.read_vocabulary(file)
+    got = {r.doc_id: r.n_tokens for r in token_counts.count_tokens(docs, vocabulary, merged=True).collect()}
+    assert got == {i: len(tokenizer.encode(text or "")) for i, text in enumerate(odd_texts)}
+    assert token_counts.count_tokens(docs.limit(0), vocabulary, merged=True).count() == 0
+    counter, random = token_counts.MergedPieceCounter(vocabulary), np.random.default_rng(5)
+    for letters in ("aab  ", "the quick", "=-> \n\t", "▁ é日本\U0001F600x<0>"):
+        for size in (1, 5, 30, 30, 30, 3000):
+            text = "".join(random.choice(list(letters), size))
+            assert counter.count(text) == len(tokenizer.encode(text)), text
+
+
 def test_packed_pieces_give_back_all_tokens(spark):
     from tokenizers import Tokenizer
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
