@@ -11,13 +11,15 @@ Period reports take ``year`` and ``month`` (or a request date) parameters.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from wattleaf.functions.calendar import in_utc_month, parse_request_date
-from wattleaf.plans import (devices, diagnosis, energy, fleet, maintenance, marts, readings, registry, reports, summaries,
-                            target_log, targets, water)
+from wattleaf.plans import (devices, diagnosis, energy, fleet, maintenance, marts, past_reports, readings, registry, reports,
+                            summaries, target_log, targets, water)
 from wattleaf.session import run_dir
 from wattleaf.sources.sinks import write_parquet
 from wattleaf.sources.tables import DEVICE_NOTIFICATIONS, ELECTRIC_TARGETS, WATER_TARGETS, Tables
@@ -25,6 +27,7 @@ from wattleaf.sources.tables import DEVICE_NOTIFICATIONS, ELECTRIC_TARGETS, WATE
 DEFAULT_YEAR = 2024
 DEFAULT_MONTH = 2
 DEFAULT_REQUEST_DATE = "2024-02-15"
+DEFAULT_CLOSE = "2024-03-03"  # 48 hours after the default month
 
 
 # ---------------------------------------------------------------- shared inputs
@@ -480,6 +483,22 @@ def target_change_history(spark: SparkSession, base: str) -> DataFrame:
     return target_log.read_history(spark, _target_log(spark, base, "target_change_history"), Tables(spark, base).meters)
 
 
+def _utc(text: str) -> dt.datetime:
+    return dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc)
+
+
+def target_history_at(spark: SparkSession, base: str, moment: str = DEFAULT_CLOSE) -> DataFrame:
+    """All targets that stood at a past time (UTC), with the request that loaded each."""
+    history = target_change_history(spark, base)
+    return target_log.standing_at(history, _utc(moment)).drop("deleted_by", "until_ts")
+
+
+def report_changes_since(spark: SparkSession, base: str, moment: str = DEFAULT_CLOSE) -> DataFrame:
+    """Monthly electric figures as a report showed them at a past time (UTC), and as they are now."""
+    t = Tables(spark, base)
+    return past_reports.report_changes_since(t.meter_readings, t.meters, target_change_history(spark, base), _utc(moment))
+
+
 def planning_targets(spark: SparkSession, base: str) -> DataFrame:
     """Electric target calendar with formatted date-time, in time order."""
     return targets.planning_targets(Tables(spark, base).electric_targets)
