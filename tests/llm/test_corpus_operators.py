@@ -236,9 +236,12 @@ def test_passages_that_occur_twice_go(docs, odd_texts):
 
 def test_copies_do_not_multiply_the_anchors_to_look_for():
     keys = np.arange(1, 121, dtype=np.uint64)
-    packed = pd.concat([repeats._deal([7], [keys], 1) for _ in range(50)] + [repeats._deal([8], [keys[:3]], 1)])
-    found = repeats._repeated(1)(packed).set_index("name")["anchors"]
-    assert {name: sorted(repeats.from_bytes(found[name], 0, 1)) for name in found.index} == {7: [*keys], 8: [*keys[:3]]}
+    runs = lambda shift: (keys, keys + np.uint64(shift), keys.astype(np.int64), np.ones(120, np.int64))
+    packed = pd.concat([repeats._deal([(7, 1)], [runs(0)], 1) for _ in range(50)]
+                       + [repeats._deal([(8, 2)], [[column[:3] for column in runs(1)]], 1)])
+    found = repeats._repeated(suffix_dedup.held_earlier, repeats.HOT)(packed)
+    first = repeats._bounds(found["run"].to_numpy())[0]
+    assert {name: sorted(first[found["name"] == name]) for name in found["name"]} == {7: [1, 2, 3], 8: [1, 2, 3]}
 
 
 def test_suffix_array_and_index_match_sorting():
@@ -286,3 +289,18 @@ def test_conversations_read_back_as_they_were(spark):
                                  mixing.mix_sources, suffix_dedup.remove_earlier_strings, passage_dedup.remove_repeated_passages])
 def test_empty_tables_give_empty_results(docs, run):
     assert run(docs.where(F.lit(False))).count() == 0
+
+
+def test_equal_runs_are_settled_without_comparing_them():
+    anchor, whole, first, count = (np.array([value]) for value in (np.uint64(5), np.uint64(9), 3, 4))
+    texts = [(name, 100 - name) for name in range(50)]
+    packed = repeats._deal(texts, [(anchor, whole, first, count)] * 50, 4)
+    runs = repeats._repeated(suffix_dedup.held_earlier, repeats.HOT)(packed)
+    assert sorted(runs["name"]) == [*range(49)] and (runs["run"] & (repeats.GONE | repeats.SENT) == repeats.GONE).all()
+
+
+@pytest.mark.parametrize("remove", [suffix_dedup.remove_earlier_strings, passage_dedup.remove_repeated_passages])
+def test_passages_with_many_surroundings_split_into_windows(docs, remove, monkeypatch):
+    want = sorted(map(str, remove(docs).collect()))
+    monkeypatch.setattr(repeats, "HOT", 1)
+    assert sorted(map(str, remove(docs).collect())) == want

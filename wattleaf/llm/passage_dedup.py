@@ -83,6 +83,13 @@ def repeated_passages(segments: Segments, window: int, stride: int) -> Iterator[
     yield own, start
 
 
+def held_twice(ranks: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Equal runs are all repeats, and one of them stands for all."""
+    first = np.zeros(len(ranks), bool)
+    first[starts] = True
+    return np.repeat(sizes > 1, sizes), first
+
+
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, stride: int = STRIDE) -> DataFrame:
     """Cut every passage of ``window`` words that occurs anywhere else, in the same document too.
 
@@ -92,28 +99,27 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, stride: int
     repeated rows are copies of each other, and an empty table gives an empty result.
     ``window`` must be a multiple of ``stride``.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col("doc_id").cast("string").alias("id"),
                         F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text")) \
         .withColumn("name", F.xxhash64("text"))
     facts = texts.groupBy("name").agg(F.count("*").alias("fact"))
-    found = repeats(texts, facts, lambda text: word_hashes([text])[0] >> np.uint64(32), "u4",
-                    window, window * 2 // 5, parts, lambda segments: repeated_passages(segments, window, stride), within=True)
+    found = repeats(texts, F.lit(0).cast("long"), facts, lambda text: word_hashes([text])[0] >> np.uint64(32), "u4",
+                    window, window * 2 // 5, held_twice, lambda segments: repeated_passages(segments, window, stride), within=True)
     known = facts.join(found, "name", "left").withColumnRenamed("name", "other")
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            columns = (batch[c] for c in ("id", "text", "fact", "first_windows", "windows"))
-            for name, text, copies, starts, counts in zip(*columns, strict=True):
+            columns = (batch[c] for c in ("id", "text", "fact", "runs"))
+            for name, text, copies, runs in zip(*columns, strict=True):
                 words = bytes(text).split()
                 gone = np.full(len(words), len(words) >= window) if copies > 1 else \
-                    covered(starts, counts, len(words), window)
+                    covered(runs, len(words), window)
                 rows.append((name, len(words), int(gone.sum()),
                              b" ".join(word for word, cut in zip(words, gone.tolist(), strict=True) if not cut)))
             yield pd.DataFrame(rows, columns=["id", "n_words", "n_removed", "kept"])
 
-    return (texts.join(known, F.col("name") == F.col("other")).select("id", "text", "fact", "first_windows", "windows")
+    return (texts.join(known, F.col("name") == F.col("other")).select("id", "text", "fact", "runs")
             .mapInPandas(remove, "id string, n_words long, n_removed long, kept binary")
             .select(F.col("id").cast("long").alias("doc_id"), "n_words", "n_removed", "kept"))
 

@@ -4,8 +4,10 @@ A text is a sequence of units (bytes or words). Each window of a fixed number of
 is filed under the smallest hash of the short stretches inside it, its anchor. Equal windows
 have equal anchors, and neighbouring windows mostly share one, so a text gives few
 runs of windows. Runs whose anchor occurs once in all texts cannot hold
-repeats and go no further. The others are cut out of the texts and dealt by anchor to partitions
-and, within each, to shards, where an index of bounded size can compare them.
+repeats and go no further. Where equal runs meet, a hash of all their units settles them at once. Only anchors whose
+runs differ leave something to compare: one of each group of equal runs is cut out of its text and dealt by anchor
+to shards, where an index can compare them. An anchor with very many different runs is dealt window by window.
+The number of shards grows with the texts, so each stays small.
 
 Equal texts are one text here, named by its hash.
 """
@@ -17,14 +19,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattleaf.llm.words import sequence_hashes
+from wattleaf.llm.words import mix, sequence_hashes, span_hashes
 
 Units = Callable[[bytes], np.ndarray]
-SHARDS = 8  # of each partition, compared one after another to bound memory
+Settle = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+SHARD = 1 << 23  # bytes of text for each shard
+HOT = 1 << 14  # different runs of one anchor that still go to one shard
+LONGEST = 63  # windows of a run
+# A run as one number: from the lowest bit, its number of windows, three marks, its first window, and its shard.
+GONE, SENT, ALONE = 1 << 6, 1 << 7, 1 << 8
+_START, _SHARD = 9, 40
 
 
 @dataclass(frozen=True)
@@ -43,194 +50,203 @@ class Segments:
     fact: np.ndarray
 
 
-def anchored_runs(units: np.ndarray, window: int, stretch: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor, first window and number of windows of each run of a text."""
-    n = len(units) - window + 1
+def _short_runs(first: np.ndarray, end: int | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First window and number of windows of runs, with long ones cut into pieces of up to ``LONGEST``."""
+    count = np.diff(np.append(first, end)) if np.isscalar(end) else end - first
+    if count.max(initial=0) <= LONGEST:
+        return first, count
+    pieces = -(-count // LONGEST)
+    nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    return np.repeat(first, pieces) + nth * LONGEST, np.minimum(np.repeat(count, pieces) - nth * LONGEST, LONGEST)
+
+
+def anchored_runs(hashes: np.ndarray, window: int, stretch: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Anchor, first window and number of windows of each run of a text, given by its units' hashes."""
+    n = len(hashes) - window + 1
     if n <= 0:
         return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
-    least, span, wanted = sequence_hashes(units.astype(np.uint64), stretch), 1, window - stretch + 1
+    least, span, wanted = sequence_hashes(hashes, stretch), 1, window - stretch + 1
     while span < wanted:
         step = min(span, wanted - span)
         least = np.minimum(least[:-step], least[step:])
         span += step
-    starts = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
-    return least[starts], starts, np.diff(np.append(starts, n))
+    first, count = _short_runs(np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]])), n)
+    return least[first], first, count
 
 
-def repeated_within(units: np.ndarray, anchors: np.ndarray, stretch: int) -> np.ndarray:
+def repeated_within(hashes: np.ndarray, anchors: np.ndarray, stretch: int) -> np.ndarray:
     """Whether a text holds an anchor's stretch at several places, so that one run may repeat itself."""
-    hashes = np.sort(sequence_hashes(units.astype(np.uint64), stretch))
-    return np.searchsorted(hashes, anchors, "right") - np.searchsorted(hashes, anchors) > 1
-
+    found = np.sort(sequence_hashes(hashes, stretch))
+    return np.searchsorted(found, anchors, "right") - np.searchsorted(found, anchors) > 1
 
-def shorten(anchors: np.ndarray, parts: int) -> np.ndarray:
-    """Anchors whose quotient by ``parts`` has 40 bits: few enough to send, and hardly any fall together."""
-    parts = np.uint64(parts)
-    return anchors // parts % np.uint64(1 << 40) * parts + anchors % parts
 
+def _to_bytes(numbers: np.ndarray) -> bytes:
+    """Numbers as bytes: the lowest byte of each, then the next of each, so that unused high bytes compress well."""
+    return numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes()
 
-def to_bytes(anchors: np.ndarray, parts: int) -> bytes:
-    """Short anchors of one part, five bytes each."""
-    return np.ascontiguousarray((anchors // np.uint64(parts)).view(np.uint8).reshape(-1, 8)[:, :5]).tobytes()
 
+def _joined(column: pd.Series, kind: str) -> np.ndarray:
+    """Undo ``_to_bytes`` for several pieces, one after another."""
+    size = np.dtype(kind).itemsize
+    pieces = [np.frombuffer(piece, np.uint8).reshape(size, -1).T for piece in column]
+    return np.ascontiguousarray(np.concatenate(pieces)).view(kind)[:, 0]
 
-def from_bytes(data: bytes, part: int, parts: int) -> np.ndarray:
-    """Undo ``to_bytes``."""
-    wide = np.zeros((len(data) // 5, 8), np.uint8)
-    wide[:, :5] = np.frombuffer(data, np.uint8).reshape(-1, 5)
-    return wide.view(np.uint64)[:, 0] * np.uint64(parts) + np.uint64(part)
 
+def _deal(texts: list[tuple[int, int]], runs: list[tuple[np.ndarray, ...]], parts: int) -> pd.DataFrame:
+    """Runs in one row for each shard they belong to, with the name and fact of the texts that have them.
 
-def _deal(names: list[int], keys: list[np.ndarray], parts: int) -> pd.DataFrame:
-    """Keys in one row for each part they belong to, with the texts that have them."""
-    owner, key = np.repeat(np.arange(len(names)), [len(own) for own in keys]), np.concatenate(keys)
-    part = (key % np.uint64(parts)).astype(np.int64)
-    order = np.argsort(part, kind="stable")
-    cuts = np.searchsorted(part[order], np.arange(parts + 1))
-    rows, named = [], np.array(names, np.int64)
+    The runs of a text are its anchors, hashes of all units, first windows, and numbers of windows with marks.
+    """
+    owner = np.repeat(np.arange(len(texts)), [len(own[0]) for own in runs])
+    anchor, whole, first, count = (np.concatenate(column) for column in zip(*runs, strict=True))
+    rest, part = np.divmod(anchor, np.uint64(parts))
+    order = np.argsort(part.astype(np.int64), kind="stable")
+    cuts = np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
+    columns = [(column[order], kind) for column, kind in ((rest, "u4"), (whole, "u8"), (first, "u4"), (count, "u1"))]
+    owner, known, rows = owner[order], np.array(texts, np.int64), []
     for number in np.flatnonzero(np.diff(cuts)):
-        own = order[cuts[number]:cuts[number + 1]]
+        own = slice(cuts[number], cuts[number + 1])
         which, times = np.unique(owner[own], return_counts=True)
-        rows.append((number, to_bytes(key[own], parts), named[which].tobytes(), times.tobytes()))
-    return pd.DataFrame(rows, columns=["part", "anchors", "texts", "times"])
-
+        rows.append((number, *(_to_bytes(column[own].astype(kind)) for column, kind in columns),
+                     *(_to_bytes(column) for column in (known[which, 0], known[which, 1], times))))
+    return pd.DataFrame(rows, columns=["part", "anchors", "wholes", "firsts", "counts", "names", "facts", "times"])
 
-def _joined(column: pd.Series, kind: str) -> np.ndarray:
-    return np.concatenate([np.frombuffer(piece, kind) for piece in column])
 
+def _changes(*columns: np.ndarray) -> np.ndarray:
+    """Where any of several ordered columns differs from the row before."""
+    new = np.ones(len(columns[0]), bool)
+    new[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    return new
 
-def _split_by(name: np.ndarray) -> list[np.ndarray]:
-    """Positions of equal names, in order."""
-    order = np.argsort(name, kind="stable")
-    return np.split(order, np.flatnonzero(np.diff(name[order])) + 1) if len(order) else []
 
-
-def _repeated(parts: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """Of one part, each text's anchors that occur more than once, each named once however many copies the text has."""
+def _repeated(settle: Settle, hot: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Of one shard's runs, those that are settled as repeats and those still to compare, once for each text."""
     def run(packed: pd.DataFrame) -> pd.DataFrame:
-        part = int(packed["part"].iloc[0])
-        anchor = np.concatenate([from_bytes(piece, part, parts) for piece in packed["anchors"]])
-        owner = np.repeat(_joined(packed["texts"], "i8"), _joined(packed["times"], "i8"))
+        anchor, count = _joined(packed["anchors"], "u4"), _joined(packed["counts"], "u1")
+        name, fact, times = (_joined(packed[column], "i8") for column in ("names", "facts", "times"))
         order = np.argsort(anchor)
-        same = anchor[order][1:] == anchor[order][:-1]
-        found = order[np.concatenate([same, [False]]) | np.concatenate([[False], same])]
-        found = found[np.lexsort((anchor[found], owner[found]))]
-        anchor, owner = anchor[found], owner[found]
-        fresh = np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (owner[1:] != owner[:-1])])[:len(found)]
-        anchor, owner = anchor[fresh], owner[fresh]
-        groups = _split_by(owner)
-        return pd.DataFrame({"name": [owner[own[0]] for own in groups], "part": part,
-                             "anchors": [to_bytes(anchor[own], parts) for own in groups]})
+        once = _changes(anchor[order])
+        at = order[~once | ~np.append(once[1:], True) | (count[order] > LONGEST)]
+        name, fact = np.repeat(name, times)[at], np.repeat(fact, times)[at]
+        anchor, count = anchor[at], count[at]
+        whole, first = _joined(packed["wholes"], "u8")[at], _joined(packed["firsts"], "u4")[at]
+        order = np.lexsort((fact, first, name, whole, anchor))
+        # Copies of a text may come from several tasks: the smallest fact counts.
+        order = order[_changes(anchor[order], whole[order], name[order], first[order])]
+        anchor, whole, name, first, fact, count = (column[order] for column in (anchor, whole, name, first, fact, count))
+        new_anchor, new_run = _changes(anchor), _changes(anchor, whole)
+        starts = np.flatnonzero(new_run)
+        gone, sent = settle(fact, starts, np.diff(np.append(starts, len(fact))))
+        group = np.cumsum(new_anchor) - 1
+        different = np.bincount(group, new_run)[group]
+        sent &= (different > 1) | (count > LONGEST)
+        marks = gone * GONE + sent * SENT + (different > hot) * ALONE
+        runs = int(packed["part"].iloc[0]) << _SHARD | first.astype(np.int64) << _START | marks | count & LONGEST
+        return pd.DataFrame({"name": name, "run": runs})[gone | sent]
 
     return run
 
 
-def _pack_segments(rows: list[tuple]) -> pd.DataFrame:
-    """One row for each part, with the segments of each of its shards compressed together."""
-    packed = {}
-    for own in _split_by(np.array([row[0] for row in rows], np.int64)):
-        name, start, fact, units = zip(*(rows[i][1:] for i in own), strict=True)
-        whole = b"".join([np.array([*map(len, units)], np.int64).tobytes(), np.array(name, np.int64).tobytes(),
-                          np.array(start, np.int64).tobytes(), np.array(fact, np.int64).tobytes(), *units])
-        part, shard = divmod(rows[own[0]][0], SHARDS)
-        sizes, data = packed.setdefault(part, ([0] * SHARDS, [b""] * SHARDS))
-        sizes[shard], data[shard] = len(own), zstandard.ZstdCompressor(level=1).compress(whole)
-    return pd.DataFrame([(part, *own) for part, own in packed.items()], columns=["part", "n", "data"])
-
-
-def _unpack_segments(packed: list[tuple[int, bytes]], kind: str) -> Segments:
-    heads, units = [], []
-    for n, data in packed:
-        whole = zstandard.ZstdDecompressor().decompress(data)
-        heads.append(np.frombuffer(whole, np.int64, 4 * n).reshape(4, n))
-        ends = (32 * n + np.cumsum(heads[-1][0])).tolist()
-        units += [whole[low:high] for low, high in zip([32 * n, *ends], ends, strict=False)]
-    segment, distinct = pd.factorize(np.array(units, object))
-    _, name, start, fact = np.concatenate(heads, axis=1)
-    size = np.dtype(kind).itemsize
-    return Segments(np.frombuffer(b"".join(distinct), kind), np.array([len(own) // size for own in distinct]),
-                    segment, name, start, fact)
+def repeats(texts: DataFrame, rank: Column, facts: DataFrame, units: Units, kind: str, window: int, stretch: int,
+            settle: Settle, find: Callable[[Segments], Iterator[tuple[np.ndarray, np.ndarray]]],
+            within: bool = False) -> DataFrame:
+    """Windows of texts that repeat, as runs: name and runs, which ``covered`` reads.
 
-
-def repeats(texts: DataFrame, facts: DataFrame, units: Units, kind: str, window: int, stretch: int, parts: int,
-            find: Callable[[Segments], Iterator[tuple[np.ndarray, np.ndarray]]], within: bool = False) -> DataFrame:
-    """Windows of texts that ``find`` reports, as runs: name, and for each run its first window and number of windows.
-
-    ``texts`` has name and text (binary), ``facts`` a row per name with a number
+    ``texts`` has name and text (binary), ``rank`` is a number of each, ``facts`` a row per name with a number
     ``fact`` that ``find`` needs. ``units`` turns a text into numbers, and ``kind`` is the numpy type
-    that segments hold them in. ``find`` gets the segments of a shard and returns
+    that segments hold them in. ``settle`` gets the ranks of texts with equal runs, and where each group of these starts
+    and how many it has; it tells which runs are repeats as a whole, and which must be compared with others in place of
+    their group. ``find`` gets the segments of a shard and returns
     occurrences (positions in ``segment``) and offsets of windows in them. Without ``within``, windows
     that only repeat within their own text may be missed.
     """
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // SHARD)
+
     def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names, keys, held, seen = [], [], 0, set()
+        known, runs, held, seen = [], [], 0, {}
         for batch in batches:
-            for name, text in zip(batch["name"], batch["text"], strict=True):
-                if name in seen:
+            for name, text, rank in zip(batch["name"], batch["text"], batch["rank"], strict=True):
+                if name in seen and seen[name] <= rank:
                     continue
-                seen.add(name)
-                found = units(bytes(text))
-                own = anchored_runs(found, window, stretch)[0]
-                if within and len(own):
-                    own = np.repeat(own, 1 + repeated_within(found, own, stretch))
-                own = shorten(own, parts)
-                if len(own):
-                    names.append(name)
-                    keys.append(own)
-                    held += len(own)
+                seen[name] = rank
+                hashes = mix(units(bytes(text)).astype(np.uint64) + np.uint64(1))
+                anchor, first, count = anchored_runs(hashes, window, stretch)
+                if len(anchor):
+                    whole = span_hashes(hashes, first, first + count + window - 1)
+                    if within:
+                        count = count + (LONGEST + 1) * repeated_within(hashes, anchor, stretch)
+                    known.append((name, rank))
+                    runs.append((anchor, whole, first, count))
+                    held += len(anchor)
                 if held >= 1 << 21:
-                    yield _deal(names, keys, parts)
-                    names, keys, held = [], [], 0
-        if names:
-            yield _deal(names, keys, parts)
+                    yield _deal(known, runs, parts)
+                    known, runs, held = [], [], 0
+        if known:
+            yield _deal(known, runs, parts)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last = None
         for batch in batches:
             rows = []
-            for name, text, wanted, fact in zip(*(batch[c] for c in ("name", "text", "wanted", "fact")), strict=True):
+            for name, text, runs, fact in zip(*(batch[c] for c in ("name", "text", "runs", "fact")), strict=True):
                 if name == last:  # equal texts come one after another
                     continue
-                last, found = name, units(bytes(text))
-                own = found.astype(kind)
-                anchor, start, count = anchored_runs(found, window, stretch)
-                anchor = shorten(anchor, parts)
-                rest, part = np.divmod(anchor, np.uint64(parts))
-                shard_of = (part * np.uint64(SHARDS) + rest % np.uint64(SHARDS)).astype(np.int64)
-                chosen = np.isin(anchor, np.concatenate([from_bytes(piece["anchors"], piece["part"], parts) for piece in wanted]))
-                rows += [(number, name, s, fact, own[s:s + n + window - 1].tobytes()) for number, s, n in
-                         zip(shard_of[chosen].tolist(), start[chosen].tolist(), count[chosen].tolist(), strict=True)]
-            yield _pack_segments(rows)
-
-    def shard(packed: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        for number in range(SHARDS):
-            own = [(n[number], data[number]) for n, data in zip(packed["n"], packed["data"], strict=True) if n[number]]
-            if own:
-                segments = _unpack_segments(own, kind)
-                found += [(segments.text[own], segments.start[own] + offset) for own, offset in find(segments)]
+                last, runs = name, runs[runs & SENT > 0]
+                if not len(runs):
+                    continue
+                found = units(bytes(text))
+                own, part, (first, count) = found.astype(kind), runs >> _SHARD, _bounds(runs)
+                alone = runs & ALONE > 0
+                if alone.any():
+                    single = np.repeat(first[alone] - np.cumsum(count[alone]) + count[alone], count[alone])
+                    single += np.arange(len(single))
+                    hashes = span_hashes(mix(found.astype(np.uint64) + np.uint64(1)), single, single + window)
+                    part = np.append(part[~alone], (hashes % np.uint64(parts)).astype(np.int64))
+                    first, count = np.append(first[~alone], single), np.append(count[~alone], np.ones(len(single), np.int64))
+                rows += [(number, name, s, fact, own[s:s + n + window - 1].tobytes())
+                         for number, s, n in zip(part.tolist(), first.tolist(), count.tolist(), strict=True)]
+            yield pd.DataFrame(rows, columns=["part", "name", "start", "fact", "units"])
+
+    def shard(rows: pd.DataFrame) -> pd.DataFrame:
+        segment, distinct = pd.factorize(rows["units"].to_numpy())
+        lengths = np.array([len(own) for own in distinct]) // np.dtype(kind).itemsize
+        segments = Segments(np.frombuffer(b"".join(distinct), kind), lengths, segment,
+                            *(rows[column].to_numpy() for column in ("name", "start", "fact")))
+        found = [(segments.text[own], segments.start[own] + offset) for own, offset in find(segments)]
         name, start = (np.concatenate(column) for column in zip(*found, strict=True))
         order = np.lexsort((start, name))
         name, start = name[order], start[order]
-        first = np.flatnonzero(np.concatenate([[True], (name[1:] != name[:-1]) | (start[1:] != start[:-1] + 1)])[:len(name)])
-        return pd.DataFrame({"name": name[first], "first": start[first], "count": np.diff(np.append(first, len(name)))})
-
-    wanted = (texts.select("name", "text").mapInPandas(anchors, "part long, anchors binary, texts binary, times binary")
-              .groupBy("part").applyInPandas(_repeated(parts), "name long, part long, anchors binary")
-              .groupBy("name").agg(F.collect_list(F.struct("anchors", "part")).alias("wanted"))
-              .join(facts.select("name", "fact"), "name").withColumnRenamed("name", "other"))
+        new = np.flatnonzero(_changes(name, start - np.arange(len(start))))
+        first, count = _short_runs(start[new], start[new] + np.diff(np.append(new, len(start))))
+        owner = np.repeat(name[new], -(-np.diff(np.append(new, len(start))) // LONGEST))
+        return pd.DataFrame({"name": owner, "run": first << _START | GONE | count})
+
+    settled = (texts.select("name", "text", rank.alias("rank"))
+               .mapInPandas(anchors, "part long, anchors binary, wholes binary, firsts binary, counts binary, "
+                                     "names binary, facts binary, times binary")
+               .groupBy("part").applyInPandas(_repeated(settle, HOT), "name long, run long")
+               .groupBy("name").agg(F.collect_list("run").alias("runs")))
+    wanted = settled.join(facts.select("name", "fact"), "name").withColumnRenamed("name", "other")
     # All columns of the texts go along: so the caller's own join by name can use the same shuffle.
-    return (texts.join(wanted, F.col("name") == F.col("other"))
-            .mapInPandas(cut, "part long, n array<long>, data array<binary>")
-            .groupBy("part").applyInPandas(shard, "name long, first int, count int")
-            .groupBy("name").agg(F.collect_list(F.struct("first", "count")).alias("runs"))
-            .select("name", F.col("runs.first").alias("first_windows"), F.col("runs.count").alias("windows")))
+    compared = (texts.join(wanted, F.col("name") == F.col("other"))
+                .mapInPandas(cut, "part long, name long, start long, fact long, units binary")
+                .groupBy("part").applyInPandas(shard, "name long, run long")
+                .groupBy("name").agg(F.collect_list("run").alias("more")))
+    return settled.join(compared, "name", "left").select(
+        "name", F.concat("runs", F.coalesce("more", F.array().cast("array<long>"))).alias("runs"))
+
+
+def _bounds(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First window and number of windows of runs given as numbers."""
+    return runs >> _START & (1 << (_SHARD - _START)) - 1, runs & LONGEST
 
 
-def covered(first: np.ndarray | None, count: np.ndarray | None, n: int, window: int) -> np.ndarray:
-    """Which of a text's ``n`` units lie in one of the windows; a text without runs has nulls."""
+def covered(runs: np.ndarray | None, n: int, window: int) -> np.ndarray:
+    """Which of a text's ``n`` units lie in a window that repeats; a text without runs has null."""
     edge = np.zeros(n + 1, np.int64)
-    if first is not None:
+    if runs is not None:
+        first, count = _bounds(runs[runs & GONE > 0])
         np.add.at(edge, first, 1)
-        np.add.at(edge, np.add(first, count) + window - 1, -1)
+        np.add.at(edge, first + count + window - 1, -1)
     return np.cumsum(edge[:n]) > 0

@@ -132,6 +132,12 @@ def earlier_strings(segments: Segments, window: int) -> Iterator[tuple[np.ndarra
     yield own[later], at[later]
 
 
+def held_earlier(ranks: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of equal runs, those of texts after the first are repeats, and those of the first stand for all."""
+    later = ranks > np.repeat(np.minimum.reduceat(ranks, starts), sizes) if len(ranks) else np.zeros(0, bool)
+    return later, ~later
+
+
 def remove_earlier_strings(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Cut every ``window``-byte string that a document with a smaller doc_id holds too.
 
@@ -139,30 +145,29 @@ def remove_earlier_strings(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     strings all count, and are looked up in the whole input, not in what is left. Null texts are empty. Rows without
     doc_id come after all others; rows that share one do not affect each other. An empty table gives an empty result.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     last = (1 << 63) - 1
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(last)).alias("rank"),
                         F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text")) \
         .withColumn("name", F.xxhash64("text"))
     facts = texts.groupBy("name").agg(F.min("rank").alias("fact"))
-    found = repeats(texts, facts, lambda text: np.frombuffer(text, np.uint8), "u1", window,
-                    window * 2 // 5, parts, lambda segments: earlier_strings(segments, window))
+    found = repeats(texts, F.col("rank"), facts, lambda text: np.frombuffer(text, np.uint8), "u1", window,
+                    window * 2 // 5, held_earlier, lambda segments: earlier_strings(segments, window))
     known = facts.join(found, "name", "left").withColumnRenamed("name", "other")
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            columns = (batch[c] for c in ("rank", "text", "fact", "first_windows", "windows"))
-            for rank, text, first, starts, counts in zip(*columns, strict=True):
+            columns = (batch[c] for c in ("rank", "text", "fact", "runs"))
+            for rank, text, first, runs in zip(*columns, strict=True):
                 own = np.frombuffer(text, np.uint8)
                 # An equal text of an earlier document holds every string of this one.
                 gone = np.full(len(own), len(own) >= window) if rank > first else \
-                    covered(starts, counts, len(own), window)
+                    covered(runs, len(own), window)
                 spans = int(gone[:1].sum() + (gone[1:] > gone[:-1]).sum())
                 rows.append((rank, len(own), int(gone.sum()), spans, own[~gone].tobytes()))
             yield pd.DataFrame(rows, columns=["rank", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return (texts.join(known, F.col("name") == F.col("other")).select("rank", "text", "fact", "first_windows", "windows")
+    return (texts.join(known, F.col("name") == F.col("other")).select("rank", "text", "fact", "runs")
             .mapInPandas(remove, "rank long, n_bytes long, n_removed long, n_spans long, kept binary")
             .select(F.when(F.col("rank") < last, F.col("rank")).alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept"))
 

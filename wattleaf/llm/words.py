@@ -66,3 +66,9 @@ def sequence_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
         return np.empty(0, np.uint64)
     sums = np.concatenate([[np.uint64(0)], np.cumsum(hashes * powers(_BASE, len(hashes)))])
     return mix((sums[length:] - sums[:-length]) * powers(_INVERSE, len(hashes))[:len(hashes) - length + 1])
+
+
+def span_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the words (or bytes) between each start and its end."""
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(hashes * powers(_BASE, len(hashes)))])
+    return mix((sums[ends] - sums[starts]) * powers(_INVERSE, len(hashes))[starts])
