@@ -146,3 +146,17 @@ def test_batch_bounds_reach_the_scan(spark, small):
     plan = rows._jdf.queryExecution().executedPlan().toString()
     spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "GreaterThan(received_at" in plan and "LessThanOrEqual(received_at" in plan
+
+
+def test_first_batch_looks_for_no_older_versions(spark, small):
+    rows = Tables(spark, small).meter_readings
+    versions = maintenance.versions_of(rows, spark, _root(spark, "first"), [])
+    assert "Join" not in versions._jdf.queryExecution().optimizedPlan().toString()
+    assert versions.count() == rows.count()
+
+
+def test_merge_searches_the_batch_and_not_the_whole_input(spark, odd, monkeypatch):
+    t, read = Tables(spark, odd), []
+    monkeypatch.setattr(maintenance, "merge_batch_into_clean", lambda spark, batch, *rest: read.extend(batch.inputFiles()))
+    maintenance.upsert_meter_readings(t.meter_readings, t.meters, _root(spark, "scan"), max_batches=1)
+    assert read and all("/log/" in path for path in read)

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from wattleaf.functions.calendar import month_int, utc_day, year_int
 from wattleaf.operators.tables import path_exists, publish_partitions, read_live
 from wattleaf.plans.energy import DAY_MART_COLUMNS, energy_day_mart
-from wattleaf.plans.readings import READING_COLUMNS, _with_reason, current_versions
+from wattleaf.plans.readings import READING_COLUMNS, _with_reason, marked_versions
 from wattleaf.functions.codes import norm_upper
 from wattleaf.sources.sinks import write_parquet
 from wattleaf.sources.tables import METER_READINGS
@@ -44,6 +44,7 @@ ID_BLOCK = 1 << 22
 _MIN = -(1 << 63)
 
 _READING_DDL = "reading_id long, meter_id long, ts timestamp, units double, status string, received_at timestamp"
+LOG_DDL = _READING_DDL + ", id_block long, batch_hi long"
 CLEAN_DDL = _READING_DDL + ", year int, month int"
 QUARANTINE_DDL = _READING_DDL + ", reason string, year int, month int"
 MART_DDL = ("meter_id long, day date, onpeak double, offpeak double, total double, onpeak_target double, "
@@ -105,14 +106,16 @@ def log_rows(spark: SparkSession, root: str, batches: list[int]) -> DataFrame:
     """Raw rows of the given batches from the version log."""
     if not batches or not path_exists(spark, f"{root}/log"):
         return spark.createDataFrame([], METER_READINGS).withColumn("id_block", F.lit(0).cast("long"))
-    log = spark.read.parquet(f"{root}/log")
+    log = spark.read.schema(LOG_DDL).parquet(f"{root}/log")
     return log.where(F.col("batch_hi").isin(batches)).select(*READING_COLUMNS, "id_block")
 
 
 def versions_of(batch: DataFrame, spark: SparkSession, root: str, earlier: list[int],
                 block: int = ID_BLOCK) -> DataFrame:
     """All versions (earlier batches and this one) of the readings in ``batch``."""
-    ids = batch.select("reading_id", F.floor(F.col("reading_id") / F.lit(block)).cast("long").alias("id_block")).distinct()
+    if not earlier:
+        return batch.select(*READING_COLUMNS)
+    ids = batch.select("reading_id", F.floor(F.col("reading_id") / F.lit(block)).cast("long").alias("id_block"))
     older = log_rows(spark, root, earlier).join(ids, ["id_block", "reading_id"], "left_semi")
     return older.select(*READING_COLUMNS).unionByName(batch.select(*READING_COLUMNS))
 
@@ -136,16 +139,15 @@ def merge_batch_into_clean(spark: SparkSession, batch: DataFrame, meters: DataFr
     the meter-months whose clean readings may have changed. Without
     ``with_quarantine`` only the clean table is kept.
     """
-    versions = versions_of(batch, spark, root, earlier).persist()
-    judged = None
+    ym = [F.coalesce(year_int(utc_day("ts")), F.lit(0)).alias("year"),
+          F.coalesce(month_int(utc_day("ts")), F.lit(0)).alias("month")]
+    versions = _with_reason(marked_versions(versions_of(batch, spark, root, earlier)), meters).select("*", *ym).persist()
     try:
-        ym = [F.coalesce(year_int(utc_day("ts")), F.lit(0)).alias("year"),
-              F.coalesce(month_int(utc_day("ts")), F.lit(0)).alias("month")]
-        touched = versions.select("meter_id", *ym).distinct().persist() if keep_touched else None
-        months = sorted({(r[0], r[1]) for r in (touched if keep_touched else versions.select(*ym))
+        touched = versions.select("meter_id", "year", "month").distinct().persist() if keep_touched else None
+        months = sorted({(r[0], r[1]) for r in (touched if keep_touched else versions)
                          .select("year", "month").distinct().collect()})
-        judged = _with_reason(current_versions(versions), meters).select("*", *ym).persist()
-        ids = versions.select("reading_id").distinct()
+        judged = versions.where("newest")
+        ids = judged.select("reading_id")  # one row per reading
         version = uuid.uuid4().hex
         parts = _month_partitions(months)
         tables = [("clean", F.col("reason").isNull(), CLEAN_DDL)]
@@ -167,8 +169,6 @@ def merge_batch_into_clean(spark: SparkSession, batch: DataFrame, meters: DataFr
         return touched
     finally:
         versions.unpersist()
-        if judged is not None:
-            judged.unpersist()
 
 
 def upsert_meter_readings(readings: DataFrame, meters: DataFrame, root: str,
@@ -189,8 +189,8 @@ def upsert_meter_readings(readings: DataFrame, meters: DataFrame, root: str,
             continue
         if max_batches is not None and merged >= max_batches:
             break
-        rows = batch_rows(readings, lo, hi)
-        write_batch(rows, root, hi)
+        write_batch(batch_rows(readings, lo, hi), root, hi)
+        rows = log_rows(spark, root, [hi])  # holds the batch alone, so the input is not searched again
         merge_batch_into_clean(spark, rows, meters, root, done)
         commit(spark, root, hi)
         done, lo, merged = done + [hi], hi, merged + 1
@@ -291,8 +291,8 @@ def incremental_mart_refresh(readings: DataFrame, meters: DataFrame, targets: Da
             continue
         if max_batches is not None and merged >= max_batches:
             break
-        rows = batch_rows(readings, lo, hi)
-        write_batch(rows, root, hi)
+        write_batch(batch_rows(readings, lo, hi), root, hi)
+        rows = log_rows(spark, root, [hi])  # holds the batch alone, so the input is not searched again
         refresh_day_mart(spark, rows, meters, targets, root, done)
         commit(spark, root, hi)
         done, lo, merged = done + [hi], hi, merged + 1
