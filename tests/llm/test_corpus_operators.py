@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -244,6 +245,21 @@ def test_copies_do_not_multiply_the_anchors_to_look_for():
     assert {name: sorted(first[found["name"] == name]) for name in found["name"]} == {7: [1, 2, 3], 8: [1, 2, 3]}
 
 
+def test_a_task_deals_the_runs_of_many_texts_in_bounded_memory():
+    rng = np.random.default_rng(5)
+    texts = ([rng.bytes(10_000) for _ in range(100)] for _ in range(25))
+    batches = (pd.DataFrame({"name": range(100 * i, 100 * i + 100), "text": own, "rank": 1}) for i, own in enumerate(texts))
+    deal = repeats.dealt_runs(lambda text: np.frombuffer(text, np.uint8), 50, 20, 16)
+    tracemalloc.start()
+    try:
+        named = sum(len(names) // 8 for dealt in deal(batches) for names in dealt["names"])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert named == 16 * 2500  # each text has runs in each shard
+    assert peak < 150 << 20
+
+
 def test_suffix_array_and_index_match_sorting():
     rng = np.random.default_rng(4)
     for _ in range(200):

@@ -27,6 +27,7 @@ from wattleaf.llm.words import mix, sequence_hashes, span_hashes
 Units = Callable[[bytes], np.ndarray]
 Settle = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 SHARD = 1 << 23  # bytes of text for each shard
+HELD = 1 << 19  # runs that a task collects before it deals them to the shards; dealing takes about 180 bytes for each
 HOT = 1 << 14  # different runs of one anchor that still go to one shard
 LONGEST = 63  # windows of a run
 # A run as one number: from the lowest bit, its number of windows, three marks, its first window, and its shard.
@@ -147,23 +148,10 @@ def _repeated(settle: Settle, hot: int) -> Callable[[pd.DataFrame], pd.DataFrame
     return run
 
 
-def repeats(texts: DataFrame, rank: Column, facts: DataFrame, units: Units, kind: str, window: int, stretch: int,
-            settle: Settle, find: Callable[[Segments], Iterator[tuple[np.ndarray, np.ndarray]]],
-            within: bool = False) -> DataFrame:
-    """Windows of texts that repeat, as runs: name and runs, which ``covered`` reads.
-
-    ``texts`` has name and text (binary), ``rank`` is a number of each, ``facts`` a row per name with a number
-    ``fact`` that ``find`` needs. ``units`` turns a text into numbers, and ``kind`` is the numpy type
-    that segments hold them in. ``settle`` gets the ranks of texts with equal runs, and where each group of these starts
-    and how many it has; it tells which runs are repeats as a whole, and which must be compared with others in place of
-    their group. ``find`` gets the segments of a shard and returns
-    occurrences (positions in ``segment``) and offsets of windows in them. Without ``within``, windows
-    that only repeat within their own text may be missed.
-    """
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // SHARD)
-
-    def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def dealt_runs(units: Units, window: int, stretch: int, parts: int,
+               within: bool = False) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """All runs of texts, dealt by anchor to ``parts`` shards, in portions that bound the memory of a task."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, runs, held, seen = [], [], 0, {}
         for batch in batches:
             for name, text, rank in zip(batch["name"], batch["text"], batch["rank"], strict=True):
@@ -179,12 +167,32 @@ def repeats(texts: DataFrame, rank: Column, facts: DataFrame, units: Units, kind
                     known.append((name, rank))
                     runs.append((anchor, whole, first, count))
                     held += len(anchor)
-                if held >= 1 << 21:
-                    yield _deal(known, runs, parts)
+                if held >= HELD:
+                    dealt = _deal(known, runs, parts)
                     known, runs, held = [], [], 0
+                    yield dealt
         if known:
             yield _deal(known, runs, parts)
 
+    return run
+
+
+def repeats(texts: DataFrame, rank: Column, facts: DataFrame, units: Units, kind: str, window: int, stretch: int,
+            settle: Settle, find: Callable[[Segments], Iterator[tuple[np.ndarray, np.ndarray]]],
+            within: bool = False) -> DataFrame:
+    """Windows of texts that repeat, as runs: name and runs, which ``covered`` reads.
+
+    ``texts`` has name and text (binary), ``rank`` is a number of each, ``facts`` a row per name with a number
+    ``fact`` that ``find`` needs. ``units`` turns a text into numbers, and ``kind`` is the numpy type
+    that segments hold them in. ``settle`` gets the ranks of texts with equal runs, and where each group of these starts
+    and how many it has; it tells which runs are repeats as a whole, and which must be compared with others in place of
+    their group. ``find`` gets the segments of a shard and returns
+    occurrences (positions in ``segment``) and offsets of windows in them. Without ``within``, windows
+    that only repeat within their own text may be missed.
+    """
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // SHARD)
+
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last = None
         for batch in batches:
@@ -223,8 +231,9 @@ def repeats(texts: DataFrame, rank: Column, facts: DataFrame, units: Units, kind
         return pd.DataFrame({"name": owner, "run": first << _START | GONE | count})
 
     settled = (texts.select("name", "text", rank.alias("rank"))
-               .mapInPandas(anchors, "part long, anchors binary, wholes binary, firsts binary, counts binary, "
-                                     "names binary, facts binary, times binary")
+               .mapInPandas(dealt_runs(units, window, stretch, parts, within),
+                            "part long, anchors binary, wholes binary, firsts binary, counts binary, "
+                            "names binary, facts binary, times binary")
                .groupBy("part").applyInPandas(_repeated(settle, HOT), "name long, run long")
                .groupBy("name").agg(F.collect_list("run").alias("runs")))
     wanted = settled.join(facts.select("name", "fact"), "name").withColumnRenamed("name", "other")
