@@ -40,7 +40,8 @@ from wattleaf.functions.codes import norm_upper
 from wattleaf.sources.sinks import write_parquet
 from wattleaf.sources.tables import METER_READINGS
 
-ID_BLOCK = 1 << 22
+_BIN, _BLOCK = 10, 22  # bits of reading_id below a bin of neighbouring ids, and below a block of the log
+ID_BLOCK = 1 << _BLOCK
 _MIN = -(1 << 63)
 
 _READING_DDL = "reading_id long, meter_id long, ts timestamp, units double, status string, received_at timestamp"
@@ -110,13 +111,43 @@ def log_rows(spark: SparkSession, root: str, batches: list[int]) -> DataFrame:
     return log.where(F.col("batch_hi").isin(batches)).select(*READING_COLUMNS, "id_block")
 
 
+def _measured(rows: DataFrame) -> DataFrame:
+    """Persisted rows, counted so that joins with them are planned by their true size."""
+    rows = rows.persist()
+    rows.count()
+    return rows
+
+
+def stored_readings(batch: DataFrame, spark: SparkSession, root: str, earlier: list[int]) -> DataFrame:
+    """Ids of the batch's readings that earlier batches, or a first merge of this batch, have stored. Persisted.
+
+    Most readings of a batch are new, and ids mostly grow with arrival. So the stored ids are first narrowed to
+    those near the batch's by bins of neighbouring ids, a small table, and few are left to compare exactly.
+    """
+    near = F.shiftright("reading_id", _BIN).alias("bin")
+    bins = _measured(batch.select(near).distinct())
+    blocks = [r[0] for r in bins.select(F.shiftright("bin", _BLOCK - _BIN)).distinct().collect()]
+    stored = log_rows(spark, root, earlier).where(F.col("id_block").isin(blocks)).select("reading_id")
+    for table, ddl in (("clean", CLEAN_DDL), ("quarantine", QUARANTINE_DDL)):
+        stored = stored.unionByName(read_live(spark, f"{root}/{table}", ddl).select("reading_id"))
+    close = _measured(stored.withColumn("bin", near).join(bins, "bin", "left_semi").select("reading_id"))
+    try:
+        return _measured(batch.select("reading_id").join(close, "reading_id", "left_semi").distinct())
+    finally:
+        bins.unpersist()
+        close.unpersist()
+
+
 def versions_of(batch: DataFrame, spark: SparkSession, root: str, earlier: list[int],
-                block: int = ID_BLOCK) -> DataFrame:
-    """All versions (earlier batches and this one) of the readings in ``batch``."""
+                stored: DataFrame | None = None) -> DataFrame:
+    """All versions (earlier batches and this one) of the readings in ``batch``.
+
+    ``stored`` are the ids of those that earlier batches may hold, by default all.
+    """
     if not earlier:
         return batch.select(*READING_COLUMNS)
-    ids = batch.select("reading_id", F.floor(F.col("reading_id") / F.lit(block)).cast("long").alias("id_block"))
-    older = log_rows(spark, root, earlier).join(ids, ["id_block", "reading_id"], "left_semi")
+    ids = batch.select("reading_id") if stored is None else stored
+    older = log_rows(spark, root, earlier).join(ids, "reading_id", "left_semi")
     return older.select(*READING_COLUMNS).unionByName(batch.select(*READING_COLUMNS))
 
 
@@ -141,13 +172,14 @@ def merge_batch_into_clean(spark: SparkSession, batch: DataFrame, meters: DataFr
     """
     ym = [F.coalesce(year_int(utc_day("ts")), F.lit(0)).alias("year"),
           F.coalesce(month_int(utc_day("ts")), F.lit(0)).alias("month")]
-    versions = _with_reason(marked_versions(versions_of(batch, spark, root, earlier)), meters).select("*", *ym).persist()
+    stored = stored_readings(batch, spark, root, earlier)
+    versions = marked_versions(versions_of(batch, spark, root, earlier, stored))
+    versions = _with_reason(versions, meters).select("*", *ym).persist()
     try:
         touched = versions.select("meter_id", "year", "month").distinct().persist() if keep_touched else None
         months = sorted({(r[0], r[1]) for r in (touched if keep_touched else versions)
                          .select("year", "month").distinct().collect()})
         judged = versions.where("newest")
-        ids = judged.select("reading_id")  # one row per reading
         version = uuid.uuid4().hex
         parts = _month_partitions(months)
         tables = [("clean", F.col("reason").isNull(), CLEAN_DDL)]
@@ -162,13 +194,14 @@ def merge_batch_into_clean(spark: SparkSession, batch: DataFrame, meters: DataFr
                 fresh = fresh.select(*READING_COLUMNS, "reason", "year", "month")
             live = f"{root}/{table}"
             old = (read_live(spark, live, ddl, parts)
-                   .join(ids, "reading_id", "left_anti").select(*fresh.columns))
+                   .join(stored, "reading_id", "left_anti").select(*fresh.columns))
             write_parquet(fresh.unionByName(old), f"{live}/version={version}", partition_by=["year", "month"],
                           sort_by=["meter_id", "ts"])
             publish_partitions(spark, live, version, parts)
         return touched
     finally:
         versions.unpersist()
+        stored.unpersist()
 
 
 def upsert_meter_readings(readings: DataFrame, meters: DataFrame, root: str,
